@@ -74,3 +74,31 @@ def map_roster(facts: DataFrame, roster: DataFrame, name_col: str = "worker",
     With ``how='left'`` unmatched rows are kept with a NULL agent.
     """
     return facts.join(roster_lookup(facts, roster, name_col), name_col, how)
+
+
+MAX_ROSTER_FOR_EXPRESSION = 2000
+
+
+def roster_case(roster: DataFrame, name_col: str = "worker") -> tuple[str, str]:
+    """(agent, team) CASE expressions resolving a raw name against the roster.
+
+    For streams, where a lookup join cannot pick the lowest position per row:
+    roster rows are listed in position order, so the first matching WHEN is
+    the lowest position. The roster is a staff dimension; its size is checked
+    before it is read into the expression.
+    """
+    size = roster.count()
+    if size > MAX_ROSTER_FOR_EXPRESSION:
+        raise ValueError(f"roster of {size} rows is too large to inline; use map_roster")
+    rows = roster.select("raw_name", "match", "agent", "team", "position").orderBy("position", "raw_name").collect()
+
+    def cond(r) -> str:
+        name = r.raw_name.replace("\\", "\\\\").replace("'", "\\'")
+        return f"startswith({name_col}, '{name}')" if r.match == "prefix" else f"{name_col} = '{name}'"
+
+    def lit(v) -> str:
+        return "NULL" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    agent = "CASE " + " ".join(f"WHEN {cond(r)} THEN {lit(r.agent)}" for r in rows) + " END"
+    team = "CASE " + " ".join(f"WHEN {cond(r)} THEN {lit(r.team)}" for r in rows) + " END"
+    return agent, team
