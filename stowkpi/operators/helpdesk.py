@@ -85,7 +85,7 @@ def enrich_sla(tickets: DataFrame) -> DataFrame:
 
 def lane_of(tags: str = "tags") -> str:
     """The first tag beginning 'lane-' without its prefix, else 'none'."""
-    return f"coalesce(substr(filter(coalesce({tags}, array()), t -> startswith(t, 'lane-'))[0], 6), 'none')"
+    return f"coalesce(substr(get(filter(coalesce({tags}, array()), t -> startswith(t, 'lane-')), 0), 6), 'none')"
 
 
 def dashboard_feed(scored: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -105,7 +105,7 @@ def backlog_snapshot(feed: DataFrame, day: dt.date) -> DataFrame:
         E("map_from_entries(array_sort(collect_list(struct(owner, n)))) AS by_owner"))
     return counts.withColumn("by_owner", owners.scalar()).selectExpr(
         f"{d(day)} AS snapshot_date", "open", "red", "amber", "green",
-        "coalesce(by_owner, map_from_entries(array())) AS by_owner")
+        "coalesce(by_owner, CAST(map() AS map<string,bigint>)) AS by_owner")
 
 
 def backlog_ageing(feed: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def business_time_to_call(attributed: DataFrame, zone: str = LONDON, clamp_end:
 
 def dial_performance(timed: DataFrame, zone: str = LONDON) -> DataFrame:
     """Per local creation month, by agent and for the team: leads, dials, reach and speed."""
-    agg = (timed.rollup(E(f"trunc(to_date({local_wall('created_at', zone)}), 'month') AS month"), E("owner AS agent"))
+    agg = (timed.selectExpr("*", f"trunc(to_date({local_wall('created_at', zone)}), 'month') AS month",
+                            "owner AS agent").rollup("month", "agent")
            .agg(E("count(1) AS leads"), E("sum(dials) AS dials"), E("count_if(dials > 0) AS leads_called"),
                 E("avg(CASE WHEN dials > 0 THEN business_hours END) AS mean_h"),
                 E("grouping(month) AS g_month"), E("grouping(agent) AS g_agent"))

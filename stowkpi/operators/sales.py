@@ -118,7 +118,7 @@ def sales_day_matrix(daily: DataFrame, month: dt.date, as_of: dt.date) -> DataFr
 
 def sales_leaderboard(daily: DataFrame) -> DataFrame:
     """Monthly seller ranking by bookings, with a Team row that is a ratio of sums."""
-    agg = (daily.rollup(E("trunc(day, 'month') AS month"), "owner")
+    agg = (daily.withColumn("month", E("trunc(day, 'month')")).rollup("month", "owner")
            .agg(E("sum(bookings) AS bookings"), E("sum(area) AS area"), E("sum(addons) AS addons"),
                 E("sum(price_sum) AS price_sum"), E("sum(price_n) AS price_n"),
                 E("sum(tenure_sum) AS tenure_sum"), E("sum(tenure_n) AS tenure_n"),

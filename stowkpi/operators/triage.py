@@ -90,7 +90,7 @@ def rule_judgements(scored: DataFrame) -> DataFrame:
     action ``tag``, and the rule reasons as the reason."""
     return scored.selectExpr(
         "ticket_id", "severity AS rag",
-        "coalesce(substr(filter(coalesce(tags, array()), t -> startswith(t, 'lane-'))[0], 6), 'none') AS lane",
+        "coalesce(substr(get(filter(coalesce(tags, array()), t -> startswith(t, 'lane-')), 0), 6), 'none') AS lane",
         "'tag' AS action", "array_join(reasons, '; ') AS reason", "CAST(NULL AS string) AS note_draft")
 
 
