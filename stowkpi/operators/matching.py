@@ -53,13 +53,18 @@ def _deal_keys(deals: DataFrame, in_store: Sequence[str], prefix: str) -> DataFr
     return keys.join(flags, "deal_id")
 
 
-def _best(hits: DataFrame, req: str = "request_id") -> DataFrame:
-    """Per request: candidate count and the preferred deal (in store first, then lowest id)."""
-    return hits.groupBy(req).agg(
-        E("count(DISTINCT deal_id) AS candidates"),
-        E("min_by(deal_id, struct(NOT in_store, deal_id)) AS best_deal"),
-        E("min(deal_id) AS first_deal"),
-        E("max(name_agrees) AS name_agrees"))
+def _per_key(keyed: DataFrame, key: str) -> DataFrame:
+    """The deal side of one tier reduced to a row per key value.
+
+    Candidate count, the preferred deal (in store first, then lowest id), the
+    lowest deal and that deal's name tokens. Joining requests to this instead
+    of to the deals themselves emits one row per request, however many deals
+    share a hot key.
+    """
+    return (keyed.where(f"{key} IS NOT NULL").groupBy(key)
+            .agg(E("count(DISTINCT deal_id) AS candidates"),
+                 E("min_by(deal_id, struct(NOT in_store, deal_id)) AS best_deal"),
+                 E("min_by(struct(deal_id, deal_tokens), deal_id) AS first")))
 
 
 def match_customers(requests: DataFrame, deals: DataFrame, prefix: str = LISTING_PREFIX,
@@ -68,15 +73,17 @@ def match_customers(requests: DataFrame, deals: DataFrame, prefix: str = LISTING
 
     The first tier with a hit decides:
     1. listing id with the prefix stripped: ``high``, noting whether a name
-       token of 3+ characters agrees;
+       token of 3+ characters agrees with the deal's contact;
     2. that id anywhere in the deal's free-text order reference: one hit
        ``medium``, more ``ambiguous``;
     3. e-mail containing ``@``: ``medium``, an in-store deal preferred;
     4. digits-only phone: one hit ``medium``, more ``ambiguous``;
     5. name variants in order: one hit ``low``, more ``ambiguous``;
-    else ``none``. An ambiguous match names no deal.
+    else ``none``. An ambiguous match names no deal; otherwise ties go to the
+    lowest deal id.
     """
-    dk = _deal_keys(deals, in_store, prefix)
+    dk = _deal_keys(deals, in_store, prefix).selectExpr(
+        "*", "filter(split(lower(coalesce(contact_name, '')), '[ ,]+'), t -> length(t) >= 3) AS deal_tokens")
     plen = len(prefix)
     full, _, variants = name_keys("name")
     req = requests.selectExpr(
@@ -86,38 +93,33 @@ def match_customers(requests: DataFrame, deals: DataFrame, prefix: str = LISTING
         f"{digits_only('phone')} AS phone_key",
         f"coalesce({variants}, array()) AS name_variants",
         f"filter(split(lower({full}), ' '), t -> length(t) >= 3) AS name_tokens")
-
-    t1 = (req.where("listing_key IS NOT NULL").select("request_id", "listing_key", "name_tokens")
-          .join(dk.selectExpr("deal_id", "listing_key", "in_store",
-                              "filter(split(lower(coalesce(contact_name, '')), '[ ,]+'), t -> length(t) >= 3) AS deal_tokens"),
-                "listing_key")
-          .selectExpr("request_id", "deal_id", "in_store", "size(array_intersect(name_tokens, deal_tokens)) > 0 AS name_agrees"))
-    refs = dk.selectExpr("deal_id", "in_store",
-                         f"explode(array_distinct(regexp_extract_all(coalesce(order_ref, ''), '{prefix}([A-Za-z0-9]+)', 1))) AS listing_key")
-    t2 = (req.where("listing_key IS NOT NULL").select("request_id", "listing_key").join(refs, "listing_key")
-          .selectExpr("request_id", "deal_id", "in_store", "CAST(NULL AS boolean) AS name_agrees"))
-    t3 = (req.where("email_key IS NOT NULL").select("request_id", "email_key")
-          .join(dk.where("email_key IS NOT NULL").select("deal_id", "email_key", "in_store"), "email_key")
-          .selectExpr("request_id", "deal_id", "in_store", "CAST(NULL AS boolean) AS name_agrees"))
-    t4 = (req.where("phone_key IS NOT NULL").select("request_id", "phone_key")
-          .join(dk.where("phone_key IS NOT NULL").select("deal_id", "phone_key", "in_store"), "phone_key")
-          .selectExpr("request_id", "deal_id", "in_store", "CAST(NULL AS boolean) AS name_agrees"))
-    tiers = [(1, "listing_id", t1), (2, "order_ref", t2), (3, "email", t3), (4, "phone", t4)]
+    refs = dk.selectExpr("deal_id", "in_store", "deal_tokens",
+                         f"explode(array_distinct(regexp_extract_all(coalesce(order_ref, ''), "
+                         f"'{prefix}([A-Za-z0-9]+)', 1))) AS ref_key")
+    tiers = [
+        (1, "listing_id", "listing_key", _per_key(dk, "listing_key"), "'high'", "first.deal_id",
+         "size(array_intersect(name_tokens, first.deal_tokens)) > 0"),
+        (2, "order_ref", "listing_key", _per_key(refs, "ref_key").withColumnRenamed("ref_key", "listing_key"),
+         "CASE WHEN candidates = 1 THEN 'medium' ELSE 'ambiguous' END",
+         "CASE WHEN candidates = 1 THEN first.deal_id END", "CAST(NULL AS boolean)"),
+        (3, "email", "email_key", _per_key(dk, "email_key"), "'medium'", "best_deal", "CAST(NULL AS boolean)"),
+        (4, "phone", "phone_key", _per_key(dk.where("phone_key <> ''"), "phone_key"),
+         "CASE WHEN candidates = 1 THEN 'medium' ELSE 'ambiguous' END",
+         "CASE WHEN candidates = 1 THEN first.deal_id END", "CAST(NULL AS boolean)"),
+    ]
     decided = None
-    for tier, method, hits in tiers:
-        part = _best(hits).selectExpr(
-            "request_id", f"{tier} AS tier", f"'{method}' AS method", "candidates", "name_agrees",
-            {1: "'high'", 2: "CASE WHEN candidates = 1 THEN 'medium' ELSE 'ambiguous' END",
-             3: "'medium'", 4: "CASE WHEN candidates = 1 THEN 'medium' ELSE 'ambiguous' END"}[tier] + " AS confidence",
-            {1: "first_deal", 2: "CASE WHEN candidates = 1 THEN first_deal END", 3: "best_deal",
-             4: "CASE WHEN candidates = 1 THEN first_deal END"}[tier] + " AS deal_id")
+    for tier, method, key, per_key, confidence, deal, agrees in tiers:
+        part = (req.where(f"{key} IS NOT NULL").join(per_key, key)
+                .selectExpr("request_id", f"{tier} AS tier", f"'{method}' AS method", "candidates",
+                            f"{agrees} AS name_agrees", f"{confidence} AS confidence", f"{deal} AS deal_id"))
         decided = part if decided is None else decided.unionByName(part)
     names = name_variant_hits(req, dk)
     decided = decided.unionByName(names.selectExpr(
         "request_id", "5 AS tier", "'name' AS method", "candidates", "CAST(NULL AS boolean) AS name_agrees",
         "CASE WHEN candidates = 1 THEN 'low' ELSE 'ambiguous' END AS confidence",
         "CASE WHEN candidates = 1 THEN best_deal END AS deal_id"))
-    first = decided.groupBy("request_id").agg(E("min_by(struct(deal_id, confidence, method, candidates, name_agrees), tier) AS m"))
+    first = decided.groupBy("request_id").agg(
+        E("min_by(struct(deal_id, confidence, method, candidates, name_agrees), tier) AS m"))
     return requests.select("request_id").join(first, "request_id", "left").selectExpr(
         "request_id", "m.deal_id AS deal_id", "coalesce(m.confidence, 'none') AS confidence",
         "coalesce(m.method, 'none') AS method", "CAST(coalesce(m.candidates, 0) AS bigint) AS candidates",

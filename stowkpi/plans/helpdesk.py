@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.exprs import E
 from ..functions.periods import ts
 from ..operators import helpdesk as hd
 from ..operators import triage as tr
@@ -194,27 +195,68 @@ def triage_dashboard_refresh(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame
 def backlog_trend(spark, tables_dir, as_of=TRIAGE_AS_OF, days: int = 60) -> DataFrame:
     """Daily snapshots rebuilt from ticket history (open at each day's end), then the trend.
 
-    Severity per past day is the rule score at that day's end; tickets are
-    taken as open when created before the day's end and not yet resolved or
-    closed by then.
+    A ticket counts as open on each day from its creation until the day it was
+    resolved or closed; it is red on a day when it has priority 4 or its due
+    time has passed by that day's end. Each ticket is expanded only over the
+    days of the window, so the expansion is bounded by ``days`` per ticket.
     """
     tickets = _t(spark, tables_dir, "tickets")
     end = as_of.date()
-    days_df = spark.range(1).selectExpr(
-        f"explode(sequence(DATE'{(end - dt.timedelta(days=days)).isoformat()}', DATE'{(end - dt.timedelta(days=1)).isoformat()}')) AS snapshot_date")
-    open_then = (tickets.join(days_df.selectExpr("snapshot_date", "CAST(date_add(snapshot_date, 1) AS timestamp) AS day_end"),
-                              how="inner", on=None) if False else None)
-    del open_then
+    first = end - dt.timedelta(days=days)
+    lo, hi = f"DATE'{first.isoformat()}'", f"DATE'{(end - dt.timedelta(days=1)).isoformat()}'"
     spans = tickets.selectExpr(
-        "ticket_id", "created_at", "coalesce(resolved_at, closed_at) AS done_at", "priority", "due_by",
-        "explode(sequence(to_date(created_at), least(coalesce(to_date(coalesce(resolved_at, closed_at)), "
-        f"DATE'{end.isoformat()}'), DATE'{end.isoformat()}'))) AS snapshot_date")
-    day_rows = spans.where(
-        f"snapshot_date >= DATE'{(end - dt.timedelta(days=days)).isoformat()}' AND snapshot_date < DATE'{end.isoformat()}' "
-        "AND (done_at IS NULL OR done_at >= CAST(date_add(snapshot_date, 1) AS timestamp))")
+        "ticket_id", "coalesce(resolved_at, closed_at) AS done_at", "priority", "due_by",
+        f"greatest(to_date(created_at), {lo}) AS first_day",
+        f"least(coalesce(to_date(coalesce(resolved_at, closed_at)), {hi}), {hi}) AS last_day"
+    ).where("first_day <= last_day").selectExpr(
+        "*", "explode(sequence(first_day, last_day)) AS snapshot_date")
+    day_rows = spans.where("done_at IS NULL OR done_at >= CAST(date_add(snapshot_date, 1) AS timestamp)")
     history = day_rows.groupBy("snapshot_date").agg(
-        {"ticket_id": "count"}).toDF("snapshot_date", "open").join(
-        day_rows.where("priority = 4 OR due_by < CAST(date_add(snapshot_date, 1) AS timestamp)")
-        .groupBy("snapshot_date").count().toDF("snapshot_date", "red"), "snapshot_date", "left").selectExpr(
-        "snapshot_date", "open", "coalesce(red, 0) AS red")
+        E("count(1) AS open"),
+        E("count_if(priority = 4 OR due_by < CAST(date_add(snapshot_date, 1) AS timestamp)) AS red"))
     return hd.backlog_trend(history, days)
+
+
+def run_ticket_triage(spark: SparkSession, tickets: DataFrame, messages: DataFrame, roster: DataFrame,
+                      root: str, as_of: dt.datetime, judgements: DataFrame | None = None,
+                      k: int = 50) -> DataFrame:
+    """One triage run.
+
+    Score open tickets, pick the review candidates, take judgements for them
+    (an input table from the reviewing model; without one, the rule severity
+    stands in), plan close, note and bounce actions, compute the new tag
+    lists and notes, assign unowned tickets to the least-loaded queue member,
+    and merge this run's rows into the dashboard feed by ticket id. Every
+    hand-off is a table under ``root``. Returns the run summary.
+    """
+    scored = hd.score_tickets(tickets, as_of)
+    candidates = hd.triage_candidates(scored, tickets, messages, k)
+    if judgements is None:
+        judgements = tr.rule_judgements(scored.join(candidates.select("ticket_id"), "ticket_id", "left_semi"))
+    actions = tr.plan_ticket_actions(judgements, tickets)
+    write_table(actions, f"{root}/actions")
+    actions = read_kpi_table(spark, f"{root}/actions")
+    write_table(tr.retag_tickets(tickets, actions), f"{root}/tags")
+    write_table(tr.compose_notes(actions), f"{root}/notes")
+    feed = hd.dashboard_feed(scored, as_of)
+    plan = tr.assign_least_loaded(feed, roster, ts(as_of))
+    write_table(plan, f"{root}/assignments")
+    plan = read_kpi_table(spark, f"{root}/assignments")
+    delta = feed.select(*FEED_COLUMNS)
+    feed_path = f"{root}/feed"
+    from ..sinks.tables import table_exists
+
+    if table_exists(spark, feed_path):
+        merged = tr.merge_feed(read_kpi_table(spark, feed_path, delta.schema), delta, plan).checkpoint(eager=True)
+    else:
+        merged = tr.merge_feed(delta.limit(0), delta, plan)
+    write_table(merged, feed_path)
+    summary = hd.triage_run_summary(actions)
+    write_table(summary, f"{root}/summary")
+    return read_kpi_table(spark, f"{root}/summary", summary.schema)
+
+
+def ticket_triage_run(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
+    """Run one triage pass into a fresh folder and return its summary."""
+    return run_ticket_triage(spark, _t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "ticket_messages"),
+                             _t(spark, tables_dir, "roster"), new_work_path(spark, "triage"), as_of)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..functions.exprs import sql_array
 from ..operators import receivables as rc
 from ..session import new_work_path
-from ..sinks.documents import nest, write_report_json
+from ..sinks import documents
+from ..sinks.documents import nest
 from ..sinks.tables import append_snapshot, read_kpi_table
 from ..sources.tables import read_table
 from .calendar import AS_OF
@@ -89,7 +90,7 @@ def run_receivables_report(spark: SparkSession, invoices: DataFrame, as_of: dt.d
         curve = rc.collection_curve(base, as_of).withColumn(
             "bucket_no", F.expr(f"array_position({sql_array(rc.BUCKETS)}, bucket)"))
         curve = nest(curve, ["month", "uncollected_pct", "is_current"], ["bucket_no"], "buckets")
-        write_report_json({
+        documents.write_report_json({
             "curve": curve,
             "cohorts": rc.cohort_outstanding(base, as_of),
             "summary": rc.debt_summary(base),
@@ -111,3 +112,24 @@ def receivables_daily_report(spark: SparkSession, tables_dir: str, as_of: dt.dat
     root = new_work_path(spark, "receivables")
     invoices = read_table(spark, tables_dir, "invoices")
     return run_receivables_report(spark, invoices, as_of, f"{root}/report", f"{root}/history", min_paid)
+
+
+CURVE_DOCUMENT = ("month date, uncollected_pct double, is_current boolean, "
+                  "buckets array<struct<bucket_no:int, bucket:string, paid:decimal(18,2), cumulative_pct:double>>")
+
+
+def write_report_json(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Write the debt report document and read its collection-curve section back.
+
+    The curve nests each cohort month's twelve buckets in bucket order; the
+    section is read back with its declared schema, as a dashboard would.
+    """
+    from ..sources.landed import read_report_json
+
+    root = new_work_path(spark, "report")
+    base = _base(spark, tables_dir, as_of)
+    curve = rc.collection_curve(base, as_of).withColumn(
+        "bucket_no", F.expr(f"CAST(array_position({sql_array(rc.BUCKETS)}, bucket) AS int)"))
+    documents.write_report_json({"curve": nest(curve, ["month", "uncollected_pct", "is_current"], ["bucket_no"], "buckets"),
+                       "summary": rc.debt_summary(base)}, root)
+    return read_report_json(spark, f"{root}/curve", CURVE_DOCUMENT)
