@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ..functions.exprs import E, contains_any, pct, sql_list
 from ..functions.periods import LONDON, d, local_wall, monday_of, week_spine
@@ -126,7 +127,7 @@ def classify_snippets(snippets: DataFrame, make_classifier: Callable[[], Classif
             pdf["is_pitch"] = [label(s) for s in pdf["snippet"]]
             yield pdf
 
-    schema = snippets.schema.add("is_pitch", "boolean")
+    schema = StructType(snippets.schema.fields + [StructField("is_pitch", BooleanType())])
     return snippets.mapInPandas(run, schema)
 
 

@@ -84,4 +84,4 @@ def read_monthly_sheets(spark: SparkSession, path: str, layout: Sequence[tuple[s
     long = rows.selectExpr("row_no", f"inline(array({cells}))")
     joined = long.join(spec, E("row_no BETWEEN first_row AND first_row + 11"))
     return joined.selectExpr(
-        "metric", f"make_date({first_year} + y, CAST(row_no - first_row + 1 AS int), 1) AS month", "raw")
+        "metric", f"add_months(make_date({first_year} + y, 1, 1), CAST(row_no - first_row AS int)) AS month", "raw")
