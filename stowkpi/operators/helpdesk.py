@@ -14,6 +14,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.exprs import E, WIDE, contains_any, hours_between, hours_between_rounded, pct, sql_array, sql_list
 from ..functions.periods import d, ts
@@ -237,7 +238,7 @@ def ticket_thread(tickets: DataFrame, messages: DataFrame, max_parts: int = 25,
 _ENTITY = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "#39": "'", "nbsp": " "}
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def decode_entities(text: pd.Series) -> pd.Series:
     """Decode &amp; &lt; &gt; &quot; &#39; &nbsp; and numeric entities, leaving others as they are."""
     import re

@@ -71,7 +71,8 @@ def age_invoices(invoices: DataFrame, as_of: dt.date) -> DataFrame:
     """Add days_to_pay, bucket, bucket_no, days_overdue, months_old and age_class."""
     aged = invoices.selectExpr(
         "*",
-        "CAST(greatest(datediff(last_payment_date, invoice_date), 0) AS int) AS days_to_pay",
+        "CAST(CASE WHEN last_payment_date IS NOT NULL AND invoice_date IS NOT NULL THEN "
+        "greatest(datediff(last_payment_date, invoice_date), 0) END AS int) AS days_to_pay",
         f"CAST(CASE WHEN invoice_date IS NULL THEN 0 ELSE greatest(datediff({d(as_of)}, "
         f"date_add(invoice_date, 1)), 0) END AS int) AS days_overdue",
         f"{months_old_expr(as_of, 'invoice_date')} AS months_old")
@@ -175,8 +176,8 @@ def debt_age_segments(base: DataFrame) -> DataFrame:
 
 
 CUSTOMER_EXPR = """trim(CASE
-  WHEN customer_name IS NOT NULL AND trim(customer_name) <> '' THEN customer_name
-  WHEN contact_name IS NOT NULL AND trim(contact_name) <> '' THEN contact_name
+  WHEN customer_name IS NOT NULL AND customer_name <> '' THEN customer_name
+  WHEN contact_name IS NOT NULL AND contact_name <> '' THEN contact_name
   ELSE 'Unknown' END)"""
 
 
