@@ -31,7 +31,7 @@ def map_roster_run(spark, tables_dir) -> DataFrame:
 def run_voice_daily(spark: SparkSession, tables_dir: str, target: str, start: dt.date, end: dt.date) -> None:
     """Daily voice job: read the call facts of the run's days and upsert by (day, agent)."""
     rows = ct.voice_daily(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"), start, end)
-    upsert_table(spark, target, rows, ["day", "agent"], partition_by=["day"])
+    upsert_table(spark, target, rows, ["day", "agent"])
 
 
 def run_voice_daily_default(spark: SparkSession, tables_dir: str, target: str, run_date: dt.date) -> None:
@@ -51,7 +51,7 @@ def voice_daily(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date =
 def chat_daily(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
     target = new_work_path(spark, "chat")
     rows = ct.chat_daily(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"), start=start, end=end)
-    upsert_table(spark, target, rows, ["day", "agent"], partition_by=["day"])
+    upsert_table(spark, target, rows, ["day", "agent"])
     return read_kpi_table(spark, target, rows.schema)
 
 

@@ -144,7 +144,7 @@ def run_dial_performance_refresh(spark: SparkSession, tables_dir: str, target: s
     the window's months in the table (partitioned by month, so other months stay)."""
     rows = dial_performance(spark, tables_dir, (start, end)).where(
         f"month BETWEEN DATE'{start.replace(day=1).isoformat()}' AND DATE'{end.replace(day=1).isoformat()}'")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
+    rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
 
 
 def dial_performance_refresh(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:

@@ -56,7 +56,7 @@ def export_label_batches(spark, tables_dir, size: int = 200) -> DataFrame:
 
 def write_label_batches(batches: DataFrame, path: str) -> None:
     """One folder per batch number, each holding its calls' snippets as JSON lines."""
-    batches.write.mode("overwrite").partitionBy("batch").json(path)
+    batches.repartition("batch").write.mode("overwrite").partitionBy("batch").json(path)
 
 
 def classify_snippets(spark, tables_dir, make_classifier: Callable[[], tc.Classifier] | None = None,
