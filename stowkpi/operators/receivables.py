@@ -24,9 +24,19 @@ AGE_CLASSES = ["active", "at_risk", "bad_debt"]
 TIERS = ["red", "amber", "green"]
 
 
-def current_invoices(invoices: DataFrame) -> DataFrame:
-    """One row per invoice_id: the extract row with the greatest ``updated_at``."""
-    return latest_per_key(invoices, "invoice_id", "updated_at")
+HEADER_COLUMNS = ["invoice_id", "invoice_number", "customer_id", "customer_name", "contact_name", "status",
+                  "invoice_date", "last_payment_date", "total", "balance", "promotion", "updated_at"]
+
+
+def current_invoices(invoices: DataFrame, with_lines: bool = False) -> DataFrame:
+    """One row per invoice_id: the extract row with the greatest ``updated_at``.
+
+    Only the header columns are carried unless ``with_lines``: the reduction
+    keeps whole rows in one struct, which would otherwise stop the scan from
+    pruning the line-item arrays that most reports never read.
+    """
+    cols = [c for c in invoices.columns if with_lines or c in HEADER_COLUMNS]
+    return latest_per_key(invoices.select(*cols), "invoice_id", "updated_at")
 
 
 CLASS_EXPR = f"""CASE

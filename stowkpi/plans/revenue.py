@@ -18,8 +18,8 @@ from ..sources.tables import read_table
 from .calendar import AS_OF, MTD_ANCHOR, REPORT_START, WEEK_CURRENT, WEEK_PRIOR
 
 
-def _invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_invoices(read_table(spark, tables_dir, "invoices"))
+def _invoices(spark: SparkSession, tables_dir: str, with_lines: bool = False) -> DataFrame:
+    return current_invoices(read_table(spark, tables_dir, "invoices"), with_lines)
 
 
 def _qualified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,15 +39,15 @@ def space_flow_monthly(spark, tables_dir, start: dt.date = REPORT_START, end: dt
 
 
 def fees_monthly(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
-    return rv.fees_monthly(_invoices(spark, tables_dir), start, end)
+    return rv.fees_monthly(_invoices(spark, tables_dir, True), start, end)
 
 
 def promo_cost_monthly(spark, tables_dir) -> DataFrame:
-    return rv.promo_cost_monthly(_invoices(spark, tables_dir))
+    return rv.promo_cost_monthly(_invoices(spark, tables_dir, True))
 
 
 def addon_monthly(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
-    return rv.addon_monthly(_qualified(spark, tables_dir), _invoices(spark, tables_dir), start, end)
+    return rv.addon_monthly(_qualified(spark, tables_dir), _invoices(spark, tables_dir, True), start, end)
 
 
 def mtd_yoy(spark, tables_dir, anchor: dt.date = MTD_ANCHOR) -> DataFrame:
@@ -78,7 +78,7 @@ def metric_yoy(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date =
 
 def monthly_table(invoices: DataFrame, deals: DataFrame, jobs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The monthly revenue, space, fee and transport table, one row per month."""
-    cur = current_invoices(invoices)
+    cur = current_invoices(invoices, with_lines=True)
     qualified = sl.qualify_deals(deals)
     money = rv.revenue_monthly(cur, start, end)
     space = rv.space_flow_monthly(qualified, start, end)
@@ -112,7 +112,7 @@ def bookings_months(deals: DataFrame, invoices: DataFrame, months: DataFrame, st
                     as_of: dt.date, ahead: int = 3) -> DataFrame:
     """Bookings, move-ins and add-ons recomputed in full for the given months."""
     qualified = sl.qualify_deals(deals)
-    cur = current_invoices(invoices)
+    cur = current_invoices(invoices, with_lines=True)
     booked = (sl.bookings_monthly(qualified, as_of).groupBy("month")
               .agg({"bookings": "sum", "area": "sum"}).toDF("month", "booked", "booked_area"))
     entering = sl.entering_monthly(qualified, start, as_of, ahead).toDF("month", "entering", "entering_area")
