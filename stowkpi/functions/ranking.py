@@ -33,6 +33,24 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
             .drop("_range", "_local", "_offset"))
 
 
+def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                     name: str = "position") -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group following ``order`` (which must
+    end in a unique key).
+
+    The rows are numbered in one global order (group, then ``order``) by
+    ``global_positions``, which spreads a large group over many range
+    partitions, and each group's first position is subtracted. Unlike a
+    window partitioned by the group, no group has to fit one task.
+    """
+    groups = [F.col(c) for c in group_cols]
+    numbered = global_positions(df, [*groups, *order], "_global")
+    firsts = numbered.groupBy(*group_cols).agg(F.min("_global").alias("_first"))
+    return (numbered.join(firsts, list(group_cols))
+            .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int"))
+            .drop("_global", "_first"))
+
+
 def pick_by_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
                  rank_of_n: Callable[[Column], Column], name: str) -> DataFrame:
     """Per group, the value at zero-based rank ``rank_of_n(n)`` of its sorted non-NULL values."""

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ..functions.exprs import E, contains_any, q, sql_array
-from ..functions.ranking import global_positions
+from ..functions.ranking import global_positions, positions_within
 
 # Ordered theme rules: the first theme with a phrase in the subject, reason or last message wins.
 THEME_RULES: list[tuple[str, list[str]]] = [
@@ -238,10 +238,9 @@ def assign_least_loaded(feed: DataFrame, roster: DataFrame, as_of_sql: str) -> D
     slots = (cand.join(level, "queue")
              .where("lvl - q + 1 > 0")
              .selectExpr("queue", "agent", "position", "q", "t", "explode(sequence(0, lvl - q)) AS k")
-             .selectExpr("queue", "agent",
-                         "row_number() OVER (PARTITION BY queue ORDER BY q + k, t + k, position, agent) AS rank"))
-    ranked = waiting.selectExpr("ticket_id", "queue",
-                                "row_number() OVER (PARTITION BY queue ORDER BY sev, idle DESC, ticket_id) AS rank")
+             .selectExpr("queue", "agent", "position", "q + k AS qk", "t + k AS tk"))
+    slots = positions_within(slots, ["queue"], [E("qk"), E("tk"), E("position"), E("agent")], "rank")
+    ranked = positions_within(waiting, ["queue"], [E("sev"), E("idle").desc(), E("ticket_id")], "rank")
     return ranked.join(slots, ["queue", "rank"]).select("ticket_id", "queue", "agent")
 
 
