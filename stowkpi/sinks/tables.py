@@ -20,10 +20,17 @@ from ..session import checkpoint_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a committed table is at ``path``: a success marker, or (after a
+    dynamic partition overwrite, which leaves none) committed partition folders
+    or data files."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hadoop_path):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        return True
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hadoop_path))
 
 
 def read_kpi_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
