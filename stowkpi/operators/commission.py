@@ -110,9 +110,9 @@ def score_commission(inputs: DataFrame) -> DataFrame:
         "CASE WHEN matrix_mult >= availability_mult THEN 'matrix' ELSE 'availability' END AS productivity_source",
         f"CAST({quality} AS double) AS quality")
     return scored.selectExpr(
-        "*", "CAST(round(CAST(CASE WHEN quality IS NULL THEN 100 * productivity "
-             "ELSE 50 * quality + 50 * productivity END AS decimal(38,6)), 4) AS double) AS score").selectExpr(
-        "*", f"CAST(round(CAST(score AS decimal(38,6)) * {BONUS_PER_POINT}, 2) AS double) AS bonus")
+        "*", "CAST(CASE WHEN quality IS NULL THEN 100 * productivity "
+             "ELSE 50 * quality + 50 * productivity END AS double) AS score").selectExpr(
+        "*", f"score * {BONUS_PER_POINT} AS bonus")
 
 
 def apply_qa_penalty(scores: DataFrame, issues: DataFrame) -> DataFrame:

@@ -123,3 +123,13 @@ def run_commission_backrun(spark: SparkSession, tables_dir: str, root: str, star
 
 def commission_backrun(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
     return run_commission_backrun(spark, tables_dir, new_work_path(spark, "commission"), start, end)
+
+
+def voice_month_view(spark, tables_dir, as_of: dt.date = AS_OF, team: str | None = None) -> DataFrame:
+    """The voice dashboard's default view: the month holding ``as_of`` (else the
+    latest month with data), optionally one team, newest day first, with the
+    number of days that have data."""
+    from ..operators.reports import slice_report
+
+    rows = ct.voice_daily(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"))
+    return slice_report(rows, "day", as_of, team=team)

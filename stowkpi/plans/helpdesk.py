@@ -260,3 +260,15 @@ def ticket_triage_run(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
     """Run one triage pass into a fresh folder and return its summary."""
     return run_ticket_triage(spark, _t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "ticket_messages"),
                              _t(spark, tables_dir, "roster"), new_work_path(spark, "triage"), as_of)
+
+
+def escalations(spark, tables_dir, as_of=TRIAGE_AS_OF, k: int = 12) -> DataFrame:
+    """Red tickets with high stakes in their reasons, highest first: the top ``k``
+    and how many more remain, for the team's daily digest."""
+    return tr.escalations(_judged(spark, tables_dir, as_of), k=k)
+
+
+def triage_run_summary(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
+    """Tickets per severity and per lane in today's planned actions, with the
+    numbers to be closed, bounced and skipped."""
+    return hd.triage_run_summary(plan_ticket_actions(spark, tables_dir, as_of))

@@ -114,3 +114,11 @@ def run_call_grading(spark: SparkSession, lines: DataFrame, root: str, current_w
 def call_grading_weekly(spark, tables_dir, current_week: dt.date = CURRENT_WEEK) -> DataFrame:
     """Run the weekly job into a fresh folder and return its mention-rate table."""
     return run_call_grading(spark, _lines(spark, tables_dir), new_work_path(spark, "call-grading"), current_week)
+
+
+def mention_rate_recent(spark, tables_dir, weeks: int = 8, current_week: dt.date = CURRENT_WEEK) -> DataFrame:
+    """The mention-rate report cut to its latest ``weeks`` weeks, as the call-grading
+    page shows it."""
+    from ..operators.reports import last_n_periods
+
+    return last_n_periods(mention_rate_weekly(spark, tables_dir, current_week), "week", weeks)
