@@ -47,10 +47,15 @@ def round_to(c: str, dp: int) -> str:
 
 def ratio(num: str, den: str, dp: int | None = None, scale: int = 1,
           when_zero: str | float | None = None) -> str:
-    """``num / den * scale`` rounded to ``dp``; ``when_zero`` when den is 0 or NULL."""
-    value = f"CAST({num} AS {WIDE}) * {scale} / CAST({den} AS {WIDE})"
-    if dp is not None:
-        value = f"round({value}, {dp})"
+    """``num / den * scale`` rounded to ``dp``; ``when_zero`` when den is 0 or NULL.
+
+    Rounded ratios are computed in decimals, so ties round half up exactly;
+    unrounded ones in doubles, so no decimal scale truncates them.
+    """
+    if dp is None:
+        value = f"CAST({num} AS double) * {scale} / CAST({den} AS double)"
+    else:
+        value = f"round(CAST({num} AS {WIDE}) * {scale} / CAST({den} AS {WIDE}), {dp})"
     zero = "NULL" if when_zero is None else str(when_zero)
     return f"CASE WHEN {den} IS NULL OR {den} = 0 THEN CAST({zero} AS double) ELSE CAST({value} AS double) END"
 

@@ -70,8 +70,8 @@ def commission_inputs(tasks: DataFrame, events: DataFrame, roster: DataFrame) ->
         "month", "agent",
         f"{pct('in_answered', 'in_dialled', None)} AS answer_pct",
         "CASE WHEN coalesce(shift_s, 0) = 0 THEN 0.0 ELSE "
-        "CAST((coalesce(chat_weight, 0) + coalesce(in_answered, 0)) / (shift_s / 3600.0) AS double) END AS wcph",
-        "CASE WHEN coalesce(shift_s, 0) = 0 THEN 0.0 ELSE CAST(active_s * 100.0 / shift_s AS double) END AS availability_pct",
+        "CAST(coalesce(chat_weight, 0) + coalesce(in_answered, 0) AS double) / (CAST(shift_s AS double) / 3600) END AS wcph",
+        "CASE WHEN coalesce(shift_s, 0) = 0 THEN 0.0 ELSE CAST(active_s AS double) * 100 / shift_s END AS availability_pct",
         "CASE WHEN coalesce(csat_n, 0) = 0 THEN NULL ELSE CAST(round(CAST(csat_mean AS decimal(38,6)), 3) AS double) END AS mean_csat",
         "CAST(coalesce(csat_n, 0) AS bigint) AS csat_n",
         f"{pct('resolution_hit', 'resolution_n', None)} AS resolution_pct",
