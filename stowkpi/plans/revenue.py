@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.exprs import MONEY
+from ..functions.exprs import MONEY, E
 from ..functions.periods import add_months, month_spine, month_start
 from ..operators import revenue as rv
 from ..operators import sales as sl
@@ -114,7 +114,7 @@ def bookings_months(deals: DataFrame, invoices: DataFrame, months: DataFrame, st
     qualified = sl.qualify_deals(deals)
     cur = current_invoices(invoices, with_lines=True)
     booked = (sl.bookings_monthly(qualified, as_of).groupBy("month")
-              .agg({"bookings": "sum", "area": "sum"}).toDF("month", "booked", "booked_area"))
+              .agg(E("sum(bookings) AS booked"), E("sum(area) AS booked_area")))
     entering = sl.entering_monthly(qualified, start, as_of, ahead).toDF("month", "entering", "entering_area")
     addons = rv.addon_monthly(qualified, cur, start, as_of).select("month", "addon_deals", "addon_revenue")
     return (months.join(booked, "month", "left").join(entering, "month", "left").join(addons, "month", "left")
