@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import E
@@ -44,36 +44,52 @@ def union_first_wins(frames: Sequence[DataFrame], key: str) -> DataFrame:
     return best.selectExpr(*[f"_row.{c} AS {c}" for c in cols])
 
 
-def roster_lookup(names: DataFrame, roster: DataFrame, name_col: str = "worker") -> DataFrame:
-    """Resolve the distinct raw names of ``names`` to (agent, roster_team).
+def roster_keys(roster: DataFrame) -> tuple[Column, Column]:
+    """(key map, prefix lengths) of a roster, as scalar subqueries.
 
-    A name maps when it equals a roster ``raw_name`` with match ``exact`` or
-    begins with one with match ``prefix``; case and spaces count. Of several
-    matching roster rows the lowest ``position`` wins. Prefix matches are
-    equi-joins on the name's leading characters, one per prefix length found
-    in the roster, so no theta join is needed. The lookup is computed over
-    distinct names only, so it stays small whatever the fact volume.
+    The map holds ``E:<raw_name>`` for exact names and ``P:<raw_name>`` for
+    prefixes, each to (position, agent, team); the lengths are those of the
+    prefix names. Both are computed once per query and shipped to every task,
+    which suits a staff dimension of a few hundred rows.
     """
-    distinct = names.selectExpr(f"{name_col} AS _name").where("_name IS NOT NULL").distinct()
-    keys = roster.selectExpr(
-        "raw_name AS _key", "CASE WHEN match = 'prefix' THEN length(raw_name) ELSE 0 END AS _len",
-        "agent", "team", "position").where("_len > 0 OR _len = 0")
-    lengths = roster.where("match = 'prefix'").agg(E("collect_set(length(raw_name)) AS l")).scalar()
-    candidates = (distinct.select("_name", F.explode(F.array_union(F.array(F.lit(0)), F.coalesce(
-        lengths, F.array().cast("array<int>")))).alias("_len"))
-        .selectExpr("_name", "_len", "CASE WHEN _len = 0 THEN _name ELSE substr(_name, 1, _len) END AS _key"))
-    matched = candidates.join(keys, ["_key", "_len"])
-    best = matched.groupBy("_name").agg(E("min_by(struct(agent, team), position) AS _m"))
-    return best.selectExpr(f"_name AS {name_col}", "_m.agent AS agent", "_m.team AS roster_team")
+    keyed = roster.selectExpr(
+        "concat(CASE WHEN match = 'prefix' THEN 'P:' ELSE 'E:' END, raw_name) AS k",
+        "named_struct('position', position, 'agent', agent, 'team', team) AS v")
+    key_map = keyed.agg(E("map_from_entries(collect_list(struct(k, v)))")).scalar()
+    lengths = roster.where("match = 'prefix'").agg(E("array_sort(collect_set(length(raw_name)))")).scalar()
+    return key_map, lengths
+
+
+def roster_match(name: Column, key_map: Column, lengths: Column) -> Column:
+    """The best roster entry (lowest position) for a raw name, or NULL.
+
+    A name maps when it equals an exact raw name or begins with a prefix raw
+    name; case and spaces count. The candidates are the name itself and its
+    leading characters at each prefix length, looked up in the key map, all
+    within the row: no join and no shuffle of the facts.
+    """
+    prefixes = F.transform(F.coalesce(lengths, F.array().cast("array<int>")),
+                           lambda n: F.concat(F.lit("P:"), name.substr(F.lit(1), n)))
+    candidates = F.concat(F.array(F.concat(F.lit("E:"), name)), prefixes)
+    hits = F.filter(F.transform(candidates, lambda k: F.try_element_at(key_map, k)), lambda v: v.isNotNull())
+    return F.when(name.isNull(), F.lit(None)).otherwise(F.array_min(hits))
 
 
 def map_roster(facts: DataFrame, roster: DataFrame, name_col: str = "worker",
                how: str = "inner") -> DataFrame:
     """Add ``agent`` and ``roster_team`` to facts whose raw name maps; drop the rest.
 
-    With ``how='left'`` unmatched rows are kept with a NULL agent.
+    With ``how='left'`` unmatched rows are kept with a NULL agent. Of several
+    matching roster rows the lowest ``position`` wins.
     """
-    return facts.join(roster_lookup(facts, roster, name_col), name_col, how)
+    key_map, lengths = roster_keys(roster)
+    # Subqueries may not sit inside the lambdas, so they are bound to columns first.
+    bound = facts.withColumns({"_keys": key_map, "_lens": lengths})
+    matched = bound.withColumn("_roster", roster_match(F.col(name_col), F.col("_keys"), F.col("_lens"))).drop(
+        "_keys", "_lens")
+    if how == "inner":
+        matched = matched.where("_roster IS NOT NULL")
+    return matched.selectExpr("*", "_roster.agent AS agent", "_roster.team AS roster_team").drop("_roster")
 
 
 MAX_ROSTER_FOR_EXPRESSION = 2000

@@ -28,9 +28,16 @@ CHAT_OUTBOUND_TYPES = ["outbound", "outbound_campaign"]
 CHAT_INBOUND_TYPES = ["inbound"]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Drop exact repeats of an event (same event_id); the reduction is a map-side aggregate."""
-    return events.dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop exact repeats of an event (same event_id), keeping ``columns``.
+
+    Rows equal in event_id are whole copies, so a plain ``distinct`` over the
+    needed columns (event_id among them) is the same as keeping one row per
+    id; it is a hash aggregate with map-side combining, where a keyed
+    ``dropDuplicates`` would keep ``first`` of each string column and fall back
+    to a sort-based aggregate.
+    """
+    return events.select(*columns).distinct()
 
 
 def in_days(col: str, start: dt.date | None, end: dt.date | None) -> str:
@@ -109,7 +116,8 @@ def agent_activity_daily(events: DataFrame, roster: DataFrame, start: dt.date |
                          end: dt.date | None = None) -> DataFrame:
     """Seconds per presence state per UTC day and agent, with first login and
     last logout as London ``HH:mm``. Exact repeats of an event count once."""
-    updates = distinct_events(events.where(f"event_type = 'worker.activity.update' AND {in_days('ts', start, end)}"))
+    updates = distinct_events(events.where(f"event_type = 'worker.activity.update' AND {in_days('ts', start, end)}"),
+                              ["event_id", "ts", "worker", "activity", "prev_activity", "prev_activity_s"])
     mapped = map_roster(updates, roster)
     aggs = [E(f"CAST(coalesce(sum(CASE WHEN prev_activity = '{s}' THEN prev_activity_s END), 0) AS bigint) AS {c}")
             for s, c in STATES]
@@ -131,14 +139,18 @@ SCORE_EXPR = """CASE
 
 
 def parse_survey_scores(events: DataFrame) -> DataFrame:
-    """Score of each survey answer: leading digits, or a leading number word one to five."""
-    return distinct_events(events.where("event_type = 'survey.response'")).selectExpr(
+    """Score of each survey answer: leading digits, or a leading number word one to five.
+    One row per survey event; exact repeats count once."""
+    return distinct_events(events.where("event_type = 'survey.response'"), ["event_id", "answer"]).selectExpr(
         "*", f"{SCORE_EXPR} AS score")
 
 
 def survey_scores_per_call(events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Per trimmed customer call id: the highest valid (1-5) interaction and resolution scores."""
-    scored = parse_survey_scores(events.where(in_days("ts", start, end)))
+    # The highest score per call is the same with or without exact repeats,
+    # so the events are not de-duplicated first.
+    scored = events.where(f"event_type = 'survey.response' AND {in_days('ts', start, end)}").selectExpr(
+        "customer_call_id", "survey_type", f"{SCORE_EXPR} AS score")
     return (scored.where("score BETWEEN 1 AND 5")
             .groupBy(E("trim(customer_call_id) AS call_key"))
             .agg(E("max(CASE WHEN lower(survey_type) = 'interaction' THEN score END) AS interaction"),
@@ -146,7 +158,9 @@ def survey_scores_per_call(events: DataFrame, start: dt.date | None, end: dt.dat
 
 
 def completed_tasks(events: DataFrame, roster: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    done = distinct_events(events.where(f"event_type = 'task.completed' AND {in_days('ts', start, end)}"))
+    """Completed tasks with their agent. Exact repeats are kept: every caller
+    reduces them to distinct calls, which makes the repeats harmless."""
+    done = events.where(f"event_type = 'task.completed' AND {in_days('ts', start, end)}").select("call_id", "ts", "worker")
     return map_roster(done, roster).selectExpr("trim(call_id) AS call_key", "ts", "agent")
 
 

@@ -128,7 +128,7 @@ def run_ticket_kpis_daily(spark: SparkSession, tables_dir: str, root: str, day:
     Unknown SLA stays NULL in the document."""
     kpis = hd.ticket_kpis_daily(_t(spark, tables_dir, "tickets"), day)
     doc = nest(kpis.selectExpr("*", f"DATE'{day.isoformat()}' AS day"), ["day"], ["dimension", "name"], "groups")
-    write_report_json({f"day={day.isoformat()}": doc}, root)
+    write_report_json({day.isoformat(): doc}, root)
     return kpis
 
 

@@ -132,4 +132,4 @@ def write_report_json(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
         "bucket_no", F.expr(f"CAST(array_position({sql_array(rc.BUCKETS)}, bucket) AS int)"))
     documents.write_report_json({"curve": nest(curve, ["month", "uncollected_pct", "is_current"], ["bucket_no"], "buckets"),
                        "summary": rc.debt_summary(base)}, root)
-    return read_report_json(spark, f"{root}/curve", CURVE_DOCUMENT)
+    return read_report_json(spark, documents.section_path(root, "curve"), CURVE_DOCUMENT)

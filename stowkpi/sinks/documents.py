@@ -20,6 +20,21 @@ def nest(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "it
 
 
 def write_report_json(sections: Mapping[str, DataFrame], path: str) -> None:
-    """Write each section of a report document as JSON lines under ``path/<section>``."""
+    """Write every section of a report document as JSON lines under
+    ``path/section=<name>``, all sections in one job.
+
+    Each section's rows are rendered with ``to_json`` and the sections are
+    unioned, so the document costs one write however many sections it has.
+    """
+    rendered = None
     for section, frame in sections.items():
-        frame.write.mode("overwrite").json(f"{path}/{section}")
+        part = frame.select(F.lit(section).alias("section"),
+                            F.to_json(F.struct(*[F.col(c) for c in frame.columns])).alias("value"))
+        rendered = part if rendered is None else rendered.unionByName(part)
+    if rendered is not None:
+        rendered.repartition("section").write.mode("overwrite").partitionBy("section").text(path)
+
+
+def section_path(path: str, section: str) -> str:
+    """Where ``write_report_json`` put one section of a document."""
+    return f"{path}/section={section}"
