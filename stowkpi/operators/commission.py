@@ -64,8 +64,14 @@ def commission_inputs(tasks: DataFrame, events: DataFrame, roster: DataFrame) ->
     csat = (done.join(surveys, "call_key", "left").groupBy("month", "agent")
             .agg(E("count(interaction) AS csat_n"), E("avg(interaction) AS csat_mean"),
                  E("count(resolution) AS resolution_n"), E("count_if(resolution >= 4) AS resolution_hit")))
-    keys = ["month", "agent"]
-    joined = voice.join(chat, keys, "full_outer").join(presence, keys, "full_outer").join(csat, keys, "full_outer")
+    # Each part has one row per (month, agent); a union and one grouping on the
+    # key combines them with a single shuffle instead of a chain of outer joins.
+    parts = [voice, chat, presence, csat]
+    measures = [c for p in parts for c in p.columns if c not in ("month", "agent")]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    joined = stacked.groupBy("month", "agent").agg(*[E(f"max({c}) AS {c}") for c in measures])
     return joined.selectExpr(
         "month", "agent",
         f"{pct('in_answered', 'in_dialled', None)} AS answer_pct",
