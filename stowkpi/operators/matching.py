@@ -98,7 +98,7 @@ def match_customers(requests: DataFrame, deals: DataFrame, prefix: str = LISTING
                          f"'{prefix}([A-Za-z0-9]+)', 1))) AS ref_key")
     tiers = [
         (1, "listing_id", "listing_key", _per_key(dk, "listing_key"), "'high'", "first.deal_id",
-         "size(array_intersect(name_tokens, first.deal_tokens)) > 0"),
+         "coalesce(size(array_intersect(name_tokens, first.deal_tokens)) > 0, false)"),
         (2, "order_ref", "listing_key", _per_key(refs, "ref_key").withColumnRenamed("ref_key", "listing_key"),
          "CASE WHEN candidates = 1 THEN 'medium' ELSE 'ambiguous' END",
          "CASE WHEN candidates = 1 THEN first.deal_id END", "CAST(NULL AS boolean)"),
