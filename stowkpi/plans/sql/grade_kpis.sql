@@ -19,7 +19,7 @@ csat AS (SELECT week, agent, round(CAST(avg(inter) AS DECIMAL(38,6)), 2) AS mean
   CASE WHEN count(reso) = 0 THEN NULL ELSE round(CAST(count(*) FILTER (WHERE reso >= 4) AS DECIMAL(38,6)) * 100 / count(reso), 1) END AS res
   FROM tasks LEFT JOIN per_call USING (cid) GROUP BY ALL),
 r AS (SELECT day AS period, agent, 'answer_pct' AS kpi,
-        CASE WHEN coalesce(d, 0) = 0 THEN NULL ELSE round(CAST(a AS DECIMAL(38,6)) * 100 / d, 1) END AS value, 80 AS good, 65 AS mid FROM voice
+        CASE WHEN coalesce(d, 0) = 0 THEN NULL ELSE round(CAST(coalesce(a, 0) AS DECIMAL(38,6)) * 100 / d, 1) END AS value, 80 AS good, 65 AS mid FROM voice
       UNION ALL SELECT week, agent, 'mean_csat', mean_csat, 4.25, 3.75 FROM csat
       UNION ALL SELECT week, agent, 'resolution_pct', res, 80, 65 FROM csat)
 SELECT period, agent, kpi, value,

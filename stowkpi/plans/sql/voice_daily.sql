@@ -19,6 +19,6 @@ SELECT day, agent, team, CASE WHEN n_in > 0 THEN coalesce(in_d, 0) END, CASE WHE
   CASE WHEN n_out > 0 THEN coalesce(out_d, 0) END, CASE WHEN n_out > 0 THEN coalesce(out_a, 0) END,
   CASE WHEN n_out > 0 THEN coalesce(out_t, 0) END,
   CASE WHEN n_out = 0 OR coalesce(out_a, 0) = 0 THEN NULL ELSE CAST(round(CAST(coalesce(out_t, 0) AS DECIMAL(38,6)) / out_a) AS BIGINT) END,
-  CASE WHEN coalesce(in_d, 0) = 0 THEN NULL ELSE round(CAST(in_a AS DECIMAL(38,6)) * 100 / in_d, 1) END,
+  CASE WHEN coalesce(in_d, 0) = 0 THEN NULL ELSE round(CAST(coalesce(in_a, 0) AS DECIMAL(38,6)) * 100 / in_d, 1) END,
   coalesce(in_t, 0) + coalesce(out_t, 0)
 FROM g

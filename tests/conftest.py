@@ -33,3 +33,9 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return f"{data_root()}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"

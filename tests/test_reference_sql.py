@@ -35,3 +35,11 @@ def test_query_matches_sql(spark, sf01, name):
     expected = duck_rows(con, STATEMENTS[name])
     got = spark_rows(plan_function(name)(spark, sf01))
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_query_matches_sql_on_odd_rows(spark, odd, name):
+    con = duck_connection(odd, SCHEMAS)
+    expected = duck_rows(con, STATEMENTS[name])
+    got = spark_rows(plan_function(name)(spark, odd))
+    assert got == expected, diff(got, expected)
