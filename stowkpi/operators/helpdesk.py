@@ -11,10 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..functions.exprs import E, WIDE, contains_any, hours_between, hours_between_rounded, pct, sql_array, sql_list
 from ..functions.periods import d, ts
@@ -235,36 +233,43 @@ def ticket_thread(tickets: DataFrame, messages: DataFrame, max_parts: int = 25,
         "CASE WHEN element_at(p, -1).kind = 1 THEN element_at(p, -1).ts END AS last_ts")
 
 
-_ENTITY = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "#39": "'", "nbsp": " "}
+# Named entities decoded in message bodies; &amp; is replaced last so that an
+# escaped entity such as "&amp;lt;" becomes "&lt;" and no further.
+NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", "\u00a0"), ("&amp;", "&")]
+_NUMERIC = "&#[0-9]{1,8};"
+_HEX = "&#[xX][0-9a-fA-F]{1,8};"
 
 
-@F.pandas_udf(StringType())
-def decode_entities(text: pd.Series) -> pd.Series:
-    """Decode &amp; &lt; &gt; &quot; &#39; &nbsp; and numeric entities, leaving others as they are."""
-    import re
+def _code_point(part: str, code: str) -> str:
+    """The character of a code point, or the entity text when it names none."""
+    return (f"CASE WHEN {code} <= 1114111 AND NOT {code} BETWEEN 55296 AND 57343 "
+            f"THEN decode(unhex(lpad(hex({code}), 8, '0')), 'UTF-32') ELSE {part} END")
 
-    pattern = re.compile(r"&(#[0-9]+|#[xX][0-9a-fA-F]+|amp|lt|gt|quot|nbsp);")
 
-    def one(m: re.Match) -> str:
-        name = m.group(1)
-        if name in _ENTITY:
-            return _ENTITY[name]
-        try:
-            code = int(name[2:], 16) if name[1] in "xX" else int(name[1:])
-            return chr(code)
-        except (ValueError, OverflowError):
-            return m.group(0)
+def decode_entities(c: str) -> str:
+    """Decode numeric (decimal and hex) and the common named HTML entities, built-ins only.
 
-    return text.map(lambda s: None if s is None else pattern.sub(one, s))
+    The text is split around numeric entities, each piece that is one is
+    replaced by its character, and the pieces are joined back; text without
+    ``&#`` skips the split.
+    """
+    split = f"split({c}, '(?={_NUMERIC})|(?<={_NUMERIC})|(?={_HEX})|(?<={_HEX})')"
+    dec = _code_point("p", "CAST(substr(p, 3, length(p) - 3) AS bigint)")
+    hexa = _code_point("p", "CAST(conv(substr(p, 4, length(p) - 4), 16, 10) AS bigint)")
+    piece = f"CASE WHEN p RLIKE '^{_NUMERIC}$' THEN {dec} WHEN p RLIKE '^{_HEX}$' THEN {hexa} ELSE p END"
+    out = f"CASE WHEN contains({c}, '&#') THEN array_join(transform({split}, p -> {piece}), '') ELSE {c} END"
+    for entity, char in NAMED_ENTITIES:
+        out = f"replace({out}, '{entity}', '{char}')"
+    return out
 
 
 def clean_message_html(messages: DataFrame, limit: int = 550) -> DataFrame:
     """Plain-text excerpt of each HTML body: tags become spaces, entities are
     decoded, white space (non-breaking too) collapses, and text over ``limit``
-    code points is cut with an ellipsis. Only entity decoding runs in Python."""
+    code points is cut with an ellipsis. All of it runs as built-in expressions."""
     stripped = messages.where("body_html IS NOT NULL").selectExpr(
         "message_id", "regexp_replace(body_html, '<[^>]*>', ' ') AS t")
-    decoded = stripped.select("message_id", decode_entities("t").alias("t"))
+    decoded = stripped.selectExpr("message_id", f"{decode_entities('t')} AS t")
     text = "trim(regexp_replace(t, '[\\\\s\\\\u00a0]+', ' '))"
     return decoded.selectExpr("message_id", f"{text} AS text").selectExpr(
         "message_id", f"CASE WHEN char_length(text) <= {limit} THEN text ELSE concat(substr(text, 1, {limit}), '…') END AS excerpt")

@@ -81,3 +81,20 @@ def test_commission_scheme(spark):
     assert got["b"][0] == 1.2 and got["b"][1] == 1.1
     assert got["c"] == (0.0, None, 0.0, 0.0)
     assert got["d"][0] == 0.0 and abs(got["d"][1] - 0.3) < 1e-9
+
+
+def test_html_entities_decode_in_one_pass(spark):
+    from stowkpi.operators import helpdesk
+
+    bodies = [  # made up for the test
+        (1, "<p>Tom &amp; Jerry&nbsp;&lt;3</p>"),
+        (2, "&amp;lt; stays escaped once, &#39;quoted&#39; &#x41;&#66;"),
+        (3, "emoji &#128512; and bad &#99999999; and &#xD800;"),
+        (4, "x" * 600),
+    ]
+    df = spark.createDataFrame(bodies, "message_id bigint, body_html string")
+    got = {r.message_id: r.excerpt for r in helpdesk.clean_message_html(df).collect()}
+    assert got[1] == "Tom & Jerry <3"
+    assert got[2] == "&lt; stays escaped once, 'quoted' AB"
+    assert got[3] == "emoji \U0001F600 and bad &#99999999; and &#xD800;"
+    assert got[4] == "x" * 550 + "…"
