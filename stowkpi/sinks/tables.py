@@ -42,9 +42,10 @@ def read_kpi_table(spark: SparkSession, path: str, schema: StructType | None = N
 
 def _write(df: DataFrame, path: str, partition_by: Sequence[str] | None, dynamic: bool) -> None:
     if partition_by:
-        # One writer task per partition value: a file per table partition
-        # instead of one from every task that happens to hold its rows.
-        df = df.repartition(*partition_by)
+        # Cluster rows by partition value so each table partition gets few
+        # files; as a rebalance, adaptive execution splits a value that holds
+        # too many rows across tasks and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
