@@ -253,6 +253,26 @@ def overdue_snapshot(classified: DataFrame, as_of: dt.date) -> DataFrame:
     ).selectExpr(f"{d(as_of)} AS snapshot_date", "*")
 
 
+def overdue_history(classified: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Daily overdue snapshots rebuilt from one extract, for ``first_day`` to ``last_day``.
+
+    An invoice that is not excluded counts as outstanding on each day from
+    its invoice date until the day before its payment (open invoices to the
+    end): at its total while a later payment was still to come, else at its
+    current balance. Each invoice is expanded only over the days of the window,
+    so the work per invoice is bounded by the window, and the per-day sums are
+    partially aggregated before the shuffle.
+    """
+    lo, hi = d(first_day), d(last_day)
+    spans = classified.where("class <> 'exclude' AND invoice_date IS NOT NULL").selectExpr(
+        f"greatest(invoice_date, {lo}) AS first_d",
+        f"least(coalesce(date_sub(last_payment_date, 1), {hi}), {hi}) AS last_d",
+        f"CASE WHEN last_payment_date IS NOT NULL THEN {money0('total')} ELSE {money0('balance')} END AS owed")
+    days = spans.where("first_d <= last_d").selectExpr("explode(sequence(first_d, last_d)) AS snapshot_date", "owed")
+    return days.groupBy("snapshot_date").agg(
+        E(f"CAST(sum(owed) AS {MONEY}) AS overdue_balance"), E("count(1) AS overdue_count"))
+
+
 def snapshot_change(history: DataFrame, days: int = 7, value: str = "overdue_balance",
                     date_col: str = "snapshot_date") -> DataFrame:
     """Compare each snapshot with the latest one at least ``days`` older.

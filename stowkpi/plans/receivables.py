@@ -133,3 +133,11 @@ def write_report_json(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     documents.write_report_json({"curve": nest(curve, ["month", "uncollected_pct", "is_current"], ["bucket_no"], "buckets"),
                        "summary": rc.debt_summary(base)}, root)
     return read_report_json(spark, documents.section_path(root, "curve"), CURVE_DOCUMENT)
+
+
+def debt_history_change(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
+    """The last ``days`` days of outstanding debt rebuilt from the extract, each day
+    compared with the latest day at least a week older (change and change %)."""
+    base = _base(spark, tables_dir, as_of)
+    history = rc.overdue_history(base, as_of - dt.timedelta(days=days - 1), as_of)
+    return rc.snapshot_change(history)
