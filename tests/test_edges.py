@@ -98,3 +98,16 @@ def test_html_entities_decode_in_one_pass(spark):
     assert got[2] == "&lt; stays escaped once, 'quoted' AB"
     assert got[3] == "emoji \U0001F600 and bad &#99999999; and &#xD800;"
     assert got[4] == "x" * 550 + "…"
+
+
+def test_qa_penalty(spark):
+    scores = spark.createDataFrame([("2026-01-01", "a", 5500.0), ("2026-01-01", "b", 5500.0), ("2026-01-01", "c", 4000.0)],
+                                   "month string, agent string, bonus double")
+    issues = spark.createDataFrame([("2026-01-01", "a", 1, 0, 0), ("2026-01-01", "b", 2, 2, 2),
+                                    ("2026-01-01", "b", 0, 1, 0)],  # made up for the test
+                                   "month string, agent string, minor int, moderate int, serious int")
+    got = {r.agent: (r.qa_points, r.modifier_pct, r.final_bonus)
+           for r in commission.apply_qa_penalty(scores, issues).collect()}
+    assert got["a"] == (9.5, -2.5, 5362.5)      # 10 - 0.5 points, -(100 - 95) / 2 %
+    assert got["b"] == (2.0, -20.0, 4400.0)     # 10 - 1 - 3 - 4 points, capped at -20 %
+    assert got["c"] == (10.0, 0.0, 4000.0)      # no findings keeps the bonus
