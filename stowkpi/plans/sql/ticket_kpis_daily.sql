@@ -5,7 +5,7 @@ flag AS (SELECT *,
   status IN (4, 5) AND updated_at >= TIMESTAMPTZ '2026-06-15 00:00:00+00' AND updated_at < TIMESTAMPTZ '2026-06-16 00:00:00+00'
     AND created_at >= TIMESTAMPTZ '2026-06-02 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-06-16 00:00:00+00' AS is_resolved,
   status IN (2, 3, 10, 11) AND created_at < TIMESTAMPTZ '2026-06-16 00:00:00+00' AS is_backlog,
-  round(CAST((epoch_us(coalesce(resolved_at, updated_at)) - epoch_us(created_at)) AS DECIMAL(38,6)) / 3600000000, 1) AS rh FROM t),
+  (epoch_us(coalesce(resolved_at, updated_at)) - epoch_us(created_at)) / 3600000000.0 AS rh FROM t),
 r AS (SELECT 'all' AS dimension, 'all' AS name, * FROM flag UNION ALL SELECT 'queue', queue, * FROM flag WHERE queue IS NOT NULL
       UNION ALL SELECT 'agent', who, * FROM flag),
 g AS (SELECT dimension, name, count(*) FILTER (WHERE is_created) AS created, count(*) FILTER (WHERE is_resolved) AS resolved,
