@@ -259,18 +259,28 @@ def overdue_history(classified: DataFrame, first_day: dt.date, last_day: dt.date
     An invoice that is not excluded counts as outstanding on each day from
     its invoice date until the day before its payment (open invoices to the
     end): at its total while a later payment was still to come, else at its
-    current balance. Each invoice is expanded only over the days of the window,
-    so the work per invoice is bounded by the window, and the per-day sums are
-    partially aggregated before the shuffle.
+    current balance. Each invoice contributes two changes, its amount joining
+    on its first day in the window and leaving the day after its last, so the
+    work is linear in invoices whatever the window; the per-day changes are
+    summed (partially, before the shuffle) and accumulated over the day spine.
+    Days with nothing outstanding are left out.
     """
     lo, hi = d(first_day), d(last_day)
     spans = classified.where("class <> 'exclude' AND invoice_date IS NOT NULL").selectExpr(
         f"greatest(invoice_date, {lo}) AS first_d",
         f"least(coalesce(date_sub(last_payment_date, 1), {hi}), {hi}) AS last_d",
         f"CASE WHEN last_payment_date IS NOT NULL THEN {money0('total')} ELSE {money0('balance')} END AS owed")
-    days = spans.where("first_d <= last_d").selectExpr("explode(sequence(first_d, last_d)) AS snapshot_date", "owed")
-    return days.groupBy("snapshot_date").agg(
-        E(f"CAST(sum(owed) AS {MONEY}) AS overdue_balance"), E("count(1) AS overdue_count"))
+    changes = spans.where("first_d <= last_d").selectExpr(
+        "inline(array(named_struct('day', first_d, 'amount', owed, 'n', 1), "
+        "named_struct('day', date_add(last_d, 1), 'amount', -owed, 'n', -1)))")
+    per_day = changes.groupBy("day").agg(E("sum(amount) AS amount"), E("sum(n) AS n"))
+    spine = classified.sparkSession.range(1).selectExpr(f"explode(sequence({lo}, {hi})) AS day")
+    running = "OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    history = spine.join(per_day, "day", "left").selectExpr(
+        "day AS snapshot_date",
+        f"CAST(sum(coalesce(amount, 0)) {running} AS {MONEY}) AS overdue_balance",
+        f"CAST(sum(coalesce(n, 0)) {running} AS bigint) AS overdue_count")
+    return history.where("overdue_count > 0")
 
 
 def snapshot_change(history: DataFrame, days: int = 7, value: str = "overdue_balance",

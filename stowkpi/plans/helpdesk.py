@@ -197,23 +197,33 @@ def backlog_trend(spark, tables_dir, as_of=TRIAGE_AS_OF, days: int = 60) -> Data
 
     A ticket counts as open on each day from its creation until the day it was
     resolved or closed; it is red on a day when it has priority 4 or its due
-    time has passed by that day's end. Each ticket is expanded only over the
-    days of the window, so the expansion is bounded by ``days`` per ticket.
+    time has passed by that day's end. Each ticket contributes a few changes
+    (opening and leaving the backlog, turning red), which are summed per day
+    and accumulated over the day spine, so the work is linear in tickets.
     """
     tickets = _t(spark, tables_dir, "tickets")
     end = as_of.date()
-    first = end - dt.timedelta(days=days)
-    lo, hi = f"DATE'{first.isoformat()}'", f"DATE'{(end - dt.timedelta(days=1)).isoformat()}'"
+    lo, hi = f"DATE'{(end - dt.timedelta(days=days)).isoformat()}'", f"DATE'{(end - dt.timedelta(days=1)).isoformat()}'"
+    done = "to_date(coalesce(resolved_at, closed_at))"
     spans = tickets.selectExpr(
-        "ticket_id", "coalesce(resolved_at, closed_at) AS done_at", "priority", "due_by",
-        f"greatest(to_date(created_at), {lo}) AS first_day",
-        f"least(coalesce(to_date(coalesce(resolved_at, closed_at)), {hi}), {hi}) AS last_day"
-    ).where("first_day <= last_day").selectExpr(
-        "*", "explode(sequence(first_day, last_day)) AS snapshot_date")
-    day_rows = spans.where("done_at IS NULL OR done_at >= CAST(date_add(snapshot_date, 1) AS timestamp)")
-    history = day_rows.groupBy("snapshot_date").agg(
-        E("count(1) AS open"),
-        E("count_if(priority = 4 OR due_by < CAST(date_add(snapshot_date, 1) AS timestamp)) AS red"))
+        f"greatest(to_date(created_at), {lo}) AS first_d",
+        # Open at a day's end unless resolved or closed before it ends.
+        f"least(coalesce(date_sub({done}, 1), {hi}), {hi}) AS last_d",
+        f"CASE WHEN priority = 4 THEN greatest(to_date(created_at), {lo}) WHEN due_by IS NULL THEN NULL "
+        f"ELSE greatest(to_date(due_by), to_date(created_at), {lo}) END AS red_d"
+    ).where("first_d <= last_d")
+    changes = spans.selectExpr(
+        "inline(array(named_struct('day', first_d, 'open', 1, 'red', 0), "
+        "named_struct('day', date_add(last_d, 1), 'open', -1, 'red', 0), "
+        "named_struct('day', CASE WHEN red_d <= last_d THEN red_d END, 'open', 0, 'red', 1), "
+        "named_struct('day', CASE WHEN red_d <= last_d THEN date_add(last_d, 1) END, 'open', 0, 'red', -1)))"
+    ).where("day IS NOT NULL")
+    per_day = changes.groupBy("day").agg(E("sum(open) AS open"), E("sum(red) AS red"))
+    spine = spark.range(1).selectExpr(f"explode(sequence({lo}, {hi})) AS day")
+    running = "OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    history = spine.join(per_day, "day", "left").selectExpr(
+        "day AS snapshot_date", f"CAST(sum(coalesce(open, 0)) {running} AS bigint) AS open",
+        f"CAST(sum(coalesce(red, 0)) {running} AS bigint) AS red").where("open > 0")
     return hd.backlog_trend(history, days)
 
 

@@ -76,3 +76,25 @@ def test_receivables_run_refuses_below_floor(spark, sf01):
     with pytest.raises(receivables.IncompleteExtract):
         receivables.run_receivables_report(spark, read_table(spark, sf01, "invoices"), dt.date(2026, 6, 30),
                                            f"{root}/r", f"{root}/h", min_paid=10 ** 9)
+
+
+def test_backlog_trend_equals_day_by_day_count(spark, sf01):
+    import datetime as dt
+
+    end = dt.date(2026, 7, 1)
+    days = [end - dt.timedelta(days=k) for k in range(60, 0, -1)]
+    rows = spark.read.parquet(f"{sf01}/tickets.parquet").select(
+        "created_at", "resolved_at", "closed_at", "priority", "due_by").collect()
+    expected = {}
+    for day in days:
+        day_end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        open_, red = 0, 0
+        for r in rows:
+            done = r.resolved_at or r.closed_at
+            if r.created_at < day_end and (done is None or done >= day_end):
+                open_ += 1
+                red += r.priority == 4 or (r.due_by is not None and r.due_by < day_end)
+        if open_:
+            expected[day] = (open_, red)
+    got = {r.snapshot_date: (r.open, r.red) for r in helpdesk.backlog_trend(spark, sf01).collect()}
+    assert got == expected
