@@ -54,7 +54,7 @@ def revenue_monthly(invoices: DataFrame, start: dt.date, end: dt.date) -> DataFr
            .groupBy(E("r.month AS month"))
            .agg(E(f"sum(CASE WHEN r.role = 'inv' THEN {money0('total')} END) AS revenue"),
                 E("count_if(r.role = 'inv') AS invoices"),
-                E("count(DISTINCT CASE WHEN r.role = 'inv' THEN nullif(trim(customer_id), '') END) AS customers"),
+                E("count(DISTINCT CASE WHEN r.role = 'inv' THEN nullif(customer_id, '') END) AS customers"),
                 E(f"count_if(r.role = 'inv' AND last_payment_date IS NULL AND {money0('total')} = 0 "
                   f"AND {money0('balance')} = 0) AS promos"),
                 E(f"count_if(r.role = 'inv' AND last_payment_date IS NULL AND {money0('total')} > 0 "
@@ -82,7 +82,7 @@ def customers_monthly_approx(invoices: DataFrame, start: dt.date, end: dt.date,
     """
     agg = (invoices.where(f"invoice_date >= {d(month_start(start))} AND invoice_date < {d(add_months(month_start(end), 1))}")
            .groupBy(E(f"{month_of('invoice_date')} AS month"))
-           .agg(E(f"approx_count_distinct(nullif(trim(customer_id), ''), {rsd}) AS customers")))
+           .agg(E(f"approx_count_distinct(nullif(customer_id, ''), {rsd}) AS customers")))
     return _zero_fill(month_spine(invoices.sparkSession, start, end), agg, ["month"], counts=["customers"])
 
 
@@ -195,7 +195,7 @@ def mtd_yoy(invoices: DataFrame, anchor: dt.date) -> DataFrame:
     for name, (a, b) in spans.items():
         aggs += [E(f"sum(CASE WHEN {span('invoice_date', a, b)} THEN {money0('total')} END) AS invoiced_{name}"),
                  E(f"sum(CASE WHEN {span('last_payment_date', a, b)} THEN {money0('total')} END) AS paid_{name}"),
-                 E(f"count(DISTINCT CASE WHEN {span('invoice_date', a, b)} THEN nullif(trim(customer_id), '') END) AS customers_{name}")]
+                 E(f"count(DISTINCT CASE WHEN {span('invoice_date', a, b)} THEN nullif(customer_id, '') END) AS customers_{name}")]
     scoped = invoices.where(f"{span('invoice_date', prior_first, anchor)} OR {span('last_payment_date', prior_first, anchor)}")
     wide = scoped.agg(*aggs)
     rows = ", ".join(
