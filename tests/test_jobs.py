@@ -98,3 +98,45 @@ def test_backlog_trend_equals_day_by_day_count(spark, sf01):
             expected[day] = (open_, red)
     got = {r.snapshot_date: (r.open, r.red) for r in helpdesk.backlog_trend(spark, sf01).collect()}
     assert got == expected
+
+
+def test_sales_refresh_removes_a_cancelled_day(spark, sf01):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from stowkpi.operators import sales as sl
+    from stowkpi.session import new_work_path
+    from stowkpi.sinks.tables import read_kpi_table
+    from stowkpi.sources.tables import read_table
+
+    start = dt.date(2026, 6, 1)
+    deals = read_table(spark, sf01, "deals")
+    target = new_work_path(spark, "sales-refresh-test")
+    sales.run_sales_performance_refresh(spark, deals, target, dt.date(2000, 1, 1))
+    daily = sl.sales_daily(sl.qualify_deals(deals))
+    lonely = daily.where(f"day >= DATE'{start}' AND bookings = 1").orderBy("day", "owner").first()
+    victim = (sl.qualify_deals(deals).where(F.to_date("created_at") == F.lit(lonely.day))
+              .where(F.coalesce(F.col("owner"), F.lit("Unknown")) == lonely.owner).first().deal_id)
+    # The cancellation below is made up for the test.
+    edited = deals.withColumn("stage", F.when(F.col("deal_id") == victim, F.lit("Cancel")).otherwise(F.col("stage")))
+    sales.run_sales_performance_refresh(spark, edited, target, start)
+    after = {(r.day, r.owner): r.bookings for r in read_kpi_table(spark, target).collect()}
+    before = {(r.day, r.owner): r.bookings for r in daily.collect()}
+    assert (lonely.day, lonely.owner) not in after
+    del before[(lonely.day, lonely.owner)]
+    assert after == before
+
+
+def test_upsert_twice_changes_nothing(spark, sf01):
+    from stowkpi.session import new_work_path
+    from stowkpi.sinks.tables import read_kpi_table, upsert_table
+
+    rows = sales.sales_daily(spark, sf01)
+    target = new_work_path(spark, "upsert-test")
+    upsert_table(spark, target, rows, ["day", "owner"], partition_by=["day"])
+    once = spark_rows(read_kpi_table(spark, target, rows.schema))
+    upsert_table(spark, target, rows, ["day", "owner"], partition_by=["day"])
+    assert spark_rows(read_kpi_table(spark, target, rows.schema)) == once == spark_rows(rows)
+    assert upsert_table(spark, target, rows.limit(0), ["day", "owner"], partition_by=["day"]) is False
+    assert spark_rows(read_kpi_table(spark, target, rows.schema)) == once
