@@ -169,7 +169,7 @@ def assign_round_robin(judged: DataFrame, roster: DataFrame, cap: int | None = 2
 
     Capped: the top ``cap`` x roster-size reds by stakes, then age; tickets
     already owned by a person stay theirs and count towards their cap; the
-    rest go in roster order, skipping agents who are full. Uncapped: every
+    rest go round the roster in order, skipping agents who are full. Uncapped: every
     ticket by severity (red, amber, blue, green), stakes and age, dealt in
     turn. Slots (agent, k) are ordered by (k, roster position) and joined to
     the ticket rank, so the deal is one equi-join. ``judged`` needs
@@ -186,9 +186,12 @@ def assign_round_robin(judged: DataFrame, roster: DataFrame, cap: int | None = 2
             seats, "seat").select("ticket_id", "agent")
     roster_size = agents.count()
     pool = judged.where("rag = 'red'").orderBy(E("stakes").desc(), E("created_at"), E("ticket_id")).limit(cap * roster_size)
-    held = pool.where("responder IS NOT NULL").join(agents.selectExpr("agent AS responder"), "responder", "left_semi")
-    load = held.groupBy(E("responder AS agent")).agg(E("count(1) AS load"))
-    waiting = pool.join(held.select("ticket_id"), "ticket_id", "left_anti").selectExpr(
+    # Tickets someone already owns stay theirs; those owned by roster agents count
+    # towards the agents' caps.
+    held = pool.where("responder IS NOT NULL")
+    load = (held.join(agents.selectExpr("agent AS responder"), "responder", "left_semi")
+            .groupBy(E("responder AS agent")).agg(E("count(1) AS load")))
+    waiting = pool.where("responder IS NULL").selectExpr(
         "ticket_id", "row_number() OVER (ORDER BY stakes DESC, created_at, ticket_id) AS rank")
     slots = (agents.join(load, "agent", "left")
              .selectExpr("agent", "position", f"explode(sequence(0, {cap} - coalesce(load, 0) - 1)) AS k")
