@@ -63,3 +63,39 @@ def test_stakes_take_the_highest_weight(spark):
         "ticket_id bigint, reason string")
     got = {r.ticket_id: r.stakes for r in tr.score_stakes(judged).collect()}
     assert got == {1: 6, 2: 5, 3: 1, 4: 1, 5: 4}
+
+
+def test_actions_close_note_and_bounce(spark):
+    judgements = spark.createDataFrame(  # made up for the test
+        [(1, "green", "none", "close", "done", None), (2, "amber", "log", "close", "fyi", None),
+         (3, "amber", "reply", "close", "asks", None), (4, "red", None, "flag", "wrong team", None),
+         (5, None, None, None, None, None), (6, "green", "none", "close", "gone", None)],
+        "ticket_id bigint, rag string, lane string, action string, reason string, note_draft string")
+    tickets = spark.createDataFrame([(1, 2), (2, 3), (3, 10), (4, 11), (5, 2), (6, 4)], "ticket_id bigint, status bigint")
+    got = {r.ticket_id: (r.close, r.flag, r.note, r.skip) for r in tr.plan_ticket_actions(judgements, tickets).collect()}
+    assert got == {1: (True, False, False, False), 2: (True, False, True, False), 3: (False, False, True, False),
+                   4: (False, True, True, False), 5: (False, False, True, False), 6: (False, False, False, True)}
+    degraded = {r.ticket_id: (r.close, r.note) for r in
+                tr.plan_ticket_actions(judgements, tickets, degraded=True).collect()}
+    assert all(v == (False, False) for v in degraded.values())
+
+
+def test_notes_escape_html_and_drop_empty_parts(spark):
+    actions = spark.createDataFrame(  # made up for the test
+        [(1, "red", "none", "Refund <now> & \"quick\"", None, True), (2, "amber", "reply", None, None, True),
+         (3, "green", "none", "x", None, False)],
+        "ticket_id bigint, rag string, lane string, reason string, note_draft string, note boolean")
+    got = {r.ticket_id: r.note for r in tr.compose_notes(actions).collect()}
+    assert got[1].startswith("Priority review (red). Why: Refund &lt;now&gt; &amp; &quot;quick&quot;")
+    assert "None" not in got[1] and "<" not in got[1]
+    assert got[2] == "Reply needed:" or got[2] == "Reply needed"
+    assert 3 not in got
+
+
+def test_first_theme_wins_and_existing_theme_stays(spark):
+    rows = spark.createDataFrame(  # made up for the test
+        [(1, "Parcel undelivered and damaged", None, None, None), (2, "hello", "please cancel", None, None),
+         (3, "hello", None, None, "Kept theme"), (4, None, None, None, None)],
+        "ticket_id bigint, subject string, reason string, last_msg string, theme string")
+    got = {r.ticket_id: r.theme for r in tr.tag_theme(rows).collect()}
+    assert got == {1: "Delivery failure", 2: "Cancellation / refund", 3: "Kept theme", 4: tr.DEFAULT_THEME}
