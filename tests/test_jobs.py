@@ -140,3 +140,41 @@ def test_upsert_twice_changes_nothing(spark, sf01):
     assert spark_rows(read_kpi_table(spark, target, rows.schema)) == once == spark_rows(rows)
     assert upsert_table(spark, target, rows.limit(0), ["day", "owner"], partition_by=["day"]) is False
     assert spark_rows(read_kpi_table(spark, target, rows.schema)) == once
+
+
+def test_report_document_nests_the_curve(spark, sf01):
+    doc = {r.month: r for r in receivables.write_report_json(spark, sf01).collect()}
+    flat = receivables.collection_curve(spark, sf01).collect()
+    assert len(doc) == len({r.month for r in flat})
+    for r in flat:
+        item = doc[r.month].buckets
+        assert [b.bucket for b in item] == ["<1", "1-5", "6-10", "11-15", "16-20", "21-25", "26-30", "31-35",
+                                            "36-40", "41-45", "46-51", ">51"]
+        match = next(b for b in item if b.bucket == r.bucket)
+        assert match.paid == r.paid and match.cumulative_pct == r.cumulative_pct
+
+
+def test_unlabelled_lines_are_the_rest_of_eligible_calls(spark, sf01):
+    eligible = {r.call_id for r in transcripts.eligible_calls(spark, sf01).collect()}
+    labelled = {(r.call_id, r.starts_at) for r in transcripts.keyword_context(spark, sf01).collect()}
+    lines = spark.read.parquet(f"{sf01}/transcript_lines.parquet").select("line_id", "call_id", "starts_at").collect()
+    expected = {r.line_id for r in lines if r.call_id in eligible and (r.call_id, r.starts_at) not in labelled}
+    assert {r.line_id for r in transcripts.unlabelled_lines(spark, sf01).collect()} == expected
+
+
+def test_monthly_refresh_table_equals_its_parts(spark, sf01):
+    table = {r.month: r for r in revenue.monthly_revenue_refresh(spark, sf01).collect()}
+    for r in revenue.revenue_monthly(spark, sf01).collect():
+        assert (table[r.month].revenue, table[r.month].paid_revenue) == (r.revenue, r.paid_revenue)
+    for r in revenue.space_flow_monthly(spark, sf01).collect():
+        assert (table[r.month].booked, table[r.month].entering_area) == (r.booked, r.entering_area)
+    for r in revenue.monthly_financials(spark, sf01).collect():
+        assert table[r.month].transport_net == r.transport_net
+
+
+def test_triage_run_summary_counts_actions(spark, sf01):
+    summary = {(r.dimension, r.value): r for r in helpdesk.ticket_triage_run(spark, sf01).collect()}
+    total = summary[("all", "all")]
+    by_severity = [r for (dim, _), r in summary.items() if dim == "severity"]
+    assert sum(r.tickets for r in by_severity) == total.tickets
+    assert total.tickets <= 50
