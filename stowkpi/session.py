@@ -40,6 +40,16 @@ def build_session(master: str | None = None, app_name: str = "stowkpi",
     return spark
 
 
+UTC_ZONES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC, which every day, week and month boundary
+    of the library assumes; a session already on UTC is left as it is."""
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_ZONES:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 

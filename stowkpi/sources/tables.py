@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import ensure_utc
+
 LINE_ITEM = ("struct<line_id:bigint,name:string,description:string,item_total:decimal(18,2),"
              "rate:decimal(18,2),list_rate:decimal(18,2),quantity:decimal(12,2)>")
 
@@ -57,7 +59,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+    """Read one raw table with its declared schema (on a UTC session, see ``ensure_utc``)."""
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
