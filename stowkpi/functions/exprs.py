@@ -95,8 +95,13 @@ def hours_between(start: str, end: str) -> str:
 
 
 def hours_between_rounded(start: str, end: str, dp: int) -> str:
-    return (f"CAST(round(CAST(unix_micros({end}) - unix_micros({start}) AS decimal(38,0)) "
-            f"/ 3600000000, {dp}) AS double)")
+    """Hours from ``start`` to ``end`` rounded half up to ``dp`` places.
+
+    The microsecond difference is a decimal(18,0), so the division keeps 11
+    places and the final rounding is not thrown off by an earlier one.
+    """
+    return (f"CAST(round(CAST(unix_micros({end}) - unix_micros({start}) AS decimal(18,0)) "
+            f"/ CAST(3600000000 AS decimal(10,0)), {dp}) AS double)")
 
 
 def contains_any(text: str, phrases: Sequence[str]) -> str:

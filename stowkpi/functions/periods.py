@@ -118,17 +118,17 @@ def business_hours_between(start_wall: str, end_wall: str, open_hour: int = 8,
     s = f"CAST({start_wall} AS timestamp_ntz)"
     e = f"CAST({end_wall} AS timestamp_ntz)"
     s_day = f"to_date({s})"
-    s_sec = f"(unix_seconds(CAST({s} AS timestamp)) - unix_seconds(CAST({s_day} AS timestamp)))"
+    s_sec = f"((unix_micros(CAST({s} AS timestamp)) - unix_micros(CAST({s_day} AS timestamp))) / 1e6)"
     weekday = f"(dayofweek({s_day}) BETWEEN 2 AND 6)"
     nxt = f"date_add({s_day}, 1)"
     next_weekday = (f"CASE dayofweek({nxt}) WHEN 7 THEN date_add({nxt}, 2) "
                     f"WHEN 1 THEN date_add({nxt}, 1) ELSE {nxt} END")
     start_day = f"(CASE WHEN {weekday} AND {s_sec} < {c} THEN {s_day} ELSE {next_weekday} END)"
     start_sec = f"(CASE WHEN {weekday} AND {s_sec} >= {o} AND {s_sec} < {c} THEN {s_sec} ELSE {o} END)"
-    start_at = f"(unix_seconds(CAST({start_day} AS timestamp)) + {start_sec})"
+    start_at = f"(unix_micros(CAST({start_day} AS timestamp)) / 1e6 + {start_sec})"
     e_day = f"to_date({e})"
-    e_sec = f"(unix_seconds(CAST({e} AS timestamp)) - unix_seconds(CAST({e_day} AS timestamp)))"
-    end_at = f"unix_seconds(CAST({e} AS timestamp))"
+    e_sec = f"((unix_micros(CAST({e} AS timestamp)) - unix_micros(CAST({e_day} AS timestamp))) / 1e6)"
+    end_at = f"(unix_micros(CAST({e} AS timestamp)) / 1e6)"
     end_tod = f"least(greatest({e_sec}, {o}), {c})" if clamp_end else e_sec
     later = (f"(({c} - {start_sec}) + {c - o} * {weekdays_strictly_between(start_day, e_day)} "
              f"+ ({end_tod} - {o}))")

@@ -298,7 +298,8 @@ def ticket_kpis_daily(tickets: DataFrame, day: dt.date, open_statuses: Sequence[
         f"{is_open(open_statuses)} AND created_at < {hi} AS is_backlog",
         f"CASE WHEN {resolved_on(day)} THEN {hours_between('created_at', 'coalesce(resolved_at, updated_at)')} END AS resolve_h",
         "inline(array(named_struct('dimension', 'all', 'name', 'all'), named_struct('dimension', 'queue', 'name', queue), "
-        "named_struct('dimension', 'agent', 'name', coalesce(responder, 'Unassigned'))))")
+        "named_struct('dimension', 'agent', 'name', coalesce(responder, 'Unassigned'))))").where(
+        "name IS NOT NULL")
     agg = flagged.groupBy("dimension", "name").agg(
         E("count_if(is_created) AS created"), E("count_if(is_resolved) AS resolved"), E("count_if(is_backlog) AS backlog"),
         E("count_if(is_created AND fr_escalated = false) AS _frt_ok"), E("count_if(is_created AND fr_escalated IS NOT NULL) AS _frt_n"),

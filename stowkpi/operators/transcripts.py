@@ -36,12 +36,13 @@ def calls_of(lines: DataFrame) -> DataFrame:
     """One row per call with its facts and its parsed start.
 
     Start text is ISO with Z, ISO with a space, or day-first
-    ``dd/MM/yyyy HH:mm``, all UTC; anything else is NULL.
+    ``dd/MM/yyyy HH:mm``, all UTC; anything else is NULL. The facts agree on
+    every line that carries them, so ``max`` picks them and skips missing ones.
     """
     return lines.groupBy("call_id").agg(
-        E("first(call_started_at) AS call_started_at"), E("first(call_status) AS call_status"),
-        E("first(call_duration_s) AS call_duration_s"), E("first(agent) AS agent"),
-        E("first(agent_email) AS agent_email"), E("first(team) AS team"),
+        E("max(call_started_at) AS call_started_at"), E("max(call_status) AS call_status"),
+        E("max(call_duration_s) AS call_duration_s"), E("max(agent) AS agent"),
+        E("max(agent_email) AS agent_email"), E("max(team) AS team"),
         E("bool_or(text IS NOT NULL AND text <> '') AS has_text"),
         E(f"bool_or({contains_any(LINE_TEXT, EXCLUDE_PHRASES)}) AS has_excluded"),
     ).selectExpr("*", f"{STARTED_AT} AS started_at")
@@ -59,8 +60,8 @@ def eligible_calls(lines: DataFrame, teams: Sequence[str] = ELIGIBLE_TEAMS, min_
     with at least one non-empty line and no voicemail or transfer phrase."""
     text = "lower(coalesce(text, ''))"
     calls = lines.groupBy("call_id").agg(
-        E("first(call_started_at) AS call_started_at"), E("first(call_status) AS call_status"),
-        E("first(call_duration_s) AS call_duration_s"), E("first(agent) AS agent"), E("first(team) AS team"),
+        E("max(call_started_at) AS call_started_at"), E("max(call_status) AS call_status"),
+        E("max(call_duration_s) AS call_duration_s"), E("max(agent) AS agent"), E("max(team) AS team"),
         E("bool_or(text IS NOT NULL AND text <> '') AS has_text"),
         E(f"bool_or({contains_any(text, phrases)}) AS has_excluded"))
     return calls.where(

@@ -43,3 +43,11 @@ def test_query_matches_sql_on_odd_rows(spark, odd, name):
     expected = duck_rows(con, STATEMENTS[name])
     got = spark_rows(plan_function(name)(spark, odd))
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_query_matches_sql_on_smallest_tables(spark, sf001, name):
+    con = duck_connection(sf001, SCHEMAS)
+    expected = duck_rows(con, STATEMENTS[name])
+    got = spark_rows(plan_function(name)(spark, sf001))
+    assert got == expected, diff(got, expected)
