@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import E, WIDE, contains_any, hours_between, hours_between_rounded, pct, sql_array, sql_list
+from ..functions.exprs import E, contains_any, hours_between, hours_between_rounded, pct, sql_array
 from ..functions.periods import d, ts
 from ..functions.ranking import global_positions, median_rank, p90_rank, pick_by_rank
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ..functions.exprs import E, MONEY, WIDE, change_pct, money0, pct, q, sql_array
-from ..functions.periods import add_months, d, day_spine, label_spine, month_end, month_of, month_spine, month_start
+from ..functions.periods import add_months, d, label_spine, month_end, month_of, month_spine, month_start
 
 # Fee types and the phrase that identifies each in a line's name and description.
 FEE_RULES: list[tuple[str, str]] = [

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ..functions.exprs import E, contains_any, pct, sql_list
-from ..functions.periods import LONDON, d, local_wall, monday_of, week_spine
+from ..functions.periods import LONDON, d, local_wall, monday_of
 
 ELIGIBLE_TEAMS = ["Sales", "Customer Care"]
 # Phrases that mark a call as voicemail or transfer (any case, any speaker).

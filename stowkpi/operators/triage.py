@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ..functions.exprs import E, contains_any, q, sql_array
+from ..functions.exprs import E, contains_any, q
 from ..functions.ranking import global_positions, positions_within
 
 # Ordered theme rules: the first theme with a phrase in the subject, reason or last message wins.
