@@ -1,4 +1,5 @@
-"""Each shipped SQL statement against its Spark query, over the sf0.01 tables.
+"""Each shipped SQL statement against its Spark query, over the sf0.001 and sf0.01
+tables and the small tables with NULLs, repeated rows and repeated keys.
 
 The SQL states a query's result independently of the DataFrame code, so the
 two agreeing row for row is a check on both.
