@@ -45,10 +45,14 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     """
     groups = [F.col(c) for c in group_cols]
     numbered = global_positions(df, [*groups, *order], "_global")
-    firsts = numbered.groupBy(*group_cols).agg(F.min("_global").alias("_first"))
-    return (numbered.join(firsts, list(group_cols))
-            .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int"))
-            .drop("_global", "_first"))
+    # Each group's offset is the number of rows in the groups before it, from a
+    # count per group of the input (one row per group), not from the numbered rows.
+    offsets = (df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*group_cols, F.coalesce(F.sum("_n").over(
+                   Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")))
+    return (numbered.join(offsets, list(group_cols))
+            .withColumn(name, (F.col("_global") - F.col("_before")).cast("int"))
+            .drop("_global", "_before"))
 
 
 def pick_by_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
