@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import exact_dedup, near_dedup
+from . import byte_bpe, exact_dedup, near_dedup, packing, word_tokens
+
+#: How texts are cut before byte-level merging, as the rank files expect it.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTEXT_TOKENS = 2048
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +34,28 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, link by link."""
     return near_dedup.near_duplicates(read(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's byte-level token ids, decoded again; digests of both."""
+    bpe = byte_bpe.ByteBpe(spark, byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")), SPLIT_PATTERN)
+    encoded = read(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens and bytes per document, and whether it exceeds a context of 2048 tokens."""
+    count = word_tokens.token_counter(spark, word_tokens.read_definition(tokenizer_file("word_bpe_49k.json")))
+    text = F.coalesce("text", F.lit(""))
+    return read(spark, tables_dir, "documents") \
+        .select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), count(text).alias("n_tokens")) \
+        .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens."""
+    definition = word_tokens.read_definition(tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(packing.tokenised_pieces(read(spark, tables_dir, "documents"), definition))
