@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 
 KEYS_PER_BUCKET = 3
 _SHIFT, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 #: White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -78,24 +78,13 @@ class Vocabulary:
     """Ranks of byte strings, the split pattern, and the texts' way to ids and back."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self.pattern, self.ranks = pattern, ranks
+        self.ranks = ranks
         self.find = PerfectHash(list(ranks))
         self.placed: list[tuple[bytes, int]] = [(b"", -1)] * len(ranks)
         for token, rank in ranks.items():
             self.placed[self.find(token)] = token, rank
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._start()
-
-    def _start(self) -> None:
-        self.split = regex.compile(self.pattern)
-        self.known: dict[str, bytes] = {}
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("split", "known")}
-
-    def __setstate__(self, state: dict) -> None:
-        vars(self).update(state)
-        self._start()
+        self.split = regex.compile(pattern)
 
     def rank(self, piece: bytes) -> int | None:
         token, rank = self.placed[self.find(piece)]
@@ -129,21 +118,21 @@ class Vocabulary:
             at = after[at]
         return ids
 
-    def _learn(self, chunk: str) -> bytes:
+    def _learn(self, chunk: str, known: dict[str, bytes]) -> bytes:
         ids: list[int] = []
         for part in self.split.findall(chunk):
             piece = part.encode()
             rank = self.rank(piece)
             ids += self.merge(piece) if rank is None else [rank]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[chunk] = packed = np.array(ids, dtype=np.int32).tobytes()
+        if len(known) >= REMEMBERED:
+            known.clear()
+        known[chunk] = packed = np.array(ids, dtype=np.int32).tobytes()
         return packed
 
-    def encode(self, text: str) -> bytes:
-        """Ids as packed 32-bit integers. Each distinct word is looked up once."""
-        known, learn = self.known, self._learn
-        return b"".join([known.get(chunk) or learn(chunk) for chunk in _CHUNKS.findall(text)])
+    def encode(self, text: str, known: dict[str, bytes]) -> bytes:
+        """Ids as packed 32-bit integers. Words in ``known`` aren't looked up again; new ones are added."""
+        learn = self._learn
+        return b"".join([known.get(chunk) or learn(chunk, known) for chunk in _CHUNKS.findall(text)])
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -167,8 +156,9 @@ class ByteBpe:
 
         @arrow_udf("array<int>")
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known: dict[str, bytes] = {}
             for batch in texts:
-                packed = [shared.value.encode(text or "") for text in batch.to_pylist()]
+                packed = [shared.value.encode(text or "", known) for text in batch.to_pylist()]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 ids = np.frombuffer(b"".join(packed), dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))

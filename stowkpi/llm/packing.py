@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .word_tokens import groups, word_tokens
+from .word_tokens import WordTokens, groups
 
 BLOCK_PIECES = 30_000
 PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -82,7 +82,7 @@ def tokenised_pieces(docs: DataFrame, definition: str, text: str = "text", key:
 
     @arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = word_tokens(shared.value).encode
+        encode = WordTokens(shared.value).encode
         for batch in texts:
             rows = []
             for group in groups(batch):

@@ -19,7 +19,7 @@ from pyspark.sql.functions import arrow_udf
 
 from .words import slices, texts_of, word_hashes
 
-WORD_BITS = 11
+WORD_BITS = 10
 RANK = 8
 SAMPLE_ROWS = 8_000
 EPOCHS = 30

@@ -18,33 +18,71 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+SIGNS = b".,;:!?"
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(definition: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills the cores
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 class WordTokens:
-    """Ids of words, each worked out when first met; a full table starts anew."""
+    """Ids of words, each worked out when first met; a full table starts anew.
+
+    Make one per task, so that its table is freed with the task.
+    """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _tokenizer(definition)
         self.ids: dict[bytes, bytes] = {}
         self.counts: dict[bytes, int] = {}
+        self.plain: dict[bytes, list[int]] = {}
 
     def check(self) -> None:
-        """Fail unless words can be tokenised apart."""
+        """Fail unless words, and plain letters within them, can be tokenised apart."""
         def ids(text: str) -> list[int]:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids(" One  two\n") != ids("One") + ids("two"):
             raise ValueError("this tokenizer keeps white space, so words can't be tokenised apart")
-
-    def _new(self, words: set[bytes], known: dict) -> list[tuple[bytes, list[int]]]:
+        words = [b"Zebra", b"QUICKLYBROWN", *(b"fox" + bytes([sign]) for sign in SIGNS)]
+        if any(found != ids(word.decode()) for word, found in self._new(set(words), {})):
+            raise ValueError("this tokenizer doesn't treat plain letters as one lower-case unit")
+
+    def _letters(self, word: bytes) -> list[int]:
+        """Ids of A-Z letters, or of one sign, straight from the merges."""
+        word = word.lower()
+        found = self.plain.get(word)
+        if found is None:
+            found = self.plain[word] = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+        return found
+
+    def _new(self, words: set[bytes], known: dict) -> Iterator[tuple[bytes, list[int]]]:
+        """The words that aren't known, with their ids.
+
+        Most words are plain letters, perhaps with a sign at the end. They skip
+        the tokenizer's general way, which takes several times longer.
+        """
         new = [word for word in words if word not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
+            self.plain.clear()
             new = list(words)
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        return [(word, tokens.ids) for word, tokens in zip(new, found)]
+        others = []
+        for word in new:
+            if word.isalpha():
+                yield word, self._letters(word)
+            elif word[-1] in SIGNS and word[:-1].isalpha():
+                yield word, self._letters(word[:-1]) + self._letters(word[-1:])
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        for word, tokens in zip(others, found):
+            yield word, tokens.ids
 
     def count(self, texts: list[bytes]) -> list[int]:
         """Tokens per text: pieces per distinct word times the word's frequency, summed."""
@@ -62,13 +100,6 @@ class WordTokens:
         return [b"".join(map(self.ids.__getitem__, own)) for own in words]
 
 
-@lru_cache(maxsize=2)
-def word_tokens(definition: str) -> WordTokens:
-    """One table of words per worker process and tokenizer."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills the cores
-    return WordTokens(definition)
-
-
 def groups(texts: pa.Array, size: int = 256) -> Iterator[list[bytes]]:
     """The texts as bytes, some at a time, so that few words are held at once."""
     texts = pc.fill_null(texts, "").cast(pa.binary())
@@ -80,7 +111,7 @@ def read_definition(path: str) -> str:
     """A tokenizer's definition file, once it is known to suit."""
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    word_tokens(definition).check()
+    WordTokens(definition).check()
     return definition
 
 
@@ -94,7 +125,7 @@ def token_counter(spark: SparkSession, definition: str):
 
     @arrow_udf("long")
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = word_tokens(shared.value)
+        tokens = WordTokens(shared.value)
         for batch in texts:
             yield pa.array([n for group in groups(batch) for n in tokens.count(group)], pa.int64())
 
