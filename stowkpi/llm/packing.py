@@ -93,8 +93,9 @@ def tokenised_pieces(docs: DataFrame, definition: str, text: str = "text", key:
                                   "ids_crc32": zlib.crc32(part)} for number, part in enumerate(parts)])
             yield pa.array(rows, pa.list_(PIECE))
 
+    # Every document has a piece. Plain inline() would first filter on that, and tokenise twice.
     return docs.select(F.col(f"`{key}`").alias("doc_id"), cut(F.col(f"`{text}`")).alias("pieces")) \
-        .select("doc_id", F.inline("pieces"))
+        .select("doc_id", F.inline_outer("pieces"))
 
 
 def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, attention: int | None = None,

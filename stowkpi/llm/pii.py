@@ -169,7 +169,9 @@ class SpanClassifier:
         Only their numbers per kind, votes and shape reach the driver: a few
         thousand rows at most. Without any spans, every score is 0.5.
         """
-        counted = found.select(F.explode(spans).alias("span")).groupBy("span.kind", "span.votes", "span.shape").count().toPandas()
+        # Plain explode() would first filter on the column, and so find the spans twice.
+        counted = found.select(F.explode_outer(spans).alias("span")).groupBy("span.kind", "span.votes", "span.shape") \
+            .count().where("kind is not null").toPandas()
         kinds, shapes = np.divmod(np.arange(len(KINDS) * SHAPES), SHAPES)
         weights = np.zeros(len(KINDS) + 7)
         if len(counted):

@@ -18,8 +18,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
-SIGNS = b".,;:!?"
+REMEMBERED = 600_000
+SIGNS = ".,;:!?"
+
+#: Byte-level vocabularies write bytes that aren't printable as the signs from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
 
 
 @lru_cache(maxsize=2)
@@ -41,7 +45,7 @@ class WordTokens:
         self.tokenizer = _tokenizer(definition)
         self.ids: dict[bytes, bytes] = {}
         self.counts: dict[bytes, int] = {}
-        self.plain: dict[bytes, list[int]] = {}
+        self.plain: dict[str, list[int]] = {}
 
     def check(self) -> None:
         """Fail unless words, and plain letters within them, can be tokenised apart."""
@@ -49,23 +53,24 @@ class WordTokens:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids(" One  two\n") != ids("One") + ids("two"):
             raise ValueError("this tokenizer keeps white space, so words can't be tokenised apart")
-        words = [b"Zebra", b"QUICKLYBROWN", *(b"fox" + bytes([sign]) for sign in SIGNS)]
+        words = [word.encode() for word in ("Zebra", "QUICKLYBROWN", "Éßñàü", "µÞ", *("fox" + sign for sign in SIGNS))]
         if any(found != ids(word.decode()) for word, found in self._new(set(words), {})):
             raise ValueError("this tokenizer doesn't treat plain letters as one lower-case unit")
 
-    def _letters(self, word: bytes) -> list[int]:
-        """Ids of A-Z letters, or of one sign, straight from the merges."""
+    def _letters(self, word: str) -> list[int]:
+        """Ids of letters, or of one sign, straight from the merges."""
         word = word.lower()
         found = self.plain.get(word)
         if found is None:
-            found = self.plain[word] = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            signs = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            found = self.plain[word] = [token.id for token in self.tokenizer.model.tokenize(signs)]
         return found
 
     def _new(self, words: set[bytes], known: dict) -> Iterator[tuple[bytes, list[int]]]:
         """The words that aren't known, with their ids.
 
-        Most words are plain letters, perhaps with a sign at the end. They skip
-        the tokenizer's general way, which takes several times longer.
+        Most words are letters of Latin-1, perhaps with a sign at the end. They
+        skip the tokenizer's general way, which takes several times longer.
         """
         new = [word for word in words if word not in known]
         if len(known) + len(new) > REMEMBERED:
@@ -74,12 +79,14 @@ class WordTokens:
             new = list(words)
         others = []
         for word in new:
-            if word.isalpha():
-                yield word, self._letters(word)
-            elif word[-1] in SIGNS and word[:-1].isalpha():
-                yield word, self._letters(word[:-1]) + self._letters(word[-1:])
-            else:
+            text = word.decode()
+            body = text[:-1] if text[-1] in SIGNS else text
+            if not body.isalpha() or max(body) > "\xff":
                 others.append(word)
+            elif body is text:
+                yield word, self._letters(body)
+            else:
+                yield word, self._letters(body) + self._letters(text[-1])
         found = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
         for word, tokens in zip(others, found):
             yield word, tokens.ids
