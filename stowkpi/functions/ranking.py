@@ -1,8 +1,8 @@
 """Exact ranks without funnelling a whole group through one task.
 
-- ``global_positions`` numbers rows 1..n in a total order: range-partition on
-  the order, number rows inside each range, then add the sizes of the ranges
-  before it (a table with one row per partition).
+- ``global_positions`` numbers rows 1..n in a total order: range-partition and
+  sort once, keep that result, then add the sizes of the ranges before it (a
+  table with one row per partition) to each row's place in its range.
 - ``pick_by_rank`` returns, per group, the value at a zero-based rank of the
   sorted values (the report's p90, median and p80 picks, which interpolate
   nothing). It works on a histogram of (group, value) counts, so a hot group
@@ -16,26 +16,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` (which must end in a unique key)."""
+    """Add ``name`` (bigint) = 1, 2, ... following ``order`` (which must end in a unique key).
+
+    Range boundaries come from a sample that differs each time the plan runs. So
+    the sorted rows are written to the shared checkpoint folder once, and both a
+    row's place and the sizes of the ranges are taken from there.
+    """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The id holds the partition in its upper 31 bits and the row's place there in the lower 33.
+    numbered = placed.select(*df.columns, F.shiftright("_place", 33).alias("_range"),
+                             (F.col("_place").bitwiseAND((1 << 33) - 1) + 1).alias("_local"))
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_range")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_range", "_local", "_offset"))
 
 
 def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                      name: str = "position") -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each group following ``order`` (which must
+    """Add ``name`` (bigint) = 1, 2, ... within each group following ``order`` (which must
     end in a unique key).
 
     The rows are numbered in one global order (group, then ``order``) by
@@ -51,7 +61,7 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
                .select(*group_cols, F.coalesce(F.sum("_n").over(
                    Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")))
     return (numbered.join(offsets, list(group_cols))
-            .withColumn(name, (F.col("_global") - F.col("_before")).cast("int"))
+            .withColumn(name, F.col("_global") - F.col("_before"))
             .drop("_global", "_before"))
 
 

@@ -31,7 +31,6 @@ MATRIX = [
     [95, 85, 75, 65, 55, 0, 0],
     [85, 75, 65, 55, 0, 0, 0],
 ]
-CSAT_WEIGHT, RESOLUTION_WEIGHT = 30, 20
 MIN_RESPONSES = 10
 BONUS_PER_POINT = 55          # 5,500 x score / 100
 ACTIVE_STATES = ["available_s", "admin_s", "outbound_s", "ticketing_s", "live_chat_s"]
@@ -92,12 +91,12 @@ def _matrix_expr(wcph: str, answer: str) -> str:
     return f"CASE WHEN {answer} IS NULL OR {wcph} IS NULL THEN 0 {' '.join(rows)} ELSE 0 END"
 
 
-def score_commission(inputs: DataFrame) -> DataFrame:
+def score_commission(inputs: DataFrame, csat_weight: float = 1, resolution_weight: float = 1) -> DataFrame:
     """Multipliers, productivity, quality, score and bonus per agent-month.
 
     Productivity is the greater of the matrix (in percent, / 100) and the
-    availability multiplier. Quality is the weighted mean (CSAT 30, resolution
-    20) of the multipliers whose sample has at least 10 responses. Score =
+    availability multiplier. Quality is the mean (weighted, if asked for)
+    of the multipliers whose sample has at least 10 responses. Score =
     50 x quality + 50 x productivity, or 100 x productivity when neither
     qualifies; bonus = 55 x score. No bonus ceiling is applied.
     """
@@ -109,7 +108,7 @@ def score_commission(inputs: DataFrame) -> DataFrame:
         f"CASE WHEN availability_pct IS NULL THEN 0.0 ELSE {ladder('availability_pct', AVAILABILITY_STEPS)} END AS availability_mult",
         f"csat_n >= {MIN_RESPONSES} AS csat_ok", f"resolution_n >= {MIN_RESPONSES} AS resolution_ok")
     quality = (f"CASE WHEN csat_ok AND resolution_ok THEN "
-               f"(csat_mult * {CSAT_WEIGHT} + resolution_mult * {RESOLUTION_WEIGHT}) / {CSAT_WEIGHT + RESOLUTION_WEIGHT} "
+               f"(csat_mult * {csat_weight} + resolution_mult * {resolution_weight}) / {csat_weight + resolution_weight} "
                f"WHEN csat_ok THEN csat_mult WHEN resolution_ok THEN resolution_mult END")
     scored = m.selectExpr(
         "*", "CAST(greatest(matrix_mult, availability_mult) AS double) AS productivity",

@@ -95,13 +95,11 @@ def chat_engagement(messages: DataFrame, roster: DataFrame) -> DataFrame:
     conversations with a later customer message, and reply %.
 
     A customer message is one whose author is set and maps to no roster agent.
-    A reply counts whenever it came, even without a timestamp; only the
-    per-day counts need one.
+    Messages without a timestamp are left out.
     """
-    everything = map_roster(messages, roster, "author", how="left")
-    replied = (everything.groupBy("conversation_id")
+    msgs = map_roster(messages.where("ts IS NOT NULL"), roster, "author", how="left")
+    replied = (msgs.groupBy("conversation_id")
                .agg(E("bool_or(idx > 0 AND author IS NOT NULL AND agent IS NULL) AS got_reply")))
-    msgs = everything.where("ts IS NOT NULL")
     openers = (msgs.where("idx = 0 AND agent IS NOT NULL")
                .selectExpr("conversation_id", "to_date(ts) AS day", "agent")
                .join(replied, "conversation_id", "left")

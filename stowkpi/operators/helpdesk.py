@@ -182,7 +182,7 @@ def worklist(feed: DataFrame, view: str = "default", owner: str | None = None) -
     rows = feed.where(cond).selectExpr("ticket_id", f"{eff} AS severity", "wait_h",
                                        f"array_position(array('red', 'blue', 'amber', 'green'), {eff}) AS _rank")
     ranked = global_positions(rows, [E("_rank"), E("wait_h").desc(), E("ticket_id")])
-    return ranked.select("ticket_id", "severity", "wait_h", "position")
+    return ranked.select("ticket_id", "severity", "wait_h", E("CAST(position AS int) AS position"))
 
 
 def last_message(tickets: DataFrame, messages: DataFrame, inbound_only: bool = False, limit: int = 600) -> DataFrame:
@@ -233,11 +233,9 @@ def ticket_thread(tickets: DataFrame, messages: DataFrame, max_parts: int = 25,
         "CASE WHEN element_at(p, -1).kind = 1 THEN element_at(p, -1).ts END AS last_ts")
 
 
-# Named entities decoded in message bodies; &amp; is replaced last so that an
-# escaped entity such as "&amp;lt;" becomes "&lt;" and no further.
-NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", "\u00a0"), ("&amp;", "&")]
-_NUMERIC = "&#[0-9]{1,8};"
-_HEX = "&#[xX][0-9a-fA-F]{1,8};"
+# Named entities decoded in message bodies, with their characters.
+NAMED_ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "nbsp": "\u00a0", "amp": "&"}
+_ENTITY = f"&(?:#[0-9]{{1,8}}|#[xX][0-9a-fA-F]{{1,8}}|{'|'.join(NAMED_ENTITIES)});"
 
 
 def _code_point(part: str, code: str) -> str:
@@ -249,18 +247,17 @@ def _code_point(part: str, code: str) -> str:
 def decode_entities(c: str) -> str:
     """Decode numeric (decimal and hex) and the common named HTML entities, built-ins only.
 
-    The text is split around numeric entities, each piece that is one is
-    replaced by its character, and the pieces are joined back; text without
-    ``&#`` skips the split.
+    The text is split around entities, each piece that is one is replaced by its
+    character, and the pieces are joined back. So every entity is decoded once,
+    and what it yields is never read as part of another. Text without ``&``
+    skips the split.
     """
-    split = f"split({c}, '(?={_NUMERIC})|(?<={_NUMERIC})|(?={_HEX})|(?<={_HEX})')"
     dec = _code_point("p", "CAST(substr(p, 3, length(p) - 3) AS bigint)")
     hexa = _code_point("p", "CAST(conv(substr(p, 4, length(p) - 4), 16, 10) AS bigint)")
-    piece = f"CASE WHEN p RLIKE '^{_NUMERIC}$' THEN {dec} WHEN p RLIKE '^{_HEX}$' THEN {hexa} ELSE p END"
-    out = f"CASE WHEN contains({c}, '&#') THEN array_join(transform({split}, p -> {piece}), '') ELSE {c} END"
-    for entity, char in NAMED_ENTITIES:
-        out = f"replace({out}, '{entity}', '{char}')"
-    return out
+    named = " ".join(f"WHEN p = '&{name};' THEN '{char}'" for name, char in NAMED_ENTITIES.items())
+    piece = f"CASE WHEN NOT p RLIKE '^{_ENTITY}$' THEN p {named} WHEN p RLIKE '^&#[xX]' THEN {hexa} ELSE {dec} END"
+    return (f"CASE WHEN contains({c}, '&') THEN array_join(transform(split({c}, '(?={_ENTITY})|(?<={_ENTITY})'), "
+            f"p -> {piece}), '') ELSE {c} END")
 
 
 def clean_message_html(messages: DataFrame, limit: int = 550) -> DataFrame:
@@ -365,7 +362,7 @@ def notes_backfill_queue(scored: DataFrame, messages: DataFrame, as_of: dt.datet
             .join(noted, "ticket_id", "left_anti")
             .selectExpr("ticket_id", "severity", f"{age} AS age_h", "created_at"))
     ranked = global_positions(rows, [E("severity = 'red'").desc(), E("created_at").desc(), E("ticket_id")])
-    return ranked.select("ticket_id", "severity", "age_h", "position")
+    return ranked.select("ticket_id", "severity", "age_h", E("CAST(position AS int) AS position"))
 
 
 def backlog_trend(history: DataFrame, n: int = 60) -> DataFrame:

@@ -23,7 +23,7 @@ def qualify_deals(deals: DataFrame, excluded: Sequence[str] = EXCLUDED_STAGES) -
 
 def _owner(c: str = "owner", blank_is_unknown: bool = True) -> str:
     if blank_is_unknown:
-        return f"CASE WHEN {c} IS NULL OR trim({c}) = '' THEN 'Unknown' ELSE {c} END"
+        return f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'Unknown' ELSE {c} END"
     return f"coalesce({c}, 'Unknown')"
 
 
@@ -100,7 +100,7 @@ def sales_pace(daily: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def sales_day_matrix(daily: DataFrame, month: dt.date, as_of: dt.date) -> DataFrame:
-    """Bookings for every day of the month up to as_of and every owner who booked, with totals.
+    """Bookings for every day of the month up to as_of and every owner who booked in the month, with totals.
 
     Owners get one row per day by exploding a date sequence, then ``cube``
     adds the per-day, per-owner and grand totals.
@@ -108,7 +108,7 @@ def sales_day_matrix(daily: DataFrame, month: dt.date, as_of: dt.date) -> DataFr
     first = month_start(month)
     last = min(as_of, month_end(first))
     scoped = daily.where(f"day BETWEEN {d(first)} AND {d(last)}")
-    owners = scoped.groupBy("owner").agg(E("sum(bookings) AS n")).where("n > 0").select("owner")
+    owners = daily.where(f"day BETWEEN {d(first)} AND {d(month_end(first))}").groupBy("owner").agg(E("sum(bookings) AS n")).where("n > 0").select("owner")
     grid = owners.selectExpr("owner", f"explode(sequence({d(first)}, {d(last)})) AS day")
     filled = grid.join(scoped.select("day", "owner", "bookings"), ["day", "owner"], "left")
     return (filled.cube("day", "owner").agg(E("CAST(coalesce(sum(bookings), 0) AS bigint) AS bookings"),

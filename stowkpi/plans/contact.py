@@ -28,8 +28,9 @@ def map_roster_run(spark, tables_dir) -> DataFrame:
         "task_id", "worker", "agent", "roster_team AS team")
 
 
-def run_voice_daily(spark: SparkSession, tables_dir: str, target: str, start: dt.date, end: dt.date) -> None:
-    """Daily voice job: read the call facts of the run's days and upsert by (day, agent)."""
+def run_voice_daily(spark: SparkSession, tables_dir: str, target: str, start: dt.date | None,
+                    end: dt.date | None) -> None:
+    """Daily voice job: read the call facts of the run's days (None: no bound) and upsert by (day, agent)."""
     rows = ct.voice_daily(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"), start, end)
     upsert_table(spark, target, rows, ["day", "agent"])
 
@@ -40,7 +41,7 @@ def run_voice_daily_default(spark: SparkSession, tables_dir: str, target: str, r
     run_voice_daily(spark, tables_dir, target, start, end)
 
 
-def voice_daily(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
+def voice_daily(spark, tables_dir, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Backfill the voice table over the whole extract and read it back."""
     target = new_work_path(spark, "voice")
     run_voice_daily(spark, tables_dir, target, start, end)
@@ -48,7 +49,7 @@ def voice_daily(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date =
     return read_kpi_table(spark, target, schema)
 
 
-def chat_daily(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
+def chat_daily(spark, tables_dir, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     target = new_work_path(spark, "chat")
     rows = ct.chat_daily(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"), start=start, end=end)
     upsert_table(spark, target, rows, ["day", "agent"])

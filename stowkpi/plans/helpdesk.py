@@ -120,7 +120,8 @@ def tag_partner(spark, tables_dir) -> DataFrame:
 
 
 def ticket_kpis_daily(spark, tables_dir, day: dt.date = HELPDESK_DAY) -> DataFrame:
-    return hd.ticket_kpis_daily(_t(spark, tables_dir, "tickets"), day)
+    """The day's KPIs, also written as a document to a fresh folder."""
+    return run_ticket_kpis_daily(spark, tables_dir, new_work_path(spark, "ticket-kpis"), day)
 
 
 def run_ticket_kpis_daily(spark: SparkSession, tables_dir: str, root: str, day: dt.date) -> DataFrame:
@@ -174,7 +175,8 @@ def run_triage_dashboard(spark: SparkSession, tables_dir: str, root: str, as_of:
     from ..sinks.tables import table_exists
 
     if table_exists(spark, feed_path):
-        merged = tr.merge_feed(read_kpi_table(spark, feed_path, delta.schema), delta)
+        merged = tr.merge_feed(read_kpi_table(spark, feed_path, delta.schema), delta,
+                               still_open=_scored(spark, tables_dir, as_of))
     else:
         merged = delta
     write_table(merged.checkpoint(eager=True) if table_exists(spark, feed_path) else merged, feed_path)
@@ -257,7 +259,7 @@ def run_ticket_triage(spark: SparkSession, tickets: DataFrame, messages: DataFra
     from ..sinks.tables import table_exists
 
     if table_exists(spark, feed_path):
-        merged = tr.merge_feed(read_kpi_table(spark, feed_path, delta.schema), delta, plan).checkpoint(eager=True)
+        merged = tr.merge_feed(read_kpi_table(spark, feed_path, delta.schema), delta, plan, still_open=scored).checkpoint(eager=True)
     else:
         merged = tr.merge_feed(delta.limit(0), delta, plan)
     write_table(merged, feed_path)

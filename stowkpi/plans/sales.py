@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import leads as ld
 from ..operators import matching as mt
 from ..operators import sales as sl
+from ..functions.periods import LONDON, local_wall
 from ..session import new_work_path
 from ..sinks.tables import read_kpi_table, replace_window, upsert_table
 from ..sources.tables import read_table
@@ -138,12 +139,23 @@ def dial_performance(spark, tables_dir, window=DIALS_WINDOW) -> DataFrame:
     return ld.dial_performance(ld.business_time_to_call(_attributed(spark, tables_dir, window)))
 
 
+OPEN_END = dt.date(9999, 1, 1)
+
+
 def run_dial_performance_refresh(spark: SparkSession, tables_dir: str, target: str, start: dt.date,
                                  end: dt.date) -> None:
-    """Monthly dial job: attribute, time and aggregate the window's leads, then replace
-    the window's months in the table (partitioned by month, so other months stay)."""
-    rows = dial_performance(spark, tables_dir, (start, end)).where(
-        f"month BETWEEN DATE'{start.replace(day=1).isoformat()}' AND DATE'{end.replace(day=1).isoformat()}'")
+    """Monthly dial job: attribute, time and aggregate the leads created from ``start`` to
+    ``end`` (local days), then replace those months in the table (partitioned by month,
+    so other months stay).
+
+    Later leads are read too, since they take over calls to the same number. So a
+    rerun of one month gives what a run over all months would.
+    """
+    leads = ld.scoped_leads(read_table(spark, tables_dir, "leads"), LEAD_PIPELINE, start - dt.timedelta(days=1), OPEN_END)
+    calls = ld.outbound_calls(read_table(spark, tables_dir, "contact_tasks"), read_table(spark, tables_dir, "roster"), OPEN_END)
+    wanted = ld.attribute_calls(leads, calls).where(
+        f"to_date({local_wall('created_at', LONDON)}) BETWEEN DATE'{start.isoformat()}' AND DATE'{end.isoformat()}'")
+    rows = ld.dial_performance(ld.business_time_to_call(wanted))
     rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
 
 

@@ -5,7 +5,7 @@ mapped AS (SELECT raw, arg_min(agent, position) AS agent, arg_min(team, position
 msg AS (SELECT c.*, m.agent FROM chat_messages c LEFT JOIN mapped m ON m.raw = c.author),
 opened AS (SELECT CAST(ts AS DATE) AS day, agent, conversation_id, idx FROM msg WHERE idx = 0 AND agent IS NOT NULL AND ts IS NOT NULL),
 replied AS (SELECT DISTINCT o.conversation_id FROM opened o JOIN msg x ON x.conversation_id = o.conversation_id
-            AND x.idx > o.idx AND x.author IS NOT NULL AND x.agent IS NULL),
+            AND x.idx > o.idx AND x.ts IS NOT NULL AND x.author IS NOT NULL AND x.agent IS NULL),
 o AS (SELECT day, agent, count(DISTINCT conversation_id) AS opened,
         count(DISTINCT conversation_id) FILTER (WHERE conversation_id IN (SELECT conversation_id FROM replied)) AS replied
       FROM opened GROUP BY ALL),

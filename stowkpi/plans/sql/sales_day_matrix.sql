@@ -7,7 +7,7 @@ daily AS (SELECT CAST(created_at AS DATE) AS day, coalesce(owner, 'Unknown') AS
   coalesce(sum(weekly_price), 0) AS price_sum, count(weekly_price) AS price_n,
   coalesce(sum(tenure_weeks), 0) AS tenure_sum, count(tenure_weeks) AS tenure_n FROM qual GROUP BY 1, 2),
 jun AS (SELECT * FROM daily WHERE day BETWEEN DATE '2026-06-01' AND DATE '2026-06-20'),
-owners AS (SELECT owner FROM jun GROUP BY owner HAVING sum(bookings) > 0),
+owners AS (SELECT owner FROM daily WHERE day BETWEEN DATE '2026-06-01' AND DATE '2026-06-30' GROUP BY owner HAVING sum(bookings) > 0),
 days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-06-01', DATE '2026-06-21', INTERVAL 1 DAY) t(d)),
 grid AS (SELECT d.day, o.owner, coalesce(j.bookings, 0) AS b FROM days d CROSS JOIN owners o
          LEFT JOIN jun j ON j.day = d.day AND j.owner = o.owner)

@@ -51,7 +51,10 @@ def modal_team(spark, tables_dir) -> DataFrame:
 def export_label_batches(spark, tables_dir, size: int = 200) -> DataFrame:
     lines = _lines(spark, tables_dir)
     snippets = tc.keyword_context(lines, tc.eligible_calls(lines))
-    return tc.export_label_batches(snippets, tc.parse_call_times(lines), size)
+    batches = tc.export_label_batches(snippets, tc.parse_call_times(lines), size)
+    path = new_work_path(spark, "label-batches")
+    write_label_batches(batches, path)
+    return spark.read.schema(batches.schema).json(path).select(*batches.columns)
 
 
 def write_label_batches(batches: DataFrame, path: str) -> None:

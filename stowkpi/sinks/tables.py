@@ -69,17 +69,23 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
                  partition_by: Sequence[str] | None = None) -> bool:
     """Insert new keys and update matched ones; other columns keep their value.
 
-    ``update_cols`` defaults to every non-key column of ``updates``. An empty
-    update changes nothing. Returns whether anything was written.
+    ``update_cols`` defaults to every non-key column of ``updates``. Columns that
+    only the table has stay, NULL in new rows; columns that only the update has
+    are added, NULL in rows it doesn't touch. The update is computed once. An
+    empty one changes nothing. Returns whether anything was written.
     """
+    updates = _stable(updates)
     if updates.isEmpty():
         return False
-    cols = updates.columns
-    update_cols = [c for c in (update_cols or cols) if c not in keys]
+    update_cols = [c for c in (update_cols or updates.columns) if c not in keys]
     if not table_exists(spark, path):
         _write(updates, path, partition_by, dynamic=True)
         return True
-    existing = read_kpi_table(spark, path, updates.schema)
+    stored = read_kpi_table(spark, path)
+    types = {f.name: f.dataType for f in updates.schema.fields}
+    existing = stored.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in stored.columns],
+                             *[F.lit(None).cast(types[c]).alias(c) for c in types if c not in stored.columns])
+    cols = [*updates.columns, *[c for c in stored.columns if c not in types]]
     if partition_by:
         touched = updates.select(*partition_by).distinct()
         existing = existing.join(touched, list(partition_by), "left_semi")
@@ -88,7 +94,9 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     joined = e.join(u, cond, "full_outer")
     out = []
     for c in cols:
-        if c in keys:
+        if c not in types:
+            out.append(F.col(f"e.{c}").alias(c))
+        elif c in keys:
             out.append(F.coalesce(F.col(f"e.{c}"), F.col(f"u.{c}")).alias(c))
         elif c in update_cols:
             out.append(F.when(F.col("u._new"), F.col(f"u.{c}")).otherwise(F.col(f"e.{c}")).alias(c))

@@ -83,19 +83,19 @@ def test_actions_close_note_and_bounce(spark):
 def test_notes_escape_html_and_drop_empty_parts(spark):
     actions = spark.createDataFrame(  # made up for the test
         [(1, "red", "none", "Refund <now> & \"quick\"", None, True), (2, "amber", "reply", None, None, True),
-         (3, "green", "none", "x", None, False)],
+         (3, "green", "none", "x", None, False), (4, "green", "log", "paid", "Thanks & bye", True)],
         "ticket_id bigint, rag string, lane string, reason string, note_draft string, note boolean")
     got = {r.ticket_id: r.note for r in tr.compose_notes(actions).collect()}
-    assert got[1].startswith("Priority review (red). Why: Refund &lt;now&gt; &amp; &quot;quick&quot;")
-    assert "None" not in got[1] and "<" not in got[1]
-    assert got[2] == "Reply needed:" or got[2] == "Reply needed"
+    assert got[1] == "Look at this first. Reason: Refund &lt;now&gt; &amp; &quot;quick&quot;"
+    assert got[2] == "Needs a reply"
+    assert got[4] == "For the record. Reason: paid. Draft: Thanks &amp; bye"
     assert 3 not in got
 
 
 def test_first_theme_wins_and_existing_theme_stays(spark):
     rows = spark.createDataFrame(  # made up for the test
-        [(1, "Parcel undelivered and damaged", None, None, None), (2, "hello", "please cancel", None, None),
+        [(1, "Cancel: sofa damaged", None, None, None), (2, "hello", "please cancel", None, None),
          (3, "hello", None, None, "Kept theme"), (4, None, None, None, None)],
         "ticket_id bigint, subject string, reason string, last_msg string, theme string")
     got = {r.ticket_id: r.theme for r in tr.tag_theme(rows).collect()}
-    assert got == {1: "Delivery failure", 2: "Cancellation / refund", 3: "Kept theme", 4: tr.DEFAULT_THEME}
+    assert got == {1: "Harm to goods", 2: "Leaving", 3: "Kept theme", 4: tr.DEFAULT_THEME}
