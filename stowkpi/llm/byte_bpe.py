@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,12 +22,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 KEYS_PER_BUCKET = 3
+SIGNS = ".,;:!?"
 _SHIFT, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 #: White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or white space as the split pattern cuts it.
+_OTHER_SPACE = re.compile(f"[{_SPACE}]".replace("\t-\r ", "\t\v-\r"))
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
@@ -118,26 +122,62 @@ class Vocabulary:
             at = after[at]
         return ids
 
-    def _learn(self, chunk: str, known: dict[str, bytes]) -> bytes:
-        ids: list[int] = []
-        for part in self.split.findall(chunk):
-            piece = part.encode()
-            rank = self.rank(piece)
-            ids += self.merge(piece) if rank is None else [rank]
-        if len(known) >= REMEMBERED:
-            known.clear()
-        known[chunk] = packed = np.array(ids, dtype=np.int32).tobytes()
-        return packed
-
-    def encode(self, text: str, known: dict[str, bytes]) -> bytes:
-        """Ids as packed 32-bit integers. Words in ``known`` aren't looked up again; new ones are added."""
-        learn = self._learn
-        return b"".join([known.get(chunk) or learn(chunk, known) for chunk in _CHUNKS.findall(text)])
+    def encode(self, text: str, words: KnownWords) -> bytes:
+        """Ids as packed 32-bit integers. What ``words`` holds isn't looked up again.
+
+        Text with single spaces and line ends between its words, the usual case,
+        is cut at these; a space belongs to the word after it.
+        """
+        if text[:1] in ("", " ", "\n") or text[-1] in " \n" or any(pair in text for pair in ("  ", "\n\n", " \n", "\n ")) \
+                or _OTHER_SPACE.search(text):
+            return b"".join([words.bare.get(chunk) or words.learn(self, chunk) for chunk in _CHUNKS.findall(text)])
+        parts, after_space = [], words.after_space
+        for line in text.split("\n"):
+            first, *others = line.split(" ")
+            parts.append(words.bare.get(first) or words.learn(self, first))
+            parts += [after_space.get(word) or words.learn(self, word, " ") for word in others]
+            parts.append(words.bare.get("\n") or words.learn(self, "\n"))
+        return b"".join(parts[:-1])
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+class KnownWords:
+    """Packed ids of the words met so far; full tables start anew."""
+
+    def __init__(self):
+        self.bare: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, vocabulary: Vocabulary, piece: str) -> bytes:
+        found = self.pieces.get(piece)
+        if found is None:
+            data = piece.encode()
+            rank = vocabulary.rank(data)
+            found = self.pieces[piece] = array("i", vocabulary.merge(data) if rank is None else [rank]).tobytes()
+        return found
+
+    def learn(self, vocabulary: Vocabulary, word: str, space: str = "") -> bytes:
+        """Look a word up by its pre-tokens, and remember it."""
+        if len(self.bare) + len(self.after_space) >= REMEMBERED:
+            self.__init__()
+        body, sign = (word[:-1], word[-1]) if word[-1] in SIGNS else (word, "")
+        if body.isalpha() and max(body) <= "\xff":
+            found = self._piece(vocabulary, space + body) + (self._piece(vocabulary, sign) if sign else b"")
+        else:
+            found = b"".join([self._piece(vocabulary, piece) for piece in vocabulary.split.findall(space + word)])
+        (self.after_space if space else self.bare)[word] = found
+        return found
+
+
+@lru_cache(maxsize=1)
+def known_words(vocabulary: Vocabulary) -> KnownWords:
+    """The words that this worker process has met with a vocabulary, over all its tasks."""
+    return KnownWords()
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a file with a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
@@ -156,9 +196,9 @@ class ByteBpe:
 
         @arrow_udf("array<int>")
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known: dict[str, bytes] = {}
+            words = known_words(shared.value)
             for batch in texts:
-                packed = [shared.value.encode(text or "", known) for text in batch.to_pylist()]
+                packed = [shared.value.encode(text or "", words) for text in batch.to_pylist()]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 ids = np.frombuffer(b"".join(packed), dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
