@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 SIGNS = ".,;:!?"
 
 #: Byte-level vocabularies write bytes that aren't printable as the signs from 256 on.
@@ -45,7 +45,7 @@ class WordTokens:
         self.tokenizer = _tokenizer(definition)
         self.ids: dict[bytes, bytes] = {}
         self.counts: dict[bytes, int] = {}
-        self.plain: dict[str, list[int]] = {}
+        self.plain: dict[str, tuple[int, ...]] = {}
 
     def check(self) -> None:
         """Fail unless words, and plain letters within them, can be tokenised apart."""
@@ -54,19 +54,19 @@ class WordTokens:
         if ids(" One  two\n") != ids("One") + ids("two"):
             raise ValueError("this tokenizer keeps white space, so words can't be tokenised apart")
         words = [word.encode() for word in ("Zebra", "QUICKLYBROWN", "Éßñàü", "µÞ", *("fox" + sign for sign in SIGNS))]
-        if any(found != ids(word.decode()) for word, found in self._new(set(words), {})):
+        if any(list(found) != ids(word.decode()) for word, found in self._new(set(words), {})):
             raise ValueError("this tokenizer doesn't treat plain letters as one lower-case unit")
 
-    def _letters(self, word: str) -> list[int]:
+    def _letters(self, word: str) -> tuple[int, ...]:
         """Ids of letters, or of one sign, straight from the merges."""
         word = word.lower()
         found = self.plain.get(word)
         if found is None:
             signs = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
-            found = self.plain[word] = [token.id for token in self.tokenizer.model.tokenize(signs)]
+            found = self.plain[word] = tuple([token.id for token in self.tokenizer.model.tokenize(signs)])
         return found
 
-    def _new(self, words: set[bytes], known: dict) -> Iterator[tuple[bytes, list[int]]]:
+    def _new(self, words: set[bytes], known: dict) -> Iterator[tuple[bytes, Sequence[int]]]:
         """The words that aren't known, with their ids.
 
         Most words are letters of Latin-1, perhaps with a sign at the end. They

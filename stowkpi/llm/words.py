@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\v\f\r"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 _IS_SPACE = np.zeros(256, dtype=bool)
