@@ -198,23 +198,32 @@ def span_list(spans: Column) -> Column:
         ":", F.get(names, span["kind"]), span["start"].cast("string"), span["end"].cast("string"))), ",")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
-    def redact(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in columns:
+def mask(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with every span (kind, start, end) replaced by its kind in brackets; overlapping spans become one."""
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= done:
+            parts += text[done:start], f"[{KINDS[kind]}]"
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def redacted(text: Column, model: SpanClassifier) -> Column:
+    """The text with its personal data masked. Finding and masking are one step, so a task needs one Python worker."""
+    scores = model.scores
+
+    def is_personal(text: str, span: tuple[int, int, int]) -> bool:
+        return span[0] < BASE_KINDS or scores[span[0] * SHAPES + judge(text, *span)[1]] >= 0.5
+
+    def redact(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
             out = []
-            for value, own in zip(texts, found):
-                if not len(own.values or ()):
-                    out.append(value.as_py())
-                    continue
-                whole, parts, done = value.as_py(), [], 0
-                for span in sorted(own.as_py(), key=lambda span: (span["start"], -span["end"])):
-                    if span["start"] >= done:
-                        parts += whole[done:span["start"]], f"[{KINDS[span['kind']]}]"
-                    done = max(done, span["end"])
-                out.append("".join(parts) + whole[done:])
+            for value in batch:
+                own = value.as_py()
+                spans = [span for span in propose(own or "") if is_personal(own, span)]
+                out.append(mask(own, spans) if spans else own)
             yield pa.array(out, pa.string())
-    return arrow_udf(redact, "string")(text, spans)
+    return arrow_udf(redact, "string")(text)
 
 
 def redact_documents(docs: DataFrame, text: str = "text", length: str | None = "n_chars") -> DataFrame:
@@ -224,7 +233,7 @@ def redact_documents(docs: DataFrame, text: str = "text", length: str | None = "
     corpus, once to mask.
     """
     model = SpanClassifier.train(docs.select(proposed_spans(F.col(f"`{text}`")).alias("spans")))
-    masked = docs.withColumn(text, redacted(F.col(f"`{text}`"), model.accepted(proposed_spans(F.col(f"`{text}`")))))
+    masked = docs.withColumn(text, redacted(F.col(f"`{text}`"), model))
     if length in docs.columns:
         kind = docs.schema[length].dataType
         masked = masked.withColumn(length, F.when(F.col(f"`{text}`").isNull(), F.col(length))
