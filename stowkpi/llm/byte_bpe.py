@@ -16,6 +16,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
@@ -87,7 +88,12 @@ class Vocabulary:
         self.placed: list[tuple[bytes, int]] = [(b"", -1)] * len(ranks)
         for token, rank in ranks.items():
             self.placed[self.find(token)] = token, rank
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.pairs = {tuple(token): rank for token, rank in ranks.items() if len(token) == 2}
+        self.bytes = [ranks[bytes([byte])] for byte in range(256)]
+        tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
         self.split = regex.compile(pattern)
 
     def rank(self, piece: bytes) -> int | None:
@@ -97,30 +103,41 @@ class Vocabulary:
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that is not in the vocabulary as a whole.
 
-        Part i covers piece[i:after[i]]; after is -1 where no part starts any
-        more. The heap holds the pairs of neighbours that can merge, as (rank,
-        start, end); an entry is stale when no pair covers that span now.
+        A part that starts at i ends before after[i] and has the id ids[i]. The
+        heap holds the pairs of neighbours that can merge, as a rank and a start
+        in one number; pairs[i] is the entry that holds for the part at i now.
         """
         size, rank_of = len(piece), self.ranks.get
-        after, before = [*range(1, size + 1), 0], list(range(-1, size))
-        heap = [(rank, left, left + 2) for left in range(size - 1)
-                if (rank := rank_of(piece[left:left + 2])) is not None]
+        ids, after, before = [self.bytes[byte] for byte in piece], [*range(1, size + 1), 0], list(range(-1, size))
+        width = size.bit_length()
+        starts = (1 << width) - 1
+        pairs = [-1 if rank is None else rank << width | left
+                 for left, rank in enumerate(map(self.pairs.get, zip(piece, piece[1:])))]
+        pairs.append(-1)
+        heap = [entry for entry in pairs if entry >= 0]
         heapify(heap)
         while heap:
-            _, left, end = heappop(heap)
-            middle = after[left]
-            if after[middle] != end:
+            entry = heappop(heap)
+            left = entry & starts
+            if pairs[left] != entry:
                 continue
-            after[left], after[middle], before[end] = end, -1, left
+            middle = after[left]
+            end = after[middle]
+            ids[left], after[left], before[end], pairs[left], pairs[middle] = entry >> width, end, left, -1, -1
             if end < size and (rank := rank_of(piece[left:after[end]])) is not None:
-                heappush(heap, (rank, left, after[end]))
-            if left and (rank := rank_of(piece[before[left]:end])) is not None:
-                heappush(heap, (rank, before[left], end))
-        ids, at = [], 0
+                pairs[left] = rank << width | left
+                heappush(heap, pairs[left])
+            if left:
+                first = before[left]
+                rank = rank_of(piece[first:end])
+                pairs[first] = -1 if rank is None else rank << width | first
+                if rank is not None:
+                    heappush(heap, pairs[first])
+        parts, at = [], 0
         while at < size:
-            ids.append(rank_of(piece[at:after[at]]))
+            parts.append(ids[at])
             at = after[at]
-        return ids
+        return parts
 
     def encode(self, text: str, words: KnownWords) -> bytes:
         """Ids as packed 32-bit integers. What ``words`` holds isn't looked up again.
@@ -139,8 +156,12 @@ class Vocabulary:
             parts.append(words.bare.get("\n") or words.learn(self, "\n"))
         return b"".join(parts[:-1])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids: the tokens of all lists in a row, cut where a list ends."""
+        found = self.tokens.take(ids.flatten())
+        starts = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1, 4 * found.offset) if len(found) else np.zeros(1, np.int32)
+        ends = starts[np.cumsum([0, *pc.fill_null(ids.value_lengths(), 0).to_pylist()])]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), found.buffers()[2] or pa.py_buffer(b"")])
 
 
 class KnownWords:
@@ -206,8 +227,7 @@ class ByteBpe:
         @arrow_udf("binary")
         def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in ids:
-                flat, ends = batch.flatten().to_pylist(), np.cumsum(batch.value_lengths().fill_null(0)).tolist()
-                yield pa.array([shared.value.decode(flat[start:end]) for start, end in zip([0, *ends], ends)], pa.binary())
+                yield shared.value.decode(batch)
 
         self._encode, self._decode = encode, decode
 
