@@ -25,7 +25,7 @@ from pyspark.sql.functions import arrow_udf
 KEYS_PER_BUCKET = 3
 SIGNS = ".,;:!?"
 _SHIFT, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-REMEMBERED = 600_000
+REMEMBERED = 450_000
 
 #: White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 SIGNS = ".,;:!?"
 
 #: Byte-level vocabularies write bytes that aren't printable as the signs from 256 on.

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SPACES = b" \t\n\v\f\r"
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -48,11 +49,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``limit`` text bytes, or one row."""
+    """Cut a batch into runs of at most SLICE_ROWS rows with at most ``limit`` text bytes, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for row, size in enumerate(sizes.tolist()):
-        if held and held + size > limit:
+        if row - start == SLICE_ROWS or held and held + size > limit:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += size
