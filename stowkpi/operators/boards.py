@@ -125,3 +125,29 @@ def fill_from_fallback(manual: DataFrame, computed: DataFrame, spine: DataFrame,
         f"CASE WHEN month > {d(last_complete)} THEN NULL ELSE coalesce(manual, computed) END AS value",
         f"CASE WHEN month > {d(last_complete)} THEN NULL WHEN manual IS NOT NULL THEN 'manual' "
         f"WHEN computed IS NOT NULL THEN 'computed' END AS source")
+
+
+def _board_entries(boards: DataFrame) -> DataFrame:
+    return boards.selectExpr("board_id", "site", "weeks", "posexplode(metrics) AS (place, m)").selectExpr(
+        "board_id", "place + 1 AS entry", "site", "m.section", "m.metric", "m.values AS cells", "weeks")
+
+
+def board_cells(boards: DataFrame) -> DataFrame:
+    """Stored boards as one row per metric entry and week, values paired with weeks by position.
+
+    Blanks, dashes and spreadsheet errors are NULL cells. Money, percent and plain
+    numbers also get a typed value.
+    """
+    rows = _board_entries(boards).selectExpr("*", "posexplode(weeks) AS (place, week)").selectExpr(
+        "board_id", "entry", "place + 1 AS week_no", "site", "section", "metric", "week", "trim(get(cells, place)) AS raw")
+    cells = rows.selectExpr("*", "CASE WHEN raw NOT IN ('', '—') AND NOT startswith(raw, '#') THEN raw END AS cell")
+    number = "translate(cell, '£%,', '')"
+    return cells.drop("raw").selectExpr(
+        "*", f"CASE WHEN {number} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$' THEN try_cast({number} AS decimal(18,2)) END AS value")
+
+
+def surplus_values(boards: DataFrame) -> DataFrame:
+    """Values beyond a board's last week, with their board, entry and place."""
+    return _board_entries(boards).selectExpr("board_id", "entry", "coalesce(cardinality(weeks), 0) AS n_weeks",
+                                             "posexplode(cells) AS (place, value)") \
+        .where("place >= n_weeks").selectExpr("board_id", "entry", "place + 1 AS place", "value")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ..functions.exprs import E, band, pct, sql_list
+from ..functions.exprs import E, band, pct, q, sql_list
 from ..functions.periods import d, hhmm, monday_of
 from .common import map_roster
 
@@ -243,3 +243,26 @@ def mention_rate_level(value: str) -> str:
     """Six levels of a pitch mention rate: 0, under 10, 20, 35, 50, and the rest."""
     return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {value} = 0 THEN 0 WHEN {value} < 10 THEN 1 "
             f"WHEN {value} < 20 THEN 2 WHEN {value} < 35 THEN 3 WHEN {value} < 50 THEN 4 ELSE 5 END")
+
+
+def service_windows(tasks: DataFrame, roster: DataFrame, windows: dict[str, tuple[dt.date, dt.date]]) -> DataFrame:
+    """Calls and chats per named window and agent, and for the whole team.
+
+    Only the days that some window needs are read. They are summed per day and
+    agent once, and the windows are made of these sums.
+    """
+    spans = " OR ".join(f"(ts >= CAST({d(lo)} AS timestamp) AND ts < CAST({d(hi + dt.timedelta(days=1))} AS timestamp))"
+                        for lo, hi in windows.values())
+    voice = "CASE WHEN channel = 'voice' AND task_type IN ({0}) THEN {1} END"
+    daily = map_roster(tasks.where(spans), roster).groupBy(E("to_date(ts) AS day"), "agent").agg(
+        E(f"sum({voice.format(q('Inbound'), 'dialled')}) AS in_dialled"),
+        E(f"sum({voice.format(q('Inbound'), 'answered')}) AS in_answered"),
+        E(f"sum({voice.format(sql_list(['Outbound', 'Manual']), 'dialled')}) AS out_dialled"),
+        E("count_if(channel = 'whatsapp') AS chats"))
+    named = ", ".join(f"struct({q(name)} AS window, {d(lo)} AS first_day, {d(hi)} AS last_day)" for name, (lo, hi) in windows.items())
+    rows = daily.selectExpr("*", f"explode(filter(array({named}), w -> day BETWEEN w.first_day AND w.last_day)) AS w") \
+        .selectExpr("w.*", "day", "explode(array(agent, 'Team')) AS agent", "in_dialled", "in_answered", "out_dialled", "chats")
+    sums = rows.groupBy("window", "first_day", "last_day", "agent").agg(
+        E("count(DISTINCT day) AS days"), *[E(f"coalesce(sum({c}), 0) AS {c}") for c in ("in_dialled", "in_answered", "out_dialled", "chats")])
+    return sums.selectExpr("window", "first_day", "last_day", "agent", "days", "in_dialled", "in_answered",
+                           f"{pct('in_answered', 'in_dialled', 1)} AS answer_pct", "out_dialled", "chats")

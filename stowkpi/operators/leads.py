@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ..functions.exprs import E, digits_only, pct, q, sql_list
-from ..functions.periods import LONDON, business_hours_between, d, local_wall, monday_of, saturday_of
+from ..functions.periods import LONDON, business_hours_between, d, local_wall, monday_of, month_of, saturday_of
 from .common import map_roster
 
 OUTBOUND_CALL_TYPES = ["Outbound", "Manual"]
@@ -139,3 +139,73 @@ def latest_pipeline(events: DataFrame, target: str, since: dt.datetime | dt.date
               .agg(E(f"max_by(struct({pipeline}, {ts}{extra}), struct({ts}, {pipeline})) AS last")))
     return latest.where(f"last.{pipeline} = {q(target)}").selectExpr(
         key, f"last.{pipeline} AS {pipeline}", f"last.{ts} AS assigned_at", *[f"last.{c} AS {c}" for c in keep])
+
+
+def caller_key(phone: str) -> str:
+    """The last 10 digits of a phone number, the same with and without a country code; NULL if it has fewer."""
+    digits = f"regexp_replace({phone}, '[^0-9]', '')"
+    return f"CASE WHEN length({digits}) >= 10 THEN right({digits}, 10) END"
+
+
+def booked_leads(leads: DataFrame, deals: DataFrame, chunk: str = "month") -> DataFrame:
+    """(deal_id, lead_id, source, lead_at, booked_at): the latest lead with a booking's phone at or before it.
+
+    Leads and bookings of a phone are scanned in time order, month by month, and
+    each month starts from the last lead of the months before. A busy number is
+    so split over tasks, and no lead is paired with all its bookings.
+    """
+    lead_side = (leads.selectExpr(f"{caller_key('phone')} AS phone_key", "created_at AS t", "lead_id", "source")
+                 .where("phone_key IS NOT NULL AND t IS NOT NULL").groupBy("phone_key", "t")
+                 .agg(E("min_by(struct(lead_id, source, t AS lead_at), lead_id) AS lead")))
+    deal_side = deals.selectExpr(f"{caller_key('phone')} AS phone_key", "created_at AS t", "deal_id") \
+        .where("phone_key IS NOT NULL AND t IS NOT NULL")
+    part = f"date_trunc('{chunk}', t)"
+    scanned = lead_side.selectExpr("phone_key", "t", "lead", "CAST(NULL AS bigint) AS deal_id", "0 AS is_deal").unionByName(
+        deal_side.selectExpr("phone_key", "t", "CAST(NULL AS struct<lead_id:bigint,source:string,lead_at:timestamp>) AS lead",
+                             "deal_id", "1 AS is_deal")).selectExpr("*", f"{part} AS part")
+    within = scanned.selectExpr(
+        "phone_key", "part", "t", "deal_id", "is_deal", "last(lead, true) OVER (PARTITION BY phone_key, part "
+        "ORDER BY t, is_deal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lead").where("is_deal = 1")
+    earlier = scanned.groupBy("phone_key", "part").agg(E("max_by(lead, t) FILTER (WHERE is_deal = 0) AS newest")).selectExpr(
+        "phone_key", "part", "last(newest, true) OVER (PARTITION BY phone_key ORDER BY part "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried")
+    return within.join(earlier, ["phone_key", "part"]).selectExpr("deal_id", "coalesce(lead, carried) AS lead", "t") \
+        .where("lead IS NOT NULL").selectExpr("deal_id", "lead.lead_id", "lead.source", "lead.lead_at", "t AS booked_at")
+
+
+def lead_booking_cohorts(leads: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Leads, conversions and days to the first booking per month and source of the lead."""
+    per_lead = pairs.groupBy("lead_id", E(f"{month_of('lead_at')} AS month"), "source").agg(
+        E("count(1) AS bookings"), E("min(unix_micros(booked_at) - unix_micros(lead_at)) AS wait"))
+    won = per_lead.groupBy("month", "source").agg(
+        E("count(1) AS converted"), E("sum(bookings) AS bookings"), E("sum(CAST(wait AS decimal(20,0))) AS wait"))
+    all_leads = leads.groupBy(E(f"{month_of('created_at')} AS month"), "source").agg(E("count(1) AS leads"))
+    same = E("l.month <=> w.month AND l.source <=> w.source")
+    return all_leads.alias("l").join(won.alias("w"), same, "left").selectExpr(
+        "l.month", "l.source", "leads", "coalesce(converted, 0) AS converted",
+        f"{pct('coalesce(converted, 0)', 'leads', 1)} AS conversion_pct", "coalesce(bookings, 0) AS bookings",
+        "CAST(round(wait / CAST(converted * 86400000000 AS decimal(20,0)), 2) AS double) AS mean_days")
+
+
+def _pipeline_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join neighbouring rows of the same pipeline, in order of valid_from within ``keys``."""
+    window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"
+    marked = rows.selectExpr("*", f"CASE WHEN pipeline = lag(pipeline) {window} THEN 0 ELSE 1 END AS starts")
+    return (marked.selectExpr("*", f"sum(starts) {window} AS run").groupBy(*keys, "run", "pipeline")
+            .agg(E("min(valid_from) AS valid_from"), E("sum(leads) AS leads")).drop("run"))
+
+
+def lead_pipeline_history(leads: DataFrame) -> DataFrame:
+    """The periods that each caller spent in each pipeline, from their successive leads.
+
+    Runs are joined within each month first, so that a busy number reaches the
+    step over its whole history with few rows.
+    """
+    counted = (leads.selectExpr(f"{caller_key('phone')} AS phone_key", "created_at AS valid_from", "lead_id", "pipeline")
+               .where("phone_key IS NOT NULL AND pipeline IS NOT NULL AND valid_from IS NOT NULL")
+               .groupBy("phone_key", "valid_from").agg(E("max_by(pipeline, lead_id) AS pipeline"), E("CAST(1 AS bigint) AS leads")))
+    monthly = _pipeline_runs(counted.withColumn("month", E(month_of("valid_from"))), ["phone_key", "month"]).drop("month")
+    return _pipeline_runs(monthly, ["phone_key"]).selectExpr(
+        "phone_key", "pipeline", "valid_from",
+        "lead(valid_from) OVER (PARTITION BY phone_key ORDER BY valid_from) AS valid_to", "leads").selectExpr(
+        "phone_key", "pipeline", "valid_from", "valid_to", "valid_to IS NULL AS is_current", "leads")

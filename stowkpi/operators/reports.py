@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import E, pct, q
-from ..functions.periods import LONDON, d, local_wall, monday_of, saturday_of
+from ..functions.periods import LONDON, add_months, d, daily_window, local_wall, monday_of, month_start, saturday_of
 
 OUTCOMES = ["approved", "manual", "rejected"]
 
@@ -125,30 +125,31 @@ def normalise_times(df: DataFrame, date_cols: Sequence[str] = (), instant_cols:
     return df.selectExpr(*out)
 
 
-def assign_periods(df: DataFrame, time_col: str, window: str, as_of: dt.date, n: int = 1) -> DataFrame:
-    """Label rows with day, Monday week, Saturday week and month, and keep a named window.
+def named_window(window: str, run_date: dt.date, n: int = 1) -> tuple[dt.date, dt.date]:
+    """First and last day of a report window.
 
-    Windows: ``yesterday`` (Friday to Sunday when ``as_of`` is a Monday),
+    Windows: ``yesterday`` (Friday to Sunday when the run is on a Monday),
     ``month_to_date`` (the month up to yesterday), ``weeks_mon`` and
     ``weeks_sat`` (the last ``n`` complete weeks), ``months`` (the last ``n``
     complete months).
     """
-    yesterday = as_of - dt.timedelta(days=1)
+    yesterday = run_date - dt.timedelta(days=1)
     if window == "yesterday":
-        lo = as_of - dt.timedelta(days=3) if as_of.weekday() == 0 else yesterday
-        hi = yesterday
-    elif window == "month_to_date":
-        lo, hi = yesterday.replace(day=1), yesterday
-    elif window in ("weeks_mon", "weeks_sat"):
-        start_weekday = 0 if window == "weeks_mon" else 5
-        this_week = as_of - dt.timedelta(days=(as_of.weekday() - start_weekday) % 7)
-        lo, hi = this_week - dt.timedelta(days=7 * n), this_week - dt.timedelta(days=1)
-    elif window == "months":
-        first = as_of.replace(day=1)
-        y, m = divmod(first.year * 12 + first.month - 1 - n, 12)
-        lo, hi = dt.date(y, m + 1, 1), first - dt.timedelta(days=1)
-    else:
-        raise ValueError(f"unknown window {window!r}")
+        return daily_window(run_date)
+    if window == "month_to_date":
+        return yesterday.replace(day=1), yesterday
+    if window in ("weeks_mon", "weeks_sat"):
+        this_week = run_date - dt.timedelta(days=(run_date.weekday() - 5 * (window == "weeks_sat")) % 7)
+        return this_week - dt.timedelta(days=7 * n), this_week - dt.timedelta(days=1)
+    if window == "months":
+        first = month_start(run_date)
+        return add_months(first, -n), first - dt.timedelta(days=1)
+    raise ValueError(f"unknown window {window!r}")
+
+
+def assign_periods(df: DataFrame, time_col: str, window: str, as_of: dt.date, n: int = 1) -> DataFrame:
+    """Label rows with day, Monday week, Saturday week and month, and keep a named window."""
+    lo, hi = named_window(window, as_of, n)
     labelled = df.selectExpr("*", f"to_date({time_col}) AS day", f"{monday_of(time_col)} AS week_mon",
                              f"{saturday_of(time_col)} AS week_sat", f"trunc(to_date({time_col}), 'month') AS month")
     return labelled.where(f"{time_col} >= CAST({d(lo)} AS timestamp) AND "

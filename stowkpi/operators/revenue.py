@@ -295,3 +295,25 @@ def metric_yoy(series: DataFrame, value: str = "revenue", period: str = "month")
     prior = series.selectExpr(f"add_months({period}, 12) AS {period}", f"{value} AS prior")
     return series.select(period, value).join(prior, period, "left").selectExpr(
         period, value, "prior", f"{change_pct(value, 'prior')} AS change_pct")
+
+
+def customer_retention(invoices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Of the customers first invoiced in a month, those invoiced in each month after, with revenue.
+
+    Drafts, void invoices and totals of 0 or less don't count. Invoices are
+    first summed per customer and month, so a customer brings at most one row a
+    month to the step that finds their first one.
+    """
+    monthly = (invoices.where(f"coalesce(status, '') NOT IN ('draft', 'void') AND total > 0 AND customer_id <> '' "
+                              f"AND invoice_date BETWEEN {d(start)} AND {d(end)}")
+               .groupBy("customer_id", E(f"{month_of('invoice_date')} AS month")).agg(E("sum(total) AS revenue")))
+    seen = monthly.selectExpr("month", "revenue", "min(month) OVER (PARTITION BY customer_id) AS cohort")
+    active = (seen.groupBy("cohort", E("CAST(months_between(month, cohort) AS int) AS age"))
+              .agg(E("count(1) AS active"), E("sum(revenue) AS revenue")))
+    ages = active.where("age = 0").selectExpr(
+        "cohort", "active AS customers",
+        f"explode(sequence(0, CAST(months_between({d(month_start(end))}, cohort) AS int))) AS age")
+    return ages.join(active, ["cohort", "age"], "left").selectExpr(
+        "cohort", "age", "customers", "coalesce(active, 0) AS active",
+        f"{pct('coalesce(active, 0)', 'customers', 1)} AS retention_pct",
+        f"CAST(coalesce(revenue, 0) AS {MONEY}) AS revenue")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ..functions.exprs import E, MONEY, WIDE, change_pct, pct, q, sql_list
+from ..functions.exprs import E, MONEY, WIDE, change_pct, money0, pct, q, sql_list
 from ..functions.periods import add_months, d, month_end, month_of, month_spine, month_start, monday_of
 from ..functions.ranking import p80_rank, pick_by_rank
 
@@ -249,3 +249,33 @@ def metric_vs_mean(series: DataFrame, period: str = "week", value: str = "value"
         f"CASE WHEN _n < 2 OR _m IS NULL OR _m = 0 THEN NULL ELSE CAST({value} / _m AS double) END AS ratio"
     ).selectExpr("*", f"CASE WHEN ratio IS NULL THEN NULL WHEN ratio > {high} THEN '{above}' "
                       f"WHEN ratio < {low} THEN '{below}' ELSE 'amber' END AS colour")
+
+
+def store_occupancy_monthly(qualified: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Deals in store, their floor area and weekly rent at each month end, per supplier and in all.
+
+    A deal is in store from its move-in until its redelivery; one that has moved
+    out without a redelivery date is left out. Each deal adds one change when it
+    comes and one when it goes; changes are summed per supplier and month and
+    accumulated, so no deal is repeated for every month of its stay.
+    """
+    first = f"greatest(trunc(move_in, 'month'), {d(month_start(start))})"
+    stays = qualified.where("move_in IS NOT NULL AND (redelivery IS NOT NULL OR "
+                            "coalesce(lower(trim(stage)), '') <> 'moved out')").selectExpr(
+        "explode(array(coalesce(supplier, 'Unknown'), 'All')) AS supplier", f"{first} AS first_month",
+        "trunc(redelivery, 'month') AS gone_month", f"CASE WHEN area > 0 THEN area ELSE 0 END AS area",
+        f"{money0('weekly_price')} AS rent")
+    counted = "(gone_month IS NULL OR gone_month > first_month)"
+    changes = stays.selectExpr("supplier", "area", "rent", "inline(array("
+                               f"struct(CASE WHEN {counted} THEN first_month END AS month, 1 AS sign), "
+                               f"struct(CASE WHEN {counted} THEN gone_month END AS month, -1 AS sign)))")
+    per_month = changes.groupBy("supplier", "month").agg(
+        E("sum(sign) AS deals"), E("sum(sign * area) AS area"), E("sum(sign * rent) AS rent"))
+    grid = per_month.select("supplier").distinct().crossJoin(month_spine(qualified.sparkSession, start, end))
+    so_far = "OVER (PARTITION BY supplier ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    levels = grid.join(per_month, ["supplier", "month"], "left").selectExpr(
+        "month", "supplier", f"CAST(sum(coalesce(deals, 0)) {so_far} AS bigint) AS deals",
+        f"CAST(sum(coalesce(area, 0)) {so_far} AS {MONEY}) AS area",
+        f"CAST(sum(coalesce(rent, 0)) {so_far} AS {MONEY}) AS weekly_rent")
+    return levels.selectExpr(
+        "*", f"CAST(area - lag(area) OVER (PARTITION BY supplier ORDER BY month) AS {MONEY}) AS area_change")

@@ -14,32 +14,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ..functions.exprs import E, contains_any, q
+from ..functions.exprs import E, contains_any, pct, q, sql_list
 from ..functions.ranking import global_positions, positions_within
 
 # Ordered theme rules: the first theme with a phrase in the subject, reason or last message wins.
-# The phrases are words that customers of the business use; configure per site.
 THEME_RULES: list[tuple[str, list[str]]] = [
-    ("Harm to goods", ["damage", "lost", "missing", "stolen"]),
-    ("Dispute", ["ombudsman", "chargeback", "legal", "complaint", "overcharged"]),
-    ("Leaving", ["cancel", "refund"]),
-    ("Money", ["payment", "balance", "deposit", "debit", "credit", "price", "quote"]),
-    ("Getting in", ["code", "key", "lock", "portal", "parking"]),
-    ("Transport", ["redelivery", "collection", "driver", "van", "slot", "reschedule"]),
-    ("Cover", ["insurance", "protection", "cover"]),
-    ("Space", ["unit", "crate", "room", "boxes"]),
+    ("harm", ["damaged", "broken", "missing"]),
+    ("dispute", ["complaint", "legal", "solicitor", "chargeback"]),
+    ("refund", ["refund", "cancel"]),
+    ("billing", ["invoice", "payment", "direct debit"]),
+    ("access", ["access", "lock"]),
+    ("move", ["collection", "redelivery", "driver"]),
 ]
-DEFAULT_THEME = "Unsorted"
-# Ordered partner rules (label, phrases found in the subject or last message); configure per site.
+DEFAULT_THEME = "general"
+# Partners, found by name in the subject or last message.
 PARTNER_RULES: list[tuple[str, list[str]]] = [
-    ("Boxwise", ["boxwise", "box wise"]),
-    ("Cratefleet", ["cratefleet", "crate fleet"]),
-    ("Stowaway Hub", ["stowaway hub", "stowawayhub"]),
-    ("Spacely", ["spacely"]),
-    ("Lofter", ["lofter"]),
-    ("Moovr", ["moovr"]),
-]
-DIRECT_CUSTOMER = "Customer (direct)"
+    (name, [name.lower()]) for name in ("Boxwise", "Spacely", "Moovr", "Stowaway Hub", "Cratefleet", "Lofter")]
+DIRECT_CUSTOMER = "direct"
 # Stakes weights of keywords in a judgement's reason; the highest found wins, 1 when none.
 STAKES_RULES: list[tuple[int, list[str]]] = [
     (6, ["legal", "solicitor", "court", "ombudsman", "trading standards", "chargeback"]),
@@ -48,6 +39,8 @@ STAKES_RULES: list[tuple[int, list[str]]] = [
     (3, ["urgent", "overdue", "deadline"]),
 ]
 SEVERITY_TAGS = ["rag-red", "rag-amber", "rag-blue", "rag-green"]
+LANE_TAGS = ["lane-log", "lane-reply", "lane-action"]
+OPEN_STATUSES = (2, 3, 10, 11)
 
 
 def first_rule(text: str, rules: Sequence[tuple[str, Sequence[str]]], default: str) -> str:
@@ -124,6 +117,34 @@ def retag_tickets(tickets: DataFrame, actions: DataFrame, assigned_tag: str | No
         f"CASE WHEN flag THEN array('bounce') ELSE array() END, {assigned}))) AS tags")
 
 
+def latest_judgements(judgements: DataFrame) -> DataFrame:
+    """Each ticket's newest judgement, with severity, lane and action in lower case."""
+    newest = judgements.groupBy("ticket_id").agg(
+        E("max_by(struct(rag, lane, action, reason, note_draft), struct(judged_at, judgement_id)) AS j"))
+    return newest.selectExpr("ticket_id", "lower(j.rag) AS severity", "coalesce(lower(j.lane), 'none') AS lane",
+                             "coalesce(lower(j.action), 'tag') AS action", "j.reason", "j.note_draft")
+
+
+def applied_judgements(judgements: DataFrame, tickets: DataFrame) -> DataFrame:
+    """What a ticket's newest judgement does to it: closure, new tags and a private note.
+
+    Only open tickets change. Green ones and those to be logged may be closed;
+    ``flag`` marks a message to send again.
+    """
+    rows = tickets.select("ticket_id", "status", "tags").join(latest_judgements(judgements), "ticket_id").selectExpr(
+        "*", f"coalesce(status IN ({', '.join(map(str, OPEN_STATUSES))}), false) AS is_open").selectExpr(
+        "*", "coalesce(is_open AND action = 'close' AND (severity = 'green' OR lane = 'log'), false) AS closed")
+    in_lane = "lane IN ('log', 'reply', 'action')"
+    openings = " ".join(f"WHEN {q(lane)} THEN {q(NOTE_OPENINGS[lane])}" for lane in ("log", "reply", "action"))
+    own = f"filter(coalesce(tags, array()), t -> t NOT IN ({sql_list(SEVERITY_TAGS + LANE_TAGS)}))"
+    tags = (f"array_sort(array_distinct(array_compact(concat({own}, array(concat('rag-', severity), "
+            f"CASE WHEN {in_lane} THEN concat('lane-', lane) END, CASE WHEN action = 'flag' THEN 'bounce-resend' END)))))")
+    note = f"concat_ws('. ', CASE lane {openings} END, nullif({escape_html('reason')}, ''), nullif({escape_html('note_draft')}, ''))"
+    return rows.selectExpr("ticket_id", "severity", "lane", "action", "closed", "closed OR NOT is_open AS resolved",
+                           f"CASE WHEN is_open THEN {tags} ELSE tags END AS tags",
+                           f"CASE WHEN is_open AND {in_lane} THEN {note} END AS note", "is_open")
+
+
 def escape_html(c: str) -> str:
     return (f"replace(replace(replace(replace(coalesce({c}, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
             f"'\"', '&quot;')")
@@ -274,3 +295,18 @@ def merge_feed(feed: DataFrame, delta: DataFrame, assignments: DataFrame | None
     return kept.join(a, "ticket_id", "left").join(old, "ticket_id", "left").selectExpr(
         *[c for c in kept.columns if c != "owner"],
         f"coalesce(_assigned, CASE WHEN _kept AND owner IS NOT NULL AND owner <> 'Unassigned' THEN {q(owned_marker)} END, owner) AS owner")
+
+
+def backlog_by_theme(feed: DataFrame, judgements: DataFrame, last: DataFrame) -> DataFrame:
+    """Open tickets by theme and by partner, with their share and severity mix.
+
+    ``last`` holds (ticket_id, text) of the latest messages.
+    """
+    rows = (feed.select("ticket_id", "subject", "severity")
+            .join(latest_judgements(judgements).select("ticket_id", "reason"), "ticket_id", "left")
+            .join(last.selectExpr("ticket_id", "text AS last_msg"), "ticket_id", "left"))
+    counts = tag_partner(tag_theme(rows)).selectExpr(
+        "severity", "inline(array(struct('theme' AS dimension, theme AS value), struct('partner' AS dimension, partner AS value)))") \
+        .groupBy("dimension", "value").agg(E("count(1) AS open"), *[E(f"count_if(severity = '{s}') AS {s}") for s in ("red", "amber", "green")])
+    return counts.selectExpr("*", "sum(open) OVER (PARTITION BY dimension) AS whole").selectExpr(
+        "dimension", "value", "open", f"CAST({pct('open', 'whole', 0)} AS int) AS pct", "red", "amber", "green")

@@ -19,3 +19,4 @@ CURRENT_WEEK = dt.date(2026, 6, 29)     # Monday of the current call-grading wee
 DIALS_WINDOW = (dt.date(2026, 5, 1), dt.date(2026, 5, 31))
 SALES_REFRESH_START = dt.date(2026, 6, 1)
 NEW_REPLIES_BASELINE = dt.datetime(2026, 6, 1, 0, 0, tzinfo=dt.timezone.utc)
+SERVICE_RUN_DATE = dt.date(2026, 6, 22)   # Monday of the contact-centre windows report

@@ -11,11 +11,12 @@ from ..functions.periods import daily_window
 from ..operators import commission as cm
 from ..operators import contact as ct
 from ..operators.common import map_roster
+from ..operators.reports import named_window
 from ..session import new_work_path
 from ..sinks.documents import write_report_json
 from ..sinks.tables import read_kpi_table, upsert_table, write_table
 from ..sources.tables import read_table
-from .calendar import AS_OF, CSAT_WINDOW, REPORT_START
+from .calendar import AS_OF, CSAT_WINDOW, REPORT_START, SERVICE_RUN_DATE
 
 
 def _t(spark, tables_dir, name):
@@ -134,3 +135,10 @@ def voice_month_view(spark, tables_dir, as_of: dt.date = AS_OF, team: str | None
 
     rows = ct.voice_daily(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"))
     return slice_report(rows, "day", as_of, team=team)
+
+
+def service_windows_report(spark, tables_dir, run_date: dt.date = SERVICE_RUN_DATE) -> DataFrame:
+    """The last working days, the month so far, four weeks and three months, as of a run date."""
+    windows = {"yesterday": named_window("yesterday", run_date), "month": named_window("month_to_date", run_date),
+               "last_4_weeks": named_window("weeks_mon", run_date, 4), "last_3_months": named_window("months", run_date, 3)}
+    return ct.service_windows(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"), windows)

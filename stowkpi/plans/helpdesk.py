@@ -13,7 +13,7 @@ from ..operators import helpdesk as hd
 from ..operators import triage as tr
 from ..session import new_work_path
 from ..sinks.documents import nest, write_report_json
-from ..sinks.tables import append_snapshot, read_kpi_table, write_table
+from ..sinks.tables import append_snapshot, read_kpi_table, upsert_table, write_table
 from ..sources.tables import read_table
 from .calendar import HELPDESK_DAY, TRIAGE_AS_OF
 
@@ -149,6 +149,32 @@ def clean_message_html(spark, tables_dir) -> DataFrame:
     return hd.clean_message_html(_t(spark, tables_dir, "ticket_messages"))
 
 
+def backlog_by_theme(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
+    last = hd.last_message(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "ticket_messages"))
+    return tr.backlog_by_theme(_feed(spark, tables_dir, as_of), _t(spark, tables_dir, "judgements"), last)
+
+
+def run_triage_apply(spark: SparkSession, judgements: DataFrame, tickets: DataFrame, root: str) -> DataFrame:
+    """Apply job: write the open tickets' tags, closures and notes as an action table,
+    merge all judged tickets into the feed, and write the run's counts. Resolved
+    tickets stay in the feed, marked as such. Returns the run's rows."""
+    write_table(tr.applied_judgements(judgements, tickets), f"{root}/run")
+    applied = read_kpi_table(spark, f"{root}/run")
+    write_table(applied.where("is_open").select("ticket_id", "tags", "closed", "note"), f"{root}/actions")
+    rows = applied.drop("is_open")
+    upsert_table(spark, f"{root}/feed", rows, ["ticket_id"])
+    totals = applied.agg(E("count_if(NOT resolved) AS open"), E("count_if(closed) AS closed"),
+                         E("count_if(is_open AND action = 'flag') AS bounced"), E("count_if(NOT is_open) AS skipped"))
+    write_report_json({"severity": applied.groupBy("severity").count(), "lane": applied.groupBy("lane").count(),
+                       "totals": totals}, f"{root}/summary")
+    return rows
+
+
+def triage_apply_run(spark, tables_dir) -> DataFrame:
+    return run_triage_apply(spark, _t(spark, tables_dir, "judgements"), _t(spark, tables_dir, "tickets"),
+                            new_work_path(spark, "triage-apply"))
+
+
 def done_candidates(spark, tables_dir) -> DataFrame:
     return hd.done_candidates(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "ticket_messages"))
 

@@ -62,6 +62,10 @@ def weekly_yoy(spark, tables_dir, current=WEEK_CURRENT, prior=WEEK_PRIOR) -> Dat
     return rv.weekly_yoy(_invoices(spark, tables_dir), read_table(spark, tables_dir, "transport_jobs"), current, prior)
 
 
+def customer_retention(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
+    return rv.customer_retention(_invoices(spark, tables_dir), start, end)
+
+
 def transport_by_period(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
     return rv.transport_by_period(read_table(spark, tables_dir, "transport_jobs"), start, end)
 

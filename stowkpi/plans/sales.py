@@ -12,7 +12,7 @@ from ..operators import matching as mt
 from ..operators import sales as sl
 from ..functions.periods import LONDON, local_wall
 from ..session import new_work_path
-from ..sinks.tables import read_kpi_table, replace_window, upsert_table
+from ..sinks.tables import read_kpi_table, replace_window, upsert_table, write_table
 from ..sources.tables import read_table
 from .calendar import AS_OF, DIALS_WINDOW, MTD_ANCHOR, REPORT_START, SALES_REFRESH_START
 
@@ -175,3 +175,24 @@ SUPPLIERS = ["Kestrel Park", "Harbour Yard"]
 def supplier_deals(spark, tables_dir, suppliers=SUPPLIERS, active_only: bool = True) -> DataFrame:
     return mt.supplier_deals(read_table(spark, tables_dir, "deals"), suppliers, active_only).select(
         "deal_id", "supplier", "stage", "contact_name")
+
+
+def store_occupancy_monthly(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
+    return sl.store_occupancy_monthly(_qualified(spark, tables_dir), start, end)
+
+
+def lead_pipeline_history(spark, tables_dir) -> DataFrame:
+    return ld.lead_pipeline_history(read_table(spark, tables_dir, "leads"))
+
+
+def run_lead_booking_cohorts(spark: SparkSession, leads: DataFrame, qualified: DataFrame, root: str) -> DataFrame:
+    """Cohort job: write the pairs of lead and booking, and from them the cohort table by month."""
+    write_table(ld.booked_leads(leads, qualified), f"{root}/pairs")
+    cohorts = ld.lead_booking_cohorts(leads, read_kpi_table(spark, f"{root}/pairs"))
+    write_table(cohorts, f"{root}/cohorts", partition_by=["month"])
+    return read_kpi_table(spark, f"{root}/cohorts", cohorts.schema).select(*cohorts.columns)
+
+
+def lead_booking_cohorts(spark, tables_dir) -> DataFrame:
+    return run_lead_booking_cohorts(spark, read_table(spark, tables_dir, "leads"), _qualified(spark, tables_dir),
+                                    new_work_path(spark, "lead_cohorts"))

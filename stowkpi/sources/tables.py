@@ -51,6 +51,10 @@ SCHEMAS: dict[str, str] = {
                          "call_duration_s bigint, agent string, agent_email string, team string, "
                          "speaker string, is_organiser boolean, line_no int, starts_at double, "
                          "ends_at double, text string"),
+    "judgements": ("judgement_id bigint, ticket_id bigint, judged_at timestamp, rag string, lane string, "
+                   "action string, reason string, note_draft string"),
+    "weekly_boards": ("board_id bigint, site string, updated_at timestamp, weeks array<date>, "
+                      "metrics array<struct<section:string,metric:string,values:array<string>>>"),
 }
 
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import pytest
 
-from stowkpi.plans import contact, helpdesk, receivables, revenue, sales, transcripts
+from stowkpi.plans import boards, contact, helpdesk, receivables, revenue, sales, transcripts
 from stowkpi.plans.reference_sql import reference_sql
 from stowkpi.sources.tables import SCHEMAS
 
 from .compare import diff, duck_connection, duck_rows, spark_rows
 
-PLAN_MODULES = [receivables, revenue, sales, contact, helpdesk, transcripts]
+PLAN_MODULES = [boards, receivables, revenue, sales, contact, helpdesk, transcripts]
 ALIASES = {"map_roster": "map_roster_run"}
 
 

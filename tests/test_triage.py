@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from stowkpi.operators import triage as tr
+from stowkpi.operators.boards import board_cells, surplus_values
 from stowkpi.plans import helpdesk
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -98,4 +99,27 @@ def test_first_theme_wins_and_existing_theme_stays(spark):
          (3, "hello", None, None, "Kept theme"), (4, None, None, None, None)],
         "ticket_id bigint, subject string, reason string, last_msg string, theme string")
     got = {r.ticket_id: r.theme for r in tr.tag_theme(rows).collect()}
-    assert got == {1: "Harm to goods", 2: "Leaving", 3: "Kept theme", 4: tr.DEFAULT_THEME}
+    assert got == {1: "harm", 2: "refund", 3: "Kept theme", 4: tr.DEFAULT_THEME}
+
+
+def test_newest_judgement_decides_and_resolved_tickets_keep_their_tags(spark):
+    at = [dt.datetime(2026, 1, day) for day in (1, 2)]
+    judgements = spark.createDataFrame(  # made up for the test
+        [(1, 1, at[0], "red", "none", "tag", None, None), (2, 1, at[1], "GREEN", "Log", "close", "a < b", "bye"),
+         (3, 2, at[0], None, None, "flag", None, None), (4, 3, at[0], "red", "reply", "close", "x", None),
+         (5, 9, at[0], "red", "reply", "close", "x", None)],
+        "judgement_id bigint, ticket_id bigint, judged_at timestamp, rag string, lane string, action string, reason string, note_draft string")
+    tickets = spark.createDataFrame([(1, 2, ["rag-red", "vip", "vip"]), (2, 3, None), (3, 5, ["rag-blue"])],
+                                    "ticket_id bigint, status bigint, tags array<string>")
+    got = {r.ticket_id: r for r in tr.applied_judgements(judgements, tickets).collect()}
+    assert {k: (r.closed, r.resolved, r.tags) for k, r in got.items()} == {
+        1: (True, True, ["lane-log", "rag-green", "vip"]), 2: (False, False, ["bounce-resend"]), 3: (False, True, ["rag-blue"])}
+    assert got[1].note == "For the record. a &lt; b. bye" and got[2].note is None and got[3].note is None
+
+
+def test_values_beyond_the_last_week_are_set_aside(spark):
+    boards = spark.createDataFrame(  # made up for the test
+        [(1, "s", [dt.date(2026, 1, 5)], [("a", "m", ["£1,200.5", "7"]), ("a", "m", None)]), (2, "s", None, [("a", "m", ["3"])])],
+        "board_id bigint, site string, weeks array<date>, metrics array<struct<section:string,metric:string,values:array<string>>>")
+    assert [(r.entry, r.cell, float(r.value or 0)) for r in board_cells(boards).orderBy("entry").collect()] == [(1, "£1,200.5", 1200.5), (2, None, 0)]
+    assert {tuple(r) for r in surplus_values(boards).collect()} == {(1, 1, 2, "7"), (2, 1, 1, "3")}
