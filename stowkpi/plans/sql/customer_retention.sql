@@ -6,4 +6,4 @@ f AS (SELECT c, min(m) AS cohort FROM b GROUP BY c),
 size AS (SELECT cohort, count(*) AS n FROM f GROUP BY cohort),
 grid AS (SELECT cohort, n, unnest(range(0, date_diff('month', cohort, DATE '2026-06-01') + 1)) AS age FROM size)
 SELECT g.cohort, CAST(g.age AS INT), g.n, count(DISTINCT b.c), round(CAST(count(DISTINCT b.c) AS DECIMAL(38,6)) * 100 / g.n, 1), coalesce(sum(b.total), 0)
-FROM grid g LEFT JOIN (f JOIN b USING (c)) ON f.cohort = g.cohort AND date_diff('month', f.cohort, b.m) = g.age GROUP BY ALL
+FROM grid g LEFT JOIN (f JOIN b USING (c)) ON f.cohort = g.cohort AND date_diff('month', f.cohort, b.m) = g.age GROUP BY g.cohort, g.age, g.n
