@@ -338,14 +338,15 @@ def done_candidates(tickets: DataFrame, messages: DataFrame, phrases: Sequence[s
         "ticket_id", "queue", "subject", f"substr(regexp_replace(text, '\\\\s+', ' '), 1, {chars}) AS last")
 
 
-def triage_candidates(scored: DataFrame, tickets: DataFrame, messages: DataFrame, k: int = 50,
+def triage_candidates(scored: DataFrame, tickets: DataFrame, messages: DataFrame, k: int | None = 50,
                       include_tagged: bool = False) -> DataFrame:
     """Top ``k`` open tickets by rule score without a severity tag yet, with context:
     the thread for reds, the last message for the others. The limit comes first,
-    so only the chosen tickets' conversations are read."""
+    so only the chosen tickets' conversations are read. Without ``k`` all are taken."""
     pool = scored if include_tagged else scored.where("NOT exists(coalesce(tags, array()), t -> startswith(t, 'rag-'))")
-    top = pool.select("ticket_id", "score", "severity", "created_at", "description").orderBy(
-        E("score").desc(), E("created_at"), E("ticket_id")).limit(k)
+    top = pool.select("ticket_id", "score", "severity", "created_at", "description")
+    if k is not None:
+        top = top.orderBy(E("score").desc(), E("created_at"), E("ticket_id")).limit(k)
     msgs = messages.join(top.select("ticket_id"), "ticket_id", "left_semi")
     thread = ticket_thread(top, msgs).select("ticket_id", "thread")
     last = last_message(top, msgs).select("ticket_id", "text")

@@ -257,10 +257,10 @@ def backlog_trend(spark, tables_dir, as_of=TRIAGE_AS_OF, days: int = 60) -> Data
 
 def run_ticket_triage(spark: SparkSession, tickets: DataFrame, messages: DataFrame, roster: DataFrame,
                       root: str, as_of: dt.datetime, judgements: DataFrame | None = None,
-                      k: int = 50) -> DataFrame:
+                      k: int | None = None) -> DataFrame:
     """One triage run.
 
-    Score open tickets, pick the review candidates, take judgements for them
+    Score open tickets, pick the review candidates (all untagged ones, or the top ``k``), take judgements for them
     (an input table from the reviewing model; without one, the rule severity
     stands in), plan close, note and bounce actions, compute the new tag
     lists and notes, assign unowned tickets to the least-loaded queue member,
