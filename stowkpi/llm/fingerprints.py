@@ -2,7 +2,8 @@
 
 Common words are spread evenly over running text but rare in headings, menus
 and link lists. So the chains of content words that follow them describe what a
-document says rather than what surrounds it.
+document says rather than what surrounds it. Longer stretches without such a
+chain, as in lists, are described by their runs of neighbouring words.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .words import mix, slices, texts_of, word_hashes
+from .words import bare_word_hashes, mix, slices, texts_of, word_hashes
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = """
@@ -29,6 +30,8 @@ al como con de del el ella en era esta este ha las lo los más no o para pero po
 """.split()
 
 CHAIN_WORDS = 2
+#: A chain spans at most this many words after its common word, and speaks for as many.
+REACH = 8
 LEAST = 0.05
 
 _weights = np.random.Generator(np.random.PCG64(21)).integers(1, 2**63, CHAIN_WORDS + 1, dtype=np.uint64) \
@@ -36,39 +39,53 @@ _weights = np.random.Generator(np.random.PCG64(21)).integers(1, 2**63, CHAIN_WOR
 _common = np.unique(word_hashes([word.encode() for word in COMMON_WORDS])[0])
 
 
+def _signatures(values: np.ndarray) -> np.ndarray:
+    return (mix(values) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def signature_sets(texts: list[bytes]) -> list[np.ndarray]:
     """The sorted distinct signatures (int32) of each text.
 
-    A signature is a common word and the next CHAIN_WORDS words that aren't
-    common. A text without any has one signature for every run of that many
-    words instead, or one for all its words if they are fewer; a text without
-    words has none.
+    A signature is a common word, signs around it aside, and the next CHAIN_WORDS
+    words that aren't common, if they are within REACH. Words that no such chain
+    starts at or shortly before have a signature for every run of CHAIN_WORDS
+    words instead, or one for the whole text if it is shorter. So all signatures
+    depend on nearby words alone, and what an edit leaves as it was keeps its own.
     """
     hashes, offsets = word_hashes(texts)
-    spots = np.isin(hashes, _common)
+    bare = bare_word_hashes(texts)
+    spots = np.isin(bare, _common)
     content = np.flatnonzero(~spots)
     anchors = np.flatnonzero(spots)
-    owner = np.searchsorted(offsets, anchors, side="right") - 1
+    ends = np.repeat(offsets[1:], np.diff(offsets))
     follow = np.searchsorted(content, anchors)
     whole = follow + CHAIN_WORDS <= len(content)
-    anchors, owner, follow = anchors[whole], owner[whole], follow[whole]
-    whole = content[follow + CHAIN_WORDS - 1] < offsets[owner + 1]
-    anchors, owner, follow = anchors[whole], owner[whole], follow[whole]
-    value = hashes[anchors] * _weights[0]
+    anchors, follow = anchors[whole], follow[whole]
+    whole = content[follow + CHAIN_WORDS - 1] < np.minimum(ends[anchors], anchors + REACH + 1)
+    anchors, follow = anchors[whole], follow[whole]
+    chains = bare[anchors] * _weights[0]
+    for place in range(CHAIN_WORDS):
+        chains = chains + hashes[content[follow + place]] * _weights[place + 1]
+
+    # The last chain that starts at or before each word; one of an earlier text doesn't count.
+    latest = np.full(len(hashes), -1)
+    latest[anchors] = anchors
+    latest = np.maximum.accumulate(latest)
+    places = np.arange(len(hashes))
+    starts = np.repeat(offsets[:-1], np.diff(offsets))
+    alone = (latest < starts) | (places - latest > REACH)
+    alone &= (places + CHAIN_WORDS <= ends) | (places == starts)
+    rest = places[alone]
+    runs = np.zeros(len(rest), np.uint64)
     for place in range(CHAIN_WORDS):
-        value = value + hashes[content[follow + place]] * _weights[place + 1]
-    value = (mix(value) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    sets = []
-    for row in range(len(texts)):
-        own = value[bounds[row]:bounds[row + 1]]
-        if not len(own) and offsets[row] < offsets[row + 1]:
-            words = hashes[offsets[row]:offsets[row + 1]]
-            width = min(CHAIN_WORDS, len(words))
-            runs = sum(words[place:len(words) - width + 1 + place] * _weights[place + 1] for place in range(width))
-            own = (mix(runs) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        sets.append(np.unique(own))
-    return sets
+        inside = rest + place < ends[rest]
+        runs[inside] += hashes[rest[inside] + place] * _weights[place + 1]
+
+    owned = np.concatenate((anchors, rest))
+    order = np.argsort(owned, kind="stable")
+    values = _signatures(np.concatenate((chains, runs)))[order]
+    bounds = np.searchsorted(owned[order], offsets)
+    return [np.unique(values[bounds[row]:bounds[row + 1]]) for row in range(len(texts))]
 
 
 def _fingerprints(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

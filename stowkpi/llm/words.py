@@ -23,6 +23,10 @@ _IS_SPACE[list(SPACES)] = True
 _BYTE_CODE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODE[ord("A"):ord("Z") + 1] = _BYTE_CODE[ord("a"):ord("z") + 1]
 _BYTE_CODE[list(SPACES)] = 0
+_SPACE, _SIGN, _LETTER = range(3)
+_BYTE_CLASS = np.full(256, _SIGN, dtype=np.uint8)
+_BYTE_CLASS[list(SPACES)] = _SPACE
+_BYTE_CLASS[[byte for byte in range(256) if byte > 127 or chr(byte).isalnum()]] = _LETTER
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,6 +87,29 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.searchsorted(starts, begins)
 
 
+def bare_word_hashes(texts: list[bytes]) -> np.ndarray:
+    """Hashes of the same words as word_hashes, without the signs before and after their letters and digits.
+
+    Signs are those of ASCII, Latin-1 and general punctuation. Words of signs
+    alone stay as they are.
+    """
+    data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
+    kinds = _BYTE_CLASS[data]
+    latin = np.flatnonzero(data == 0xC2)
+    latin = latin[data[latin + 1] >= 0x80]
+    kinds[latin] = kinds[latin + 1] = _SIGN
+    general = np.flatnonzero(data == 0xE2)
+    general = general[(data[general + 1] & 0xFE) == 0x80]
+    general = general[data[general + 2] >= 0x80]
+    kinds[general] = kinds[general + 1] = kinds[general + 2] = _SIGN
+    cuts = np.concatenate(([0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1))
+    run = kinds[cuts]
+    around = np.concatenate(([_SPACE], run[:-1])) + np.concatenate((run[1:], [_SPACE]))
+    outer = (run == _SIGN) & (around == _SPACE + _LETTER)
+    blank = np.repeat(outer, np.diff(np.append(cuts, len(data))))
+    return word_hashes([np.where(blank, np.uint8(SPACES[0]), data).tobytes()])[0]
+
+
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words of each text, repeats included.
 

@@ -138,6 +138,26 @@ def test_fingerprints_of_equal_and_unlike_texts(docs):
     assert [row[0] for row in prints.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [1.0, 0.0, 1.0, 0.0]
 
 
+@pytest.mark.parametrize("text", [
+    " ".join(f"item{n}" for n in range(400)),
+    " ".join(f"the, ({n}) &&and&&& stone{n}; „der“ «fluss{n}»" for n in range(80)),
+    "the " * 20 + " ".join(f"{WORDS[n % 18]}{n} {WORDS[n % 7]}," for n in range(200)),
+])
+def test_an_unchanged_half_keeps_its_signatures(text):
+    # Made-up lists and words with signs attached; running text takes the place of the second half.
+    kept = text[:len(text) // 2].rpartition(" ")[0]
+    edited = kept + " " + " ".join(f"the river{n} of old{n} stones" for n in range(60))
+    half, whole, changed = fingerprints.signature_sets([kept.encode(), text.encode(), edited.encode()])
+    assert len(half) > 20 and min(len(np.intersect1d(half, whole)), len(np.intersect1d(half, changed))) >= 0.9 * len(half)
+
+
+def test_signs_around_common_words_do_not_hide_them():
+    # Made-up sentences; only the signs around common words differ.
+    plain, signed = "the river of stones and old bridges", "(the) river 'of' stones and, old bridges"
+    one, other, none = fingerprints.signature_sets([plain.encode(), signed.encode(), b"&&& !!!"])
+    assert one.tolist() == other.tolist() and len(none) == 1
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality")
