@@ -107,14 +107,18 @@ def length_class(size: Column, least: float = LEAST) -> Column:
     return F.floor(F.log(F.greatest(size, F.lit(1))) / F.lit(-math.log(least)))
 
 
-def likeness(one: Column, other: Column, least: float = LEAST) -> Column:
-    """Jaccard similarity of two fingerprints; 0.0 where it is below ``least``.
+def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
+    """Jaccard similarity of two fingerprints.
 
-    Lengths alone rule out most unlike pairs, which then aren't compared. Two
-    empty sets are alike (1.0); an empty set is unlike any other (0.0).
+    Two empty sets are alike (1.0); an empty set is unlike any other (0.0).
+    Searches among many fingerprints can set ``least``: then similarities below
+    it are 0.0, and lengths alone rule out most unlike pairs, which aren't compared.
     """
     small, large = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
-    apart = (length_class(large, least) - length_class(small, least) > 1) | (small < large * F.lit(least))
     common = F.size(F.array_intersect(one, other))
     similarity = common / (small + large - common)
-    return F.when(large == 0, 1.0).when(apart, 0.0).when(similarity < least, 0.0).otherwise(similarity)
+    result = F.when(large == 0, 1.0)
+    if least > 0:
+        apart = (length_class(large, least) - length_class(small, least) > 1) | (small < large * F.lit(least))
+        result = result.when(apart, 0.0).when(similarity < least, 0.0)
+    return result.otherwise(similarity)

@@ -138,6 +138,12 @@ def test_fingerprints_of_equal_and_unlike_texts(docs):
     assert [row[0] for row in prints.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [1.0, 0.0, 1.0, 0.0]
 
 
+def test_small_likeness_is_exact_unless_a_search_sets_a_limit(spark):
+    frame = spark.createDataFrame([(list(range(100)), list(range(98, 198))), ([1], list(range(50)))], "a array<int>, b array<int>")
+    exact, limited = (fingerprints.likeness(F.col("a"), F.col("b"), least) for least in (0.0, fingerprints.LEAST))
+    assert [tuple(row) for row in frame.select(exact, limited).collect()] == [(2 / 198, 0.0), (1 / 50, 0.0)]
+
+
 @pytest.mark.parametrize("text", [
     " ".join(f"item{n}" for n in range(400)),
     " ".join(f"the, ({n}) &&and&&& stone{n}; „der“ «fluss{n}»" for n in range(80)),
