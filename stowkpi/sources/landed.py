@@ -46,13 +46,16 @@ def board_rows(spark: SparkSession, path: str, width: int) -> DataFrame:
 
 
 def read_weekly_sheets(spark: SparkSession, path: str, week0: dt.date, metrics: Sequence[str],
-                       as_of: dt.date, weeks: int = 104) -> DataFrame:
+                       as_of: dt.date, weeks: int | None = None) -> DataFrame:
     """Weekly board exports to (section, metric, week, raw).
 
     Columns: category, team, owner, metric, then one column per week from
     ``week0``. Future weeks and unlisted metrics are dropped; of a repeated
-    metric the last row wins; short rows give blank cells.
+    metric the last row wins; short rows give blank cells. All weeks up to
+    ``as_of`` are read unless ``weeks`` asks for fewer.
     """
+    if weeks is None:
+        weeks = max((as_of - week0).days // 7 + 1, 1)
     rows = board_rows(spark, path, 4 + weeks)
     cells = ", ".join(f"named_struct('i', {i}, 'raw', r.c{4 + i})" for i in range(weeks))
     long = rows.where(f"trim(r.c3) IN ({sql_list(metrics)})").selectExpr(

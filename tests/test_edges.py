@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from stowkpi.functions.periods import business_hours_between
 from stowkpi.operators import commission, contact, receivables
+from stowkpi.sources import landed
 
 D = Decimal
 
@@ -111,3 +112,11 @@ def test_qa_penalty(spark):
     assert got["a"] == (9.5, -2.5, 5362.5)      # 10 - 0.5 points, -(100 - 95) / 2 %
     assert got["b"] == (2.0, -20.0, 4400.0)     # 10 - 1 - 3 - 4 points, capped at -20 %
     assert got["c"] == (10.0, 0.0, 4000.0)      # no findings keeps the bonus
+
+
+def test_weekly_sheets_are_read_to_their_last_week(spark, tmp_path):
+    week0 = dt.date(2022, 1, 3)
+    (tmp_path / "board.csv").write_text("Sales,Storage,,Bookings," + ",".join(map(str, range(130))) + "\n")
+    cells = landed.read_weekly_sheets(spark, str(tmp_path), week0, ["Bookings"], week0 + dt.timedelta(weeks=119))
+    assert {(row.week - week0).days // 7: row.raw for row in cells.collect()} == {week: str(week) for week in range(120)}
+    assert landed.read_weekly_sheets(spark, str(tmp_path), week0, ["Bookings"], week0 - dt.timedelta(days=1)).count() == 0
