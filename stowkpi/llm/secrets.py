@@ -54,10 +54,10 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", owner
                  repository: str = "source") -> DataFrame:
     """(doc_id, spans) per input row; spans are structs (start, kind, end, live), by start and then kind.
 
-    Assignments, access keys and long hexadecimal numbers always stay. Opaque
-    strings stay if they look live, that is, belong to fewer than SHARED_OWNERS
-    owners and repositories. ``live`` tells the same of every span. A null owner
-    or repository is not counted; a null text has no spans.
+    Every candidate stays. Those that belong to fewer than SHARED_OWNERS owners
+    and repositories look live; the others are shared examples, or secrets of a
+    text that was copied. A null owner or repository is not counted; a null text
+    has no spans.
 
     An example copied into very many documents is counted once per owner and
     task before any shuffle.
@@ -73,7 +73,6 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", owner
     spread = each.select("content", "owner", "repository").distinct().groupBy("content") \
         .agg(F.greatest(F.count_distinct("owner"), F.count_distinct("repository")).alias("owners"))
     judged = each.join(spread, "content").withColumn("live", F.col("owners") < SHARED_OWNERS) \
-        .where(F.col("live") | (F.col("span.kind") < BASE_KINDS)) \
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end", "live"))).alias("spans"))
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,live:boolean>>)")
     return found.select("row", "doc_id").join(judged, "row", "left") \

@@ -202,6 +202,15 @@ def test_secrets_and_copied_examples(spark, docs):
     assert {span.live for row in secrets.find_secrets(copied).collect() for span in row.spans} == {False}
 
 
+def test_shared_opaque_strings_stay_and_are_marked(spark):
+    # Made-up strings: one in a text that three sources have, one of a single source.
+    shared, own = "Qz7" * 12, "Xy9" * 12
+    texts = [(1, f"key {shared}", "a"), (2, f"key {shared}", "b"), (3, f"key {shared} {own}", "c")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    found = {row.doc_id: [(span.start, span.end, span.live) for span in row.spans] for row in secrets.find_secrets(frame).collect()}
+    assert found == {1: [(4, 40, False)], 2: [(4, 40, False)], 3: [(4, 40, False), (41, 77, True)]}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(1, "http://a/", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://c/\r\nX: y", None), (4, "u", ""), (5, "u", "é" * 70_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
