@@ -24,16 +24,17 @@ PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.i
 
 
 def best_fit(lengths: np.ndarray, tokens: int, documents: int | None = None, attention: int | None = None,
-             weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
+             weights: tuple[float, float, float] = (1.0, 1.0, 1.0), rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
     """(sequence, offset) of each piece; the longest pieces are placed first.
 
-    Capacities that are None don't bind. With ``rule="norm"`` a piece goes where
+    Capacities that are None follow from ``tokens``: as many documents, and the
+    cost of one piece that fills the sequence. They still count in the choice. With ``rule="norm"`` a piece goes where
     the weighted norm of the capacities left over, as shares of the whole, is
     smallest; with ``"dot"`` where the weighted dot product of its demand and
     the capacities left is largest. Equal choices go to the oldest sequence. No
     piece may be longer than ``tokens`` or cost more than ``attention``.
     """
-    whole = np.array([tokens, documents or len(lengths) + 1, attention or tokens * tokens], dtype=np.float64)
+    whole = np.array([tokens, documents or tokens, attention or tokens * tokens], dtype=np.float64)
     weight = np.array(weights, dtype=np.float64)
     order = np.argsort(-lengths, kind="stable")
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
@@ -99,7 +100,7 @@ def tokenised_pieces(docs: DataFrame, definition: str, text: str = "text", key:
 
 
 def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, attention: int | None = None,
-         weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> DataFrame:
+         weights: tuple[float, float, float] = (1.0, 1.0, 1.0), rule: str = "norm") -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with their sequence_id and offset.
 
     Pieces are dealt out by hash and packed in blocks of at most BLOCK_PIECES, so

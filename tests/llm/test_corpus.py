@@ -131,6 +131,11 @@ def test_best_fit_keeps_every_capacity(rule):
     assert free.max() + 1 <= 1.05 * lengths.sum() / 100 + 1
 
 
+def test_best_fit_looks_at_more_than_tokens():
+    # By tokens alone, the last piece would go to the second sequence, which has less of them left.
+    assert packing.best_fit(np.array([8, 6, 3, 1]), 10)[0].tolist() == [0, 1, 1, 0]
+
+
 def test_fingerprints_of_equal_and_unlike_texts(docs):
     one, other = "The river of stones and the old bridge were in a long valley", "The price of bread and the new taxes were in a bad state"
     frame = docs.sparkSession.createDataFrame([(one, one), (one, other), (None, ""), ("", one)], "a string, b string")
