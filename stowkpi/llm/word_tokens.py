@@ -1,7 +1,7 @@
 """Token counts and ids for tokenizers that drop white space.
 
-Such a tokenizer treats each word by itself, so every distinct word is
-tokenised once and the result is joined to the words of the documents.
+Such a tokenizer treats each word by itself, so a task tokenises a word when it
+first meets it, and then looks it up while its table has room.
 """
 
 from __future__ import annotations
