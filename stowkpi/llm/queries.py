@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from ..sources.tables import table_path
-from . import byte_bpe, exact_dedup, near_dedup, packing, pii, quality, secrets, warc, word_tokens
+from . import alignment, byte_bpe, exact_dedup, near_dedup, packing, pii, quality, secrets, warc, word_tokens
 from .work import materialise
 
 #: How texts are cut before byte-level merging, as the rank files expect it.
@@ -112,3 +112,11 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to web archives and read back; repeated payloads are stored once."""
     return warc.archived(read(spark, tables_dir, "pages"), new_work_path(spark, "archives")) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece vocabulary match in every document."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as first, open(tokenizer_file("piece_bpe_32k.model"), "rb") as second:
+        aligned = alignment.align_tokens(read(spark, tables_dir, "documents"), first.read(), second.read(),
+                                         groups=lambda text: F.when(text == "", "").otherwise(F.sha2(text, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -22,8 +22,8 @@ REMEMBERED = 200_000
 SIGNS = ".,;:!?"
 
 #: Byte-level vocabularies write bytes that aren't printable as the signs from 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_SIGNS = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
 
 
 @lru_cache(maxsize=2)
@@ -62,7 +62,7 @@ class WordTokens:
         word = word.lower()
         found = self.plain.get(word)
         if found is None:
-            signs = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
             found = self.plain[word] = tuple([token.id for token in self.tokenizer.model.tokenize(signs)])
         return found
 
