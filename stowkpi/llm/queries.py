@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from ..sources.tables import table_path
-from . import alignment, byte_bpe, exact_dedup, near_dedup, packing, pii, quality, secrets, warc, word_tokens
+from . import alignment, byte_bpe, exact_dedup, near_dedup, packing, pii, quality, secrets, toxicity, warc, word_tokens
 from .work import materialise
 
 #: How texts are cut before byte-level merging, as the rank files expect it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTEXT_TOKENS = 2048
 GOOD_SCORE = 0.3
+TOXIC_SCORE = 0.5
 HELD_OUT_OF = 5
 
 
@@ -82,6 +83,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("predicted", F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document from its text alone; a fifth of the labels is held out for tests."""
+    docs = read(spark, tables_dir, "documents")
+    model = toxicity.ToxicityClassifier.train(docs, read(spark, tables_dir, "labels").where(~_is_held_out()))
+    return docs.select("doc_id", _is_held_out().alias("held_out"), model.score(F.col("text")).alias("score")) \
+        .withColumn("predicted", F.when(F.col("score") >= TOXIC_SCORE, 1).otherwise(0))
+
+
 def _count_of(kind: int) -> Column:
     return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
