@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .word_tokens import WordTokens, groups
+from .word_tokens import WordTokens, as_bytes, encode, groups
 
 BLOCK_PIECES = 30_000
 PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -83,11 +83,11 @@ def tokenised_pieces(docs: DataFrame, definition: str, text: str = "text", key:
 
     @arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = WordTokens(shared.value).encode
+        table = WordTokens(shared.value, as_bytes)
         for batch in texts:
             rows = []
             for group in groups(batch):
-                for ids in encode(group):
+                for ids in encode(table, group):
                     ids += end
                     parts = [ids[at:at + 4 * tokens] for at in range(0, len(ids), 4 * tokens)]
                     rows.append([{"piece": number, "start": number * tokens, "length": len(part) // 4,

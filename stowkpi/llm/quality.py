@@ -125,8 +125,8 @@ class QualityClassifier:
         ``metadata`` names numeric columns, scaled to about 0 to 1, that join the
         features; null counts as 0.
         """
-        chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()) \
-            .groupBy(F.col(key).alias("id")).agg(F.max(label).cast("int").alias("label")) \
+        chosen = labels.where(F.col(f"`{label}`").isin(0, 1) & F.col(f"`{key}`").isNotNull()) \
+            .groupBy(F.col(f"`{key}`").alias("id")).agg(F.max(f"`{label}`").cast("int").alias("label")) \
             .orderBy(F.xxhash64("id"), "id").limit(sample_rows)
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +136,10 @@ class QualityClassifier:
                     yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in found], pa.binary()), part.column("label"),
                                                       *part.columns[2:]], names=["row", "label", *metadata])
 
-        picked = docs.join(F.broadcast(chosen), F.col(f"`{key}`") == F.col("id")).select(
-            F.col(f"`{text}`").alias("text"), "label", *[F.col(f"`{name}`").cast("double").alias(name) for name in metadata])
+        own = docs.select(F.col(f"`{key}`").alias("own_id"), F.col(f"`{text}`").alias("own_text"),
+                          *[F.col(f"`{name}`").cast("double").alias(f"own_{place}") for place, name in enumerate(metadata)])
+        picked = own.join(F.broadcast(chosen), F.col("own_id") == F.col("id")).select(
+            F.col("own_text").alias("text"), "label", *[F.col(f"own_{place}").alias(name) for place, name in enumerate(metadata)])
         schema = "row binary, label int" + "".join(f", `{name}` double" for name in metadata)
         table = picked.mapInArrow(rows, schema).toArrow()
         found = np.frombuffer(b"".join(table.column("row").to_pylist()), np.float16).astype(np.float32)

@@ -7,18 +7,20 @@ first meets it, and then looks it up while its table has room.
 from __future__ import annotations
 
 import os
+import struct
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-REMEMBERED = 200_000
+#: Room for the table of words, and about what a word takes besides its own bytes and its value's.
+TABLE_BYTES = 60 << 20
+WORD_BYTES = 160
 SIGNS = ".,;:!?"
 
 #: Byte-level vocabularies write bytes that aren't printable as the signs from 256 on.
@@ -36,75 +38,97 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 class WordTokens:
-    """Ids of words, each worked out when first met; a full table starts anew.
+    """The tokens of words, each worked out when first met.
+
+    ``value`` says what is kept of a word's ids: their number, or the ids as bytes.
+    Values of parts of a word add up to the word's. The table is limited in bytes:
+    when it is full, it becomes the old one, and words move back from there when
+    they are met again. So frequent words stay.
 
     Make one per task, so that its table is freed with the task.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, value: Callable[[list[int]], int | bytes]):
         self.tokenizer = _tokenizer(definition)
-        self.ids: dict[bytes, bytes] = {}
-        self.counts: dict[bytes, int] = {}
-        self.plain: dict[str, tuple[int, ...]] = {}
-
-    def check(self) -> None:
-        """Fail unless words, and plain letters within them, can be tokenised apart."""
-        def ids(text: str) -> list[int]:
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        if ids(" One  two\n") != ids("One") + ids("two"):
-            raise ValueError("this tokenizer keeps white space, so words can't be tokenised apart")
-        words = [word.encode() for word in ("Zebra", "QUICKLYBROWN", "Éßñàü", "µÞ", *("fox" + sign for sign in SIGNS))]
-        if any(list(found) != ids(word.decode()) for word, found in self._new(set(words), {})):
-            raise ValueError("this tokenizer doesn't treat plain letters as one lower-case unit")
-
-    def _letters(self, word: str) -> tuple[int, ...]:
-        """Ids of letters, or of one sign, straight from the merges."""
-        word = word.lower()
-        found = self.plain.get(word)
+        self.value = value
+        self.known: dict[bytes, int | bytes] = {}
+        self.old: dict[bytes, int | bytes] = {}
+        self.held = 0
+
+    def _keep(self, word: bytes, value: int | bytes) -> None:
+        self.known[word] = value
+        self.held += WORD_BYTES + len(word) + (len(value) if isinstance(value, bytes) else 0)
+
+    def _letters(self, text: str) -> int | bytes:
+        """The value of letters, or of one sign, straight from the merges."""
+        text = text.lower()
+        word = text.encode()
+        found = self.known.get(word)
         if found is None:
-            signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
-            found = self.plain[word] = tuple([token.id for token in self.tokenizer.model.tokenize(signs)])
+            found = self.old.get(word)
+            if found is None:
+                signs = text if text.isascii() else word.decode("latin-1").translate(BYTE_SIGNS)
+                found = self.value([token.id for token in self.tokenizer.model.tokenize(signs)])
+            self._keep(word, found)
         return found
 
-    def _new(self, words: set[bytes], known: dict) -> Iterator[tuple[bytes, Sequence[int]]]:
-        """The words that aren't known, with their ids.
+    def learn(self, words: set[bytes]) -> dict[bytes, int | bytes]:
+        """A table that has these words.
 
         Most words are letters of Latin-1, perhaps with a sign at the end. They
         skip the tokenizer's general way, which takes several times longer.
         """
-        new = [word for word in words if word not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            self.plain.clear()
-            new = list(words)
+        if self.held > TABLE_BYTES:
+            self.old, self.known, self.held = self.known, {}, 0
         others = []
-        for word in new:
-            text = word.decode()
-            body = text[:-1] if text[-1] in SIGNS else text
-            if not body.isalpha() or max(body) > "\xff":
-                others.append(word)
-            elif body is text:
-                yield word, self._letters(body)
-            else:
-                yield word, self._letters(body) + self._letters(text[-1])
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
-        for word, tokens in zip(others, found):
-            yield word, tokens.ids
-
-    def count(self, texts: list[bytes]) -> list[int]:
-        """Tokens per text: pieces per distinct word times the word's frequency, summed."""
-        frequencies = [Counter(text.split()) for text in texts]
-        for word, ids in self._new(set().union(*frequencies), self.counts):
-            self.counts[word] = len(ids)
-        pieces = self.counts
-        return [sum([pieces[word] * times for word, times in own.items()]) for own in frequencies]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids per text as little-endian unsigned 32-bit integers."""
-        words = [text.split() for text in texts]
-        for word, ids in self._new(set().union(*words), self.ids):
-            self.ids[word] = np.array(ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, own)) for own in words]
+        for word in words.difference(self.known):
+            found = self.old.get(word)
+            if found is None:
+                text = word.decode()
+                body = text[:-1] if text[-1] in SIGNS else text
+                if not body.isalpha() or max(body) > "\xff":
+                    others.append(word)
+                    continue
+                found = self._letters(body)
+                if body is not text:
+                    found = found + self._letters(text[-1])
+            self._keep(word, found)
+        if others:
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+            for word, tokens in zip(others, encoded):
+                self._keep(word, self.value(tokens.ids))
+        return self.known
+
+
+def check(definition: str) -> None:
+    """Fail unless words, and plain letters within them, can be tokenised apart."""
+    def ids(text: str) -> list[int]:
+        return _tokenizer(definition).encode(text, add_special_tokens=False).ids
+    if ids(" One  two\n") != ids("One") + ids("two"):
+        raise ValueError("this tokenizer keeps white space, so words can't be tokenised apart")
+    words = [word.encode() for word in ("Zebra", "QUICKLYBROWN", "Éßñàü", "µÞ", *("fox" + sign for sign in SIGNS))]
+    found = WordTokens(definition, as_bytes).learn(set(words))
+    if any(found[word] != as_bytes(ids(word.decode())) for word in words):
+        raise ValueError("this tokenizer doesn't treat plain letters as one lower-case unit")
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def count(tokens: WordTokens, texts: list[bytes]) -> list[int]:
+    """Tokens per text: pieces per distinct word times the word's frequency, summed."""
+    frequencies = [Counter(text.split()) for text in texts]
+    pieces = tokens.learn(set().union(*frequencies))
+    return [sum([pieces[word] * times for word, times in own.items()]) for own in frequencies]
+
+
+def encode(tokens: WordTokens, texts: list[bytes]) -> list[bytes]:
+    """Ids per text as little-endian unsigned 32-bit integers."""
+    words = [text.split() for text in texts]
+    ids = tokens.learn(set().union(*words))
+    return [b"".join(map(ids.__getitem__, own)) for own in words]
 
 
 def groups(texts: pa.Array, size: int = 256) -> Iterator[list[bytes]]:
@@ -118,7 +142,7 @@ def read_definition(path: str) -> str:
     """A tokenizer's definition file, once it is known to suit."""
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    WordTokens(definition).check()
+    check(definition)
     return definition
 
 
@@ -131,11 +155,11 @@ def token_counter(spark: SparkSession, definition: str):
     shared = spark.sparkContext.broadcast(definition)
 
     @arrow_udf("long")
-    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = WordTokens(shared.value)
+    def counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = WordTokens(shared.value, len)
         for batch in texts:
-            yield pa.array([n for group in groups(batch) for n in tokens.count(group)], pa.int64())
+            yield pa.array([n for group in groups(batch) for n in count(tokens, group)], pa.int64())
 
     def counted(text: Column) -> Column:
-        return count(text)
+        return counts(text)
     return counted
