@@ -33,7 +33,7 @@ from .words import slices
 from .work import materialise
 
 #: Text bytes of the documents that share a table of words.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 SPACE_MARK = "▁"
 
