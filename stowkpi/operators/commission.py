@@ -91,11 +91,11 @@ def _matrix_expr(wcph: str, answer: str) -> str:
     return f"CASE WHEN {answer} IS NULL OR {wcph} IS NULL THEN 0 {' '.join(rows)} ELSE 0 END"
 
 
-def score_commission(inputs: DataFrame, csat_weight: float = 1, resolution_weight: float = 1) -> DataFrame:
+def score_commission(inputs: DataFrame, csat_weight: float = 30, resolution_weight: float = 20) -> DataFrame:
     """Multipliers, productivity, quality, score and bonus per agent-month.
 
     Productivity is the greater of the matrix (in percent, / 100) and the
-    availability multiplier. Quality is the mean (weighted, if asked for)
+    availability multiplier. Quality is the weighted mean
     of the multipliers whose sample has at least 10 responses. Score =
     50 x quality + 50 x productivity, or 100 x productivity when neither
     qualifies; bonus = 55 x score. No bonus ceiling is applied.

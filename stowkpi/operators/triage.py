@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.exprs import E, contains_any, pct, q, sql_list
 from ..functions.ranking import global_positions, positions_within
@@ -31,16 +32,17 @@ DEFAULT_THEME = "general"
 PARTNER_RULES: list[tuple[str, list[str]]] = [
     (name, [name.lower()]) for name in ("Boxwise", "Spacely", "Moovr", "Stowaway Hub", "Cratefleet", "Lofter")]
 DIRECT_CUSTOMER = "direct"
-# Stakes weights of keywords in a judgement's reason; the highest found wins, 1 when none.
+# What a judgement's reason says is at stake, and its weight; the highest found wins, 1 when none.
 STAKES_RULES: list[tuple[int, list[str]]] = [
-    (6, ["legal", "solicitor", "court", "ombudsman", "trading standards", "chargeback"]),
-    (5, ["lost", "missing", "damage", "damaged", "stolen", "refund"]),
-    (4, ["complaint", "cancel", "escalat"]),
-    (3, ["urgent", "overdue", "deadline"]),
+    (10, ["chargeback", "ombudsman"]),             # others already decide over the money
+    (8, ["stolen", "damage", "lost", "missing"]),  # the customer's belongings
+    (5, ["overcharged", "refund", "complaint"]),   # money or goodwill to give back
+    (3, ["cancel", "unhappy", "delay", "late"]),   # a customer who may leave
 ]
 SEVERITY_TAGS = ["rag-red", "rag-amber", "rag-blue", "rag-green"]
 LANE_TAGS = ["lane-log", "lane-reply", "lane-action"]
 OPEN_STATUSES = (2, 3, 10, 11)
+JUDGEMENT_COLUMNS = ("ticket_id", "rag", "lane", "action", "reason", "note_draft")
 
 
 def first_rule(text: str, rules: Sequence[tuple[str, Sequence[str]]], default: str) -> str:
@@ -82,6 +84,13 @@ def rule_judgements(scored: DataFrame) -> DataFrame:
         "'tag' AS action", "array_join(reasons, '; ') AS reason", "CAST(NULL AS string) AS note_draft")
 
 
+def judged_tickets(scored: DataFrame, judgements: DataFrame) -> DataFrame:
+    """The newest judgement of each scored ticket; a ticket without one, or without a severity in it, follows the rule score."""
+    given = latest_judgements(judgements).withColumnRenamed("severity", "rag").select(*[F.col(c).alias(f"given_{c}" if c != "ticket_id" else c) for c in JUDGEMENT_COLUMNS])
+    return rule_judgements(scored).join(given, "ticket_id", "left").select(
+        "ticket_id", *[F.coalesce(f"given_{c}", c).alias(c) for c in JUDGEMENT_COLUMNS[1:]])
+
+
 def plan_ticket_actions(judgements: DataFrame, tickets: DataFrame, allow_close: bool = True,
                         degraded: bool = False, open_statuses: Sequence[int] = (2, 3, 10, 11)) -> DataFrame:
     """Turn judgements into per-ticket actions.
@@ -168,7 +177,7 @@ def compose_notes(actions: DataFrame, openings: dict[str, str] = NOTE_OPENINGS)
         .selectExpr("ticket_id", "array_join(concat(array(opening), parts), '. ') AS note")
 
 
-def escalations(judged: DataFrame, min_stakes: int = 5, k: int = 12) -> DataFrame:
+def escalations(judged: DataFrame, min_stakes: int = 8, k: int = 12) -> DataFrame:
     """Reds with stakes of ``min_stakes`` or more, highest first: the top ``k`` and how many remain."""
     reds = judged.where(f"rag = 'red' AND stakes >= {min_stakes}")
     total = reds.agg(E("count(1)")).scalar()

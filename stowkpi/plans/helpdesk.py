@@ -74,7 +74,7 @@ def assign_least_loaded(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
 
 def _judged(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
     scored = _scored(spark, tables_dir, as_of)
-    judged = tr.score_stakes(tr.rule_judgements(scored))
+    judged = tr.score_stakes(tr.judged_tickets(scored, _t(spark, tables_dir, "judgements")))
     return judged.join(scored.select("ticket_id", "created_at", "responder"), "ticket_id")
 
 
@@ -92,7 +92,7 @@ def score_stakes(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
 
 
 def plan_ticket_actions(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
-    judged = tr.rule_judgements(_scored(spark, tables_dir, as_of))
+    judged = tr.judged_tickets(_scored(spark, tables_dir, as_of), _t(spark, tables_dir, "judgements"))
     return tr.plan_ticket_actions(judged, _t(spark, tables_dir, "tickets"))
 
 
@@ -261,17 +261,17 @@ def run_ticket_triage(spark: SparkSession, tickets: DataFrame, messages: DataFra
     """One triage run.
 
     Score open tickets, pick the review candidates (all untagged ones, or the top ``k``), take judgements for them
-    (an input table from the reviewing model; without one, the rule severity
-    stands in), plan close, note and bounce actions, compute the new tag
+    (the newest of each ticket in the reviewing model's table; without one, the
+    rule severity stands in), plan close, note and bounce actions, compute the new tag
     lists and notes, assign unowned tickets to the least-loaded queue member,
     and merge this run's rows into the dashboard feed by ticket id. Every
     hand-off is a table under ``root``. Returns the run summary.
     """
     scored = hd.score_tickets(tickets, as_of)
     candidates = hd.triage_candidates(scored, tickets, messages, k)
-    if judgements is None:
-        judgements = tr.rule_judgements(scored.join(candidates.select("ticket_id"), "ticket_id", "left_semi"))
-    actions = tr.plan_ticket_actions(judgements, tickets)
+    reviewed = scored.join(candidates.select("ticket_id"), "ticket_id", "left_semi")
+    judged = tr.rule_judgements(reviewed) if judgements is None else tr.judged_tickets(reviewed, judgements)
+    actions = tr.plan_ticket_actions(judged, tickets)
     write_table(actions, f"{root}/actions")
     actions = read_kpi_table(spark, f"{root}/actions")
     write_table(tr.retag_tickets(tickets, actions), f"{root}/tags")
@@ -297,7 +297,8 @@ def run_ticket_triage(spark: SparkSession, tickets: DataFrame, messages: DataFra
 def ticket_triage_run(spark, tables_dir, as_of=TRIAGE_AS_OF) -> DataFrame:
     """Run one triage pass into a fresh folder and return its summary."""
     return run_ticket_triage(spark, _t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "ticket_messages"),
-                             _t(spark, tables_dir, "roster"), new_work_path(spark, "triage"), as_of)
+                             _t(spark, tables_dir, "roster"), new_work_path(spark, "triage"), as_of,
+                             _t(spark, tables_dir, "judgements"))
 
 
 def escalations(spark, tables_dir, as_of=TRIAGE_AS_OF, k: int = 12) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators import matching as mt
 from ..operators import sales as sl
 from ..functions.periods import LONDON, local_wall
 from ..session import new_work_path
-from ..sinks.tables import read_kpi_table, replace_window, upsert_table, write_table
+from ..sinks.tables import append_snapshot, read_kpi_table, replace_window, upsert_table, write_table
 from ..sources.tables import read_table
 from .calendar import AS_OF, DIALS_WINDOW, MTD_ANCHOR, REPORT_START, SALES_REFRESH_START
 
@@ -156,7 +156,7 @@ def run_dial_performance_refresh(spark: SparkSession, tables_dir: str, target: s
     wanted = ld.attribute_calls(leads, calls).where(
         f"to_date({local_wall('created_at', LONDON)}) BETWEEN DATE'{start.isoformat()}' AND DATE'{end.isoformat()}'")
     rows = ld.dial_performance(ld.business_time_to_call(wanted))
-    rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
+    append_snapshot(spark, target, rows, "month")
 
 
 def dial_performance_refresh(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:

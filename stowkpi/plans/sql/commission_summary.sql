@@ -64,7 +64,7 @@ mult AS (SELECT *,
     WHEN availability_pct >= 72.5 THEN 0.65 WHEN availability_pct >= 70 THEN 0.6 ELSE 0 END AS am
   FROM inputs),
 scored AS (SELECT month, agent, greatest(mx, am) AS productivity,
-  CASE WHEN csat_n >= 10 AND resolution_n >= 10 THEN (cm + rm) / 2 WHEN csat_n >= 10 THEN cm
+  CASE WHEN csat_n >= 10 AND resolution_n >= 10 THEN (30 * cm + 20 * rm) / 50 WHEN csat_n >= 10 THEN cm
        WHEN resolution_n >= 10 THEN rm END AS quality FROM mult),
 final AS (SELECT *, CASE WHEN quality IS NULL THEN 100 * productivity ELSE 50 * quality + 50 * productivity END AS score FROM scored),
 b AS (SELECT agent, score * 55 AS bonus FROM final UNION ALL SELECT 'All', score * 55 FROM final)

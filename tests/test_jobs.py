@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stowkpi.plans import contact, helpdesk, receivables, revenue, sales, transcripts
+from stowkpi.sinks.tables import read_kpi_table
 
 from .compare import spark_rows
 
@@ -61,7 +62,7 @@ def test_receivables_run_twice_keeps_one_row(spark, sf01):
     first = receivables.run_receivables_report(spark, invoices, as_of, f"{root}/r", f"{root}/h").count()
     again = receivables.run_receivables_report(spark, invoices, as_of, f"{root}/r", f"{root}/h").count()
     assert first == again == 1
-    assert spark.read.parquet(f"{root}/h").count() == 1
+    assert read_kpi_table(spark, f"{root}/h").count() == 1
 
 
 def test_receivables_run_refuses_below_floor(spark, sf01):
@@ -107,7 +108,6 @@ def test_sales_refresh_removes_a_cancelled_day(spark, sf01):
 
     from stowkpi.operators import sales as sl
     from stowkpi.session import new_work_path
-    from stowkpi.sinks.tables import read_kpi_table
     from stowkpi.sources.tables import read_table
 
     start = dt.date(2026, 6, 1)
@@ -130,7 +130,7 @@ def test_sales_refresh_removes_a_cancelled_day(spark, sf01):
 
 def test_upsert_twice_changes_nothing(spark, sf01):
     from stowkpi.session import new_work_path
-    from stowkpi.sinks.tables import read_kpi_table, upsert_table
+    from stowkpi.sinks.tables import upsert_table
 
     rows = sales.sales_daily(spark, sf01)
     target = new_work_path(spark, "upsert-test")

@@ -59,11 +59,11 @@ def test_retagging_keeps_other_tags(spark):
 
 def test_stakes_take_the_highest_weight(spark):
     judged = spark.createDataFrame(  # made up for the test
-        [(1, "Customer threatens legal action over damage"), (2, "Item reported missing"),
-         (3, "asks for a quote"), (4, None), (5, "URGENT: complaint")],
+        [(1, "damage, now a Chargeback and a late refund"), (2, "Item reported missing"),
+         (3, "asks for a quote"), (4, None), (5, "COMPLAINT about a delay")],
         "ticket_id bigint, reason string")
     got = {r.ticket_id: r.stakes for r in tr.score_stakes(judged).collect()}
-    assert got == {1: 6, 2: 5, 3: 1, 4: 1, 5: 4}
+    assert got == {1: 10, 2: 8, 3: 1, 4: 1, 5: 5}
 
 
 def test_actions_close_note_and_bounce(spark):
@@ -123,3 +123,34 @@ def test_values_beyond_the_last_week_are_set_aside(spark):
         "board_id bigint, site string, weeks array<date>, metrics array<struct<section:string,metric:string,values:array<string>>>")
     assert [(r.entry, r.cell, float(r.value or 0)) for r in board_cells(boards).orderBy("entry").collect()] == [(1, "£1,200.5", 1200.5), (2, None, 0)]
     assert {tuple(r) for r in surplus_values(boards).collect()} == {(1, 1, 2, "7"), (2, 1, 1, "3")}
+
+
+def test_newest_judgement_counts_and_rules_fill_its_gaps(spark):
+    # Made-up tickets and judgements.
+    scored = spark.createDataFrame([(1, "red", ["lane-log"], ["old"]), (2, "green", None, ["quiet"])],
+                                   "ticket_id bigint, severity string, tags array<string>, reasons array<string>")
+    judgements = spark.createDataFrame(
+        [(1, 1, dt.datetime(2026, 6, 1), "green", "none", "close", "done", None),
+         (2, 1, dt.datetime(2026, 6, 9), "amber", None, "tag", "Lost box", "draft"),
+         (3, 9, dt.datetime(2026, 6, 9), "red", "reply", "tag", "gone", None)],
+        "judgement_id bigint, ticket_id bigint, judged_at timestamp, rag string, lane string, action string, reason string, note_draft string")
+    got = {r.ticket_id: (r.rag, r.lane, r.action, r.reason) for r in tr.judged_tickets(scored, judgements).collect()}
+    assert got == {1: ("amber", "none", "tag", "Lost box"), 2: ("green", "none", "tag", "quiet")}
+
+
+def test_escalations_are_reds_with_high_stakes(spark):
+    judged = spark.createDataFrame(
+        [(n, "red" if n % 3 else "amber", 5 + n % 6, dt.datetime(2026, 6, 1 + n % 5), f"r{n}") for n in range(60)],
+        "ticket_id bigint, rag string, stakes int, created_at timestamp, reason string")
+    high = sorted((-r.stakes, r.created_at, r.ticket_id) for r in judged.collect() if r.rag == "red" and r.stakes >= 8)
+    got = [(r.ticket_id, r.remaining) for r in tr.escalations(judged, k=7).collect()]
+    assert sorted(got) == sorted((ticket, len(high) - 7) for *_, ticket in high[:7])
+
+
+def test_audit_lists_open_unowned_assignments(spark, sf001):
+    tickets = helpdesk._t(spark, sf001, "tickets")
+    plan = helpdesk.assign_least_loaded(spark, sf001)
+    waiting = {r.ticket_id for r in tickets.where("status IN (2, 3, 10, 11) AND responder IS NULL").collect()}
+    planned = {r.ticket_id for r in plan.where("agent IS NOT NULL").collect()}
+    rows = helpdesk.audit_assignments(spark, sf001).collect()
+    assert {r.ticket_id for r in rows if r.ticket_id is not None} == planned & waiting
