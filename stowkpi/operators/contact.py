@@ -129,6 +129,31 @@ def agent_activity_daily(events: DataFrame, roster: DataFrame, start: dt.date |
                           f"{hhmm('_login')} AS first_login", f"{hhmm('_logout')} AS last_logout")
 
 
+WORKING_STATES = ["Available", "Admin", "Outbound", "Ticketing", "Live Chat"]
+
+
+def staffing_hourly(events: DataFrame, tasks: DataFrame, roster: DataFrame) -> DataFrame:
+    """Agents' working seconds in every UTC hour beside the inbound calls of that hour.
+
+    A presence event closes the period that its agent spent in the previous state;
+    the period is dealt out over the hours that it touches. Exact repeats of an
+    event count once. Calls count whoever they went to. Hours with neither are left out.
+    """
+    updates = distinct_events(events.where(f"event_type = 'worker.activity.update' AND prev_activity IN ({sql_list(WORKING_STATES)}) "
+                                           "AND prev_activity_s > 0"), ["event_id", "ts", "worker", "prev_activity", "prev_activity_s"])
+    periods = map_roster(updates, roster).selectExpr("agent", "prev_activity", "unix_seconds(ts) AS until", "unix_seconds(ts) - prev_activity_s AS since")
+    hours = periods.selectExpr("*", "explode(sequence(since - pmod(since, 3600), until - 1, 3600L)) AS at")
+    seconds = "least(until, at + 3600) - greatest(since, at)"
+    presence = hours.groupBy("at").agg(
+        E("count(DISTINCT agent) AS agents"), E(f"sum({seconds}) FILTER (WHERE prev_activity = 'Available') AS available_s"),
+        E(f"sum({seconds}) AS working_s"))
+    calls = tasks.where("channel = 'voice' AND task_type = 'Inbound'").groupBy(E("unix_seconds(date_trunc('hour', ts)) AS at")).agg(
+        E("sum(coalesce(dialled, 0)) AS calls"), E("sum(coalesce(answered, 0)) AS answered"))
+    whole = [f"coalesce({c}, 0L) AS {c}" for c in ("agents", "available_s", "working_s", "calls", "answered")]
+    return presence.join(calls, "at", "full_outer").selectExpr("timestamp_seconds(at) AS hour", *whole) \
+        .selectExpr("*", f"{pct('answered', 'calls', 1)} AS answer_pct")
+
+
 SCORE_EXPR = """CASE
   WHEN trim(answer) RLIKE '^[0-9]' THEN try_cast(regexp_extract(trim(answer), '^([0-9]+)', 1) AS int)
   WHEN lower(trim(answer)) LIKE 'one%' THEN 1

@@ -187,6 +187,28 @@ def lead_booking_cohorts(leads: DataFrame, pairs: DataFrame) -> DataFrame:
         "CAST(round(wait / CAST(converted * 86400000000 AS decimal(20,0)), 2) AS double) AS mean_days")
 
 
+RESPONSE_BANDS = [("under_1", 1), ("under_4", 4), ("under_10", 10)]
+
+
+def lead_response_conversion(timed: DataFrame, pairs: DataFrame, months: DataFrame) -> DataFrame:
+    """How often leads book, by the business hours until their first dial, per month of creation.
+
+    A first dial after the lead's first booking can't have led to it and doesn't
+    count. Every month has all five bands, empty ones too.
+    """
+    booked = pairs.groupBy("lead_id").agg(E("min(booked_at) AS booked_at"))
+    hours = "CASE WHEN first_dial_at > booked_at THEN NULL ELSE business_hours END"
+    whens = " ".join(f"WHEN hours < {most} THEN '{name}'" for name, most in RESPONSE_BANDS)
+    counted = (timed.join(booked, "lead_id", "left").selectExpr(f"{month_of('created_at')} AS month", "booked_at", f"{hours} AS hours")
+               .selectExpr("month", "booked_at", f"CASE WHEN hours IS NULL THEN 'never' {whens} ELSE 'over' END AS band")
+               .groupBy("month", "band").agg(E("count(1) AS leads"), E("count(booked_at) AS converted")))
+    bands = months.selectExpr("month", f"explode(array({sql_list([name for name, _ in RESPONSE_BANDS])}, 'over', 'never')) AS band")
+    return bands.join(counted, ["month", "band"], "left").selectExpr(
+        "month", "band", "coalesce(leads, 0L) AS leads", "coalesce(converted, 0L) AS converted",
+        "sum(leads) OVER (PARTITION BY month) AS total").selectExpr(
+        "month", "band", "leads", f"{pct('leads', 'total', 1)} AS share_pct", "converted", f"{pct('converted', 'leads', 1)} AS conversion_pct")
+
+
 def _pipeline_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join neighbouring rows of the same pipeline, in order of valid_from within ``keys``."""
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"

@@ -48,7 +48,7 @@ def normalise_contacts(deals: DataFrame, prefix: str = LISTING_PREFIX) -> DataFr
 
 def _deal_keys(deals: DataFrame, in_store: Sequence[str], prefix: str) -> DataFrame:
     keys = normalise_contacts(deals, prefix)
-    flags = deals.selectExpr("deal_id", f"lower(trim(stage)) IN ({sql_list(in_store)}) AS in_store",
+    flags = deals.selectExpr("deal_id", f"coalesce(lower(trim(stage)) IN ({sql_list(in_store)}), false) AS in_store",
                              "order_ref", "contact_name")
     return keys.join(flags, "deal_id")
 
@@ -84,11 +84,11 @@ def match_customers(requests: DataFrame, deals: DataFrame, prefix: str = LISTING
     """
     dk = _deal_keys(deals, in_store, prefix).selectExpr(
         "*", "filter(split(lower(coalesce(contact_name, '')), '[ ,]+'), t -> length(t) >= 3) AS deal_tokens")
-    plen = len(prefix)
     full, _, variants = name_keys("name")
     req = requests.selectExpr(
         "request_id",
-        f"CASE WHEN startswith(listing_id, '{prefix}') THEN substr(listing_id, {plen + 1}) ELSE listing_id END AS listing_key",
+        # People write the id padded, in lower case or without its prefix.
+        f"nullif(regexp_replace(upper(trim(listing_id)), '^{prefix}', ''), '') AS listing_key",
         "CASE WHEN contains(email, '@') THEN lower(trim(email)) END AS email_key",
         f"{digits_only('phone')} AS phone_key",
         f"coalesce({variants}, array()) AS name_variants",

@@ -26,7 +26,7 @@ def approval_outcomes(outcomes: DataFrame, month: str | None = None,
     (ties by name); the display name is the one in ``supplier_names``
     (supplier, name) if any, else the supplier slug.
     """
-    rows = outcomes.selectExpr("id", "month", "supplier", "lower(trim(outcome)) AS outcome")
+    rows = outcomes.selectExpr("id", "month", "lower(trim(supplier)) AS supplier", "lower(trim(outcome)) AS outcome")
     if month is not None:
         rows = rows.where(f"month = {q(month)}")
     grouped = rows.groupingSets(
@@ -106,7 +106,7 @@ def scan_window(source: DataFrame, time_col: str, start: dt.datetime | dt.date,
 
 def normalise_times(df: DataFrame, date_cols: Sequence[str] = (), instant_cols: Sequence[str] = (),
                     zone: str = LONDON, as_of: dt.datetime | None = None) -> DataFrame:
-    """Parse text dates (ISO or day-first) and ISO instants, NULL on failure.
+    """Parse text dates (ISO or day-first, white space around them aside) and ISO instants; NULL if they are no real date.
 
     Each date column ``c`` gets ``c_date``; each instant column gets
     ``c_ts``, ``c_local`` (wall clock in ``zone``), ``c_ms`` (epoch
@@ -114,7 +114,7 @@ def normalise_times(df: DataFrame, date_cols: Sequence[str] = (), instant_cols:
     """
     out = ["*"]
     for c in date_cols:
-        out.append(f"coalesce(try_to_date({c}, 'yyyy-MM-dd'), try_to_date({c}, 'dd/MM/yyyy')) AS {c}_date")
+        out.append(f"coalesce(try_to_date(trim({c}), 'yyyy-MM-dd'), try_to_date(trim({c}), 'dd/MM/yyyy')) AS {c}_date")
     for c in instant_cols:
         parsed = (f"coalesce(try_to_timestamp({c}, \"yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX\"), "
                   f"try_to_timestamp({c}, \"yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'\"), "

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.periods import daily_window
 from ..operators import commission as cm
 from ..operators import contact as ct
+from ..operators import reports
 from ..operators.common import map_roster
-from ..operators.reports import named_window
 from ..session import new_work_path
 from ..sinks.documents import write_report_json
 from ..sinks.tables import read_kpi_table, upsert_table, write_table
@@ -139,6 +139,18 @@ def voice_month_view(spark, tables_dir, as_of: dt.date = AS_OF, team: str | None
 
 def service_windows_report(spark, tables_dir, run_date: dt.date = SERVICE_RUN_DATE) -> DataFrame:
     """The last working days, the month so far, four weeks and three months, as of a run date."""
-    windows = {"yesterday": named_window("yesterday", run_date), "month": named_window("month_to_date", run_date),
-               "last_4_weeks": named_window("weeks_mon", run_date, 4), "last_3_months": named_window("months", run_date, 3)}
+    windows = {"yesterday": reports.named_window("yesterday", run_date), "month": reports.named_window("month_to_date", run_date),
+               "last_4_weeks": reports.named_window("weeks_mon", run_date, 4), "last_3_months": reports.named_window("months", run_date, 3)}
     return ct.service_windows(_t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"), windows)
+
+
+def staffing_hourly(spark, tables_dir) -> DataFrame:
+    return ct.staffing_hourly(_t(spark, tables_dir, "telephony_events"), _t(spark, tables_dir, "contact_tasks"), _t(spark, tables_dir, "roster"))
+
+
+EVENT_COLUMNS = ["event_id", "ts", "ingested_at", "event_type", "worker", "team", "task_id"]
+
+
+def scan_window(spark, tables_dir, start=dt.datetime(2026, 6, 1), end=dt.datetime(2026, 6, 8), columns=EVENT_COLUMNS) -> DataFrame:
+    """The contact-centre events of one week, as the weekly reports read them."""
+    return reports.scan_window(_t(spark, tables_dir, "telephony_events"), "ts", start, end, columns)

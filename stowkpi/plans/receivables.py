@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import sql_array
 from ..operators import receivables as rc
+from ..operators import reports
 from ..session import new_work_path
 from ..sinks import documents
 from ..sinks.documents import nest
@@ -141,3 +142,7 @@ def debt_history_change(spark: SparkSession, tables_dir: str, as_of: dt.date = A
     base = _base(spark, tables_dir, as_of)
     history = rc.overdue_history(base, as_of - dt.timedelta(days=days - 1), as_of)
     return rc.snapshot_change(history)
+
+
+def approval_outcomes(spark, tables_dir) -> DataFrame:
+    return reports.approval_outcomes(read_table(spark, tables_dir, "approvals"))

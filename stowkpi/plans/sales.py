@@ -7,10 +7,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import identities
 from ..operators import leads as ld
 from ..operators import matching as mt
 from ..operators import sales as sl
-from ..functions.periods import LONDON, local_wall
+from ..functions.periods import LONDON, local_wall, month_spine
 from ..session import new_work_path
 from ..sinks.tables import append_snapshot, read_kpi_table, replace_window, upsert_table, write_table
 from ..sources.tables import read_table
@@ -196,3 +197,22 @@ def run_lead_booking_cohorts(spark: SparkSession, leads: DataFrame, qualified: D
 def lead_booking_cohorts(spark, tables_dir) -> DataFrame:
     return run_lead_booking_cohorts(spark, read_table(spark, tables_dir, "leads"), _qualified(spark, tables_dir),
                                     new_work_path(spark, "lead_cohorts"))
+
+
+def lead_response_conversion(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
+    leads = read_table(spark, tables_dir, "leads")
+    calls = ld.outbound_calls(read_table(spark, tables_dir, "contact_tasks"), read_table(spark, tables_dir, "roster"), end + dt.timedelta(days=1))
+    timed = ld.business_time_to_call(ld.attribute_calls(ld.scoped_leads(leads, LEAD_PIPELINE, start, end), calls))
+    return ld.lead_response_conversion(timed, ld.booked_leads(leads, _qualified(spark, tables_dir)), month_spine(spark, start, end))
+
+
+def customer_identities(spark, tables_dir) -> DataFrame:
+    return identities.customer_identities(*[read_table(spark, tables_dir, name) for name in ("deals", "leads", "match_requests")])
+
+
+def match_customers(spark, tables_dir) -> DataFrame:
+    return mt.match_customers(read_table(spark, tables_dir, "match_requests"), read_table(spark, tables_dir, "deals"))
+
+
+def match_by_name(spark, tables_dir) -> DataFrame:
+    return mt.match_by_name(read_table(spark, tables_dir, "match_requests").where("name IS NOT NULL"), read_table(spark, tables_dir, "deals"))

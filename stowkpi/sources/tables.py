@@ -53,6 +53,8 @@ SCHEMAS: dict[str, str] = {
                          "ends_at double, text string"),
     "judgements": ("judgement_id bigint, ticket_id bigint, judged_at timestamp, rag string, lane string, "
                    "action string, reason string, note_draft string"),
+    "match_requests": "request_id bigint, listing_id string, email string, phone string, name string",
+    "approvals": "id bigint, processed_at timestamp, month string, supplier string, outcome string",
     "weekly_boards": ("board_id bigint, site string, updated_at timestamp, weeks array<date>, "
                       "metrics array<struct<section:string,metric:string,values:array<string>>>"),
 }
