@@ -9,6 +9,7 @@ grouped pass over that set; periods without invoices come from a spine.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -28,14 +29,14 @@ HEADER_COLUMNS = ["invoice_id", "invoice_number", "customer_id", "customer_name"
                   "invoice_date", "last_payment_date", "total", "balance", "promotion", "updated_at"]
 
 
-def current_invoices(invoices: DataFrame, with_lines: bool = False) -> DataFrame:
+def current_invoices(invoices: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """One row per invoice_id: the extract row with the greatest ``updated_at``.
 
-    Only the header columns are carried unless ``with_lines``: the reduction
+    Only the header columns and those in ``more`` are carried: the reduction
     keeps whole rows in one struct, which would otherwise stop the scan from
     pruning the line-item arrays that most reports never read.
     """
-    cols = [c for c in invoices.columns if with_lines or c in HEADER_COLUMNS]
+    cols = [c for c in invoices.columns if c in HEADER_COLUMNS or c in more]
     return latest_per_key(invoices.select(*cols), "invoice_id", "updated_at")
 
 

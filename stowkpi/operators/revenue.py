@@ -112,59 +112,67 @@ def _line_text(line: str) -> str:
     return f"lower(concat(coalesce({line}.name, ''), ' ', coalesce({line}.description, '')))"
 
 
+def _sum_lines(lines: str, amount: str, kind: str) -> str:
+    return f"aggregate({lines}, CAST(0 AS {kind}), (acc, l) -> CAST(acc + {amount} AS {kind}))"
+
+
+def line_sums(invoices: DataFrame, wanted: Sequence[str], fee_rules: Sequence[tuple[str, str]] = FEE_RULES,
+              product: str = ADDON_PRODUCT) -> DataFrame:
+    """Replace the line items of every extract row by the sums that a report needs of them.
+
+    Do this before the extract is reduced to current invoices: the sums are a few
+    numbers, while line items would go through the shuffle whole. ``wanted`` names
+    any of
+
+    - fees: lines and amount per fee type. A line matches a fee when its lower-cased
+      name and description contain the fee's phrase; one line can match several;
+    - promo_cost: (list rate - charged rate) x quantity where the list rate is
+      higher; a quantity of 0 or NULL counts as 1;
+    - addon_gross: the add-on's revenue (case and spaces matter).
+    """
+    fees = []
+    for _, phrase in fee_rules:
+        hits = f"filter(line_items, l -> contains({_line_text('l')}, {q(phrase)}))"
+        fees.append(f"named_struct('lines', size({hits}), 'amount', {_sum_lines(hits, 'coalesce(l.item_total, 0)', 'decimal(28,2)')})")
+    discount = ("CASE WHEN l.rate IS NOT NULL AND l.list_rate IS NOT NULL AND l.list_rate > l.rate "
+                "THEN (l.list_rate - l.rate) * CASE WHEN l.quantity IS NULL OR l.quantity = 0 THEN 1 ELSE l.quantity END ELSE 0 END")
+    addon = f"filter(line_items, l -> l.name = {q(product)} OR ((l.name IS NULL OR l.name = '') AND l.description = {q(product)}))"
+    sums = {"fees": f"array({', '.join(fees)})", "promo_cost": _sum_lines("line_items", discount, "decimal(38,4)"),
+            "addon_gross": _sum_lines(addon, "coalesce(l.item_total, 0)", "decimal(28,2)")}
+    known = invoices.withColumn("line_items", E("coalesce(line_items, array())"))
+    return known.selectExpr(*[c for c in invoices.columns if c != "line_items"], *[f"{sums[name]} AS {name}" for name in wanted])
+
+
 def fees_monthly(invoices: DataFrame, start: dt.date, end: dt.date,
                  fee_rules: Sequence[tuple[str, str]] = FEE_RULES) -> DataFrame:
-    """Count and sum of fee lines per invoice month and fee type.
+    """Count and sum of fee lines per invoice month and fee type, from invoices with ``fees`` (see ``line_sums``).
 
-    A line matches a fee when its lower-cased name and description contain the
-    fee's phrase; one line can match several fees. Every month with at least
-    one invoice has a row per fee. Lines are matched inside each invoice's
-    array, so the only shuffle is the final (month, fee) aggregation.
+    Every month with at least one invoice has a row per fee.
     """
-    fees = ", ".join(f"named_struct('fee', {q(n)}, 'phrase', {q(p)})" for n, p in fee_rules)
-    per_invoice = (invoices.where(f"invoice_date >= {d(month_start(start))} AND invoice_date < {d(add_months(month_start(end), 1))}")
-                   .selectExpr(f"{month_of('invoice_date')} AS month", "line_items",
-                               f"explode(array({fees})) AS f")
-                   .selectExpr("month", "f.fee AS fee",
-                               f"filter(coalesce(line_items, array()), l -> contains({_line_text('l')}, f.phrase)) AS hits"))
-    return (per_invoice.groupBy("month", "fee")
-            .agg(E("CAST(sum(size(hits)) AS bigint) AS lines"),
-                 E(f"CAST(coalesce(sum(aggregate(hits, CAST(0 AS decimal(28,2)), "
-                   f"(acc, l) -> CAST(acc + coalesce(l.item_total, 0) AS decimal(28,2)))), 0) AS {MONEY}) AS amount")))
+    names = sql_array([name for name, _ in fee_rules])
+    return (invoices.where(f"invoice_date >= {d(month_start(start))} AND invoice_date < {d(add_months(month_start(end), 1))}")
+            .selectExpr(f"{month_of('invoice_date')} AS month", "posexplode(fees) AS (place, fee)")
+            .groupBy("month", "place").agg(E("CAST(sum(fee.lines) AS bigint) AS lines"), E(f"CAST(sum(fee.amount) AS {MONEY}) AS amount"))
+            .selectExpr("month", f"get({names}, place) AS fee", "lines", "amount"))
 
 
 def promo_cost_monthly(invoices: DataFrame) -> DataFrame:
-    """Discount given on promotional invoices per invoice month.
-
-    Per line: (list rate - charged rate) x quantity when the list rate is
-    higher; a quantity of 0 or NULL counts as 1.
-    """
-    cost = ("aggregate(coalesce(line_items, array()), CAST(0 AS decimal(38,4)), (acc, l) -> "
-            "CAST(acc + CASE WHEN l.rate IS NOT NULL AND l.list_rate IS NOT NULL AND l.list_rate > l.rate "
-            "THEN (l.list_rate - l.rate) * CASE WHEN l.quantity IS NULL OR l.quantity = 0 THEN 1 ELSE l.quantity END "
-            "ELSE 0 END AS decimal(38,4)))")
+    """Discount given on promotional invoices per invoice month, from invoices with ``promo_cost`` (see ``line_sums``)."""
     return (invoices.where("promotion = true AND invoice_date IS NOT NULL")
             .groupBy(E(f"{month_of('invoice_date')} AS month"))
-            .agg(E("count(1) AS promo_invoices"), E(f"CAST(round(sum({cost}), 2) AS {MONEY}) AS promo_cost")))
-
-
-def addon_line_revenue(invoices: DataFrame, product: str = ADDON_PRODUCT) -> str:
-    """Expression: the add-on's line revenue of an invoice (case and spaces matter)."""
-    return (f"aggregate(filter(coalesce(line_items, array()), l -> l.name = {q(product)} OR "
-            f"((l.name IS NULL OR l.name = '') AND l.description = {q(product)})), "
-            f"CAST(0 AS decimal(28,2)), (acc, l) -> CAST(acc + coalesce(l.item_total, 0) AS decimal(28,2)))")
+            .agg(E("count(1) AS promo_invoices"), E(f"CAST(round(sum(promo_cost), 2) AS {MONEY}) AS promo_cost")))
 
 
-def addon_monthly(qualified: DataFrame, invoices: DataFrame, start: dt.date, end: dt.date,
-                  product: str = ADDON_PRODUCT) -> DataFrame:
-    """Add-on uptake of qualified deals per creation month beside its line revenue net of VAT."""
+def addon_monthly(qualified: DataFrame, invoices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Add-on uptake of qualified deals per creation month beside its line revenue net of VAT,
+    from invoices with ``addon_gross`` (see ``line_sums``)."""
     lo, hi = d(month_start(start)), d(add_months(month_start(end), 1))
     deals = (qualified.where(f"created_at >= CAST({lo} AS timestamp) AND created_at < CAST({hi} AS timestamp)")
              .groupBy(E(f"{month_of('created_at')} AS month"))
              .agg(E("count(1) AS deals"), E("count_if(took_addon = true) AS addon_deals")))
     revenue = (invoices.where(f"invoice_date >= {lo} AND invoice_date < {hi}")
                .groupBy(E(f"{month_of('invoice_date')} AS month"))
-               .agg(E(f"sum({addon_line_revenue(invoices, product)}) AS gross")))
+               .agg(E("sum(addon_gross) AS gross")))
     out = month_spine(qualified.sparkSession, start, end).join(deals, "month", "left").join(revenue, "month", "left")
     return out.selectExpr(
         "month", "CAST(coalesce(deals, 0) AS bigint) AS deals",

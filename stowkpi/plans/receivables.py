@@ -23,8 +23,8 @@ def _base(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
 
 
 def dedupe_invoice_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inv = rc.current_invoices(read_table(spark, tables_dir, "invoices"), with_lines=True)
-    return inv.drop("currency_code")
+    inv = rc.current_invoices(read_table(spark, tables_dir, "invoices"), ["line_items"])
+    return inv
 
 
 def classify_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:

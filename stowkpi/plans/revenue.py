@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.exprs import MONEY, E
-from ..functions.periods import add_months, month_spine, month_start
+from ..functions.periods import add_months, d, month_of, month_spine, month_start
 from ..operators import revenue as rv
 from ..operators import sales as sl
 from ..operators.receivables import current_invoices
@@ -18,8 +18,14 @@ from ..sources.tables import read_table
 from .calendar import AS_OF, MTD_ANCHOR, REPORT_START, WEEK_CURRENT, WEEK_PRIOR
 
 
-def _invoices(spark: SparkSession, tables_dir: str, with_lines: bool = False) -> DataFrame:
-    return current_invoices(read_table(spark, tables_dir, "invoices"), with_lines)
+def _with_sums(invoices: DataFrame, *sums: str) -> DataFrame:
+    """Current invoices with sums of their lines, made before the extract is reduced."""
+    return current_invoices(rv.line_sums(invoices, sums), sums)
+
+
+def _invoices(spark: SparkSession, tables_dir: str, *sums: str) -> DataFrame:
+    invoices = read_table(spark, tables_dir, "invoices")
+    return _with_sums(invoices, *sums) if sums else current_invoices(invoices)
 
 
 def _qualified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,15 +45,15 @@ def space_flow_monthly(spark, tables_dir, start: dt.date = REPORT_START, end: dt
 
 
 def fees_monthly(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
-    return rv.fees_monthly(_invoices(spark, tables_dir, True), start, end)
+    return rv.fees_monthly(_invoices(spark, tables_dir, "fees"), start, end)
 
 
 def promo_cost_monthly(spark, tables_dir) -> DataFrame:
-    return rv.promo_cost_monthly(_invoices(spark, tables_dir, True))
+    return rv.promo_cost_monthly(_invoices(spark, tables_dir, "promo_cost"))
 
 
 def addon_monthly(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date = AS_OF) -> DataFrame:
-    return rv.addon_monthly(_qualified(spark, tables_dir), _invoices(spark, tables_dir, True), start, end)
+    return rv.addon_monthly(_qualified(spark, tables_dir), _invoices(spark, tables_dir, "addon_gross"), start, end)
 
 
 def mtd_yoy(spark, tables_dir, anchor: dt.date = MTD_ANCHOR) -> DataFrame:
@@ -82,7 +88,7 @@ def metric_yoy(spark, tables_dir, start: dt.date = REPORT_START, end: dt.date =
 
 def monthly_table(invoices: DataFrame, deals: DataFrame, jobs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The monthly revenue, space, fee and transport table, one row per month."""
-    cur = current_invoices(invoices, with_lines=True)
+    cur = _with_sums(invoices, "fees")
     qualified = sl.qualify_deals(deals)
     money = rv.revenue_monthly(cur, start, end)
     space = rv.space_flow_monthly(qualified, start, end)
@@ -116,7 +122,7 @@ def bookings_months(deals: DataFrame, invoices: DataFrame, months: DataFrame, st
                     as_of: dt.date, ahead: int = 3) -> DataFrame:
     """Bookings, move-ins and add-ons recomputed in full for the given months."""
     qualified = sl.qualify_deals(deals)
-    cur = current_invoices(invoices, with_lines=True)
+    cur = _with_sums(invoices, "addon_gross")
     booked = (sl.bookings_monthly(qualified, as_of).groupBy("month")
               .agg(E("sum(bookings) AS booked"), E("sum(area) AS booked_area")))
     entering = sl.entering_monthly(qualified, start, as_of, ahead).toDF("month", "entering", "entering_area")
@@ -134,8 +140,13 @@ def run_bookings_refresh(spark: SparkSession, deals: DataFrame, invoices: DataFr
                          start: dt.date, as_of: dt.date, ahead: int = 3) -> bool:
     """Incremental job: months touched by recent deal edits are recomputed in full and
     upserted by month. An empty change set leaves the table unchanged."""
-    dirty = sl.dirty_months(deals, start, as_of, ahead).select("month").distinct()
-    changed = bookings_months(deals, invoices, dirty, start, as_of, ahead)
+    dirty = [row.month for row in sl.dirty_months(deals, start, as_of, ahead).select("month").distinct().collect()]
+    months = ", ".join(d(month) for month in dirty)
+    booked_or_moved = deals.where(f"{month_of('created_at')} IN ({months}) OR trunc(move_in, 'month') IN ({months})")
+    # All versions of the invoices that have one in these months: the newest may have another date.
+    touched = invoices.where(f"trunc(invoice_date, 'month') IN ({months})").select("invoice_id").distinct()
+    versions = invoices.join(touched, "invoice_id", "left_semi")
+    changed = bookings_months(booked_or_moved, versions, spark.createDataFrame([(month,) for month in dirty], "month date"), start, as_of, ahead)
     return upsert_table(spark, target, changed, ["month"])
 
 

@@ -46,3 +46,10 @@ def test_roster_mapping_adds_no_join(spark, sf001):
 def test_thread_limits_before_the_shuffle(spark, sf001):
     plan = plan_of(helpdesk.ticket_thread(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("report", [revenue.fees_monthly, revenue.promo_cost_monthly, revenue.addon_monthly])
+def test_line_items_stay_in_the_scan(spark, sf001, report):
+    plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert any("line_items" in step and "Relation" in step for step in plan)
+    assert not any("line_items" in step for step in plan if "Aggregate" in step or "Join" in step)

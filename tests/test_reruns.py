@@ -99,3 +99,20 @@ def test_entities_are_decoded_once(spark):
     frame = spark.createDataFrame(list(enumerate(bodies)), "message_id int, body_html string")
     found = {row.message_id: row.excerpt for row in helpdesk.clean_message_html(frame).collect()}
     assert found == {0: "&lt;b> &#65; A &bogus; &#1114112;", 1: "a & b"}
+
+
+def test_bookings_of_dirty_months_equal_a_full_run(spark, sf01, tmp_path):
+    from stowkpi.plans import revenue
+    from stowkpi.sources.tables import read_table
+
+    deals, invoices = read_table(spark, sf01, "deals"), read_table(spark, sf01, "invoices")
+    # Made up for the test: the newest version of some invoices of June has a date in July.
+    moved = invoices.where("invoice_date >= DATE'2026-06-01' AND invoice_id % 3 = 0").withColumn("updated_at", F.lit(dt.datetime(2027, 1, 1))) \
+        .withColumn("invoice_date", F.lit(dt.date(2026, 7, 3)))
+    start, end = dt.date(2025, 1, 1), dt.date(2026, 6, 30)
+    target = str(tmp_path / "bookings")
+    revenue.run_bookings_refresh(spark, deals, invoices.unionByName(moved), target, start, end)
+    found = {row.month: tuple(row) for row in read_kpi_table(spark, target).collect()}
+    months = spark.createDataFrame([(month,) for month in found], "month date")
+    whole = revenue.bookings_months(deals, invoices.unionByName(moved), months, start, end)
+    assert found == {row.month: tuple(row) for row in whole.collect()} and len(found) > 3
