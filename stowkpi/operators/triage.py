@@ -4,19 +4,21 @@ theme and partner tags, owner assignment and feed merging.
 Judgements normally come from a reviewing model, as a table of
 (ticket_id, rag, lane, action, reason, note_draft). ``rule_judgements``
 derives the same table from the rule score when no model is used.
-Assignment is a rank join of waiting tickets to agent slots, so no loop over
-tickets is needed.
+Waiting tickets are dealt to the least-loaded member in runs, side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import E, contains_any, pct, q, sql_list
-from ..functions.ranking import global_positions, positions_within
+from ..functions.ranking import global_positions
+from ..sinks.work import materialise
 
 # Ordered theme rules: the first theme with a phrase in the subject, reason or last message wins.
 THEME_RULES: list[tuple[str, list[str]]] = [
@@ -39,6 +41,8 @@ STAKES_RULES: list[tuple[int, list[str]]] = [
     (5, ["overcharged", "refund", "complaint"]),   # money or goodwill to give back
     (3, ["cancel", "unhappy", "delay", "late"]),   # a customer who may leave
 ]
+# Tickets that one task deals out to the roster at a time.
+DEALT_AT_ONCE = 100_000
 SEVERITY_TAGS = ["rag-red", "rag-amber", "rag-blue", "rag-green"]
 LANE_TAGS = ["lane-log", "lane-reply", "lane-action"]
 OPEN_STATUSES = (2, 3, 10, 11)
@@ -224,50 +228,111 @@ def assign_round_robin(judged: DataFrame, roster: DataFrame, cap: int | None = 2
     return held.selectExpr("ticket_id", "responder AS agent").unionByName(dealt)
 
 
-def assign_least_loaded(feed: DataFrame, roster: DataFrame, as_of_sql: str) -> DataFrame:
+def _filled(loads: list[int], tickets: int) -> list[int]:
+    """Loads after ``tickets`` more, each to the lowest load; of equal ones, the first."""
+    low, high = min(loads), min(loads) + tickets
+    while low < high:  # the highest level up to which the tickets fill all loads
+        level = (low + high + 1) // 2
+        low, high = (level, high) if sum(max(0, level - load) for load in loads) <= tickets else (low, level - 1)
+    left = tickets - sum(max(0, low - load) for load in loads)
+    filled = []
+    for load in loads:
+        more = load <= low and left > 0
+        left -= more
+        filled.append(max(load, low) + more)
+    return filled
+
+
+def deal_in_turn(queues: Sequence[str], members: dict[str, list[int]], loads: dict[str, list[int]], total: list[int]) -> list[int]:
+    """The member for each ticket, given the queues of tickets in the order they are dealt.
+
+    ``members`` lists a queue's members, best position first; ``loads`` has their
+    tickets in that queue, ``total`` those in all. Both rise with every ticket.
+    """
+    loads, total = {queue: list(own) for queue, own in loads.items()}, list(total)
+    dealt = []
+    for queue in queues:
+        own, staff = loads[queue], members[queue]
+        place = min(range(len(staff)), key=lambda at: (own[at], total[staff[at]], staff[at]))
+        own[place] += 1
+        total[staff[place]] += 1
+        dealt.append(staff[place])
+    return dealt
+
+
+def _dealer(starts: dict[int, tuple[dict[str, list[int]], list[int]]], members: dict[str, list[int]],
+            names: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that deals out one run of tickets, from that run's loads."""
+    def deal(tickets: pd.DataFrame) -> pd.DataFrame:
+        tickets = tickets.sort_values("place")
+        found = deal_in_turn(tickets["queue"].tolist(), members, *starts[tickets["run"].iat[0]])
+        return tickets[["run", "ticket_id", "queue"]].assign(agent=[names[at] for at in found])
+    return deal
+
+
+def assign_least_loaded(feed: DataFrame, roster: DataFrame, as_of_sql: str, run_length: int = DEALT_AT_ONCE) -> DataFrame:
     """Give each unowned open ticket to the queue member with the fewest tickets in
-    that queue, then the fewest overall, then the lowest roster position.
-
-    Within a queue, tickets are ranked red, amber, green, then longest idle,
-    then id. Each member offers slots k = 0, 1, ...; slot k has the key
-    (queue load + k, total load + k, position), and sorting all slots by that
-    key reproduces taking tickets one at a time. A member needs slots only
-    below the level L at which the queue's tickets are used up, so slots are
-    generated per member up to L (computed exactly from the sorted loads),
-    about one per waiting ticket plus one per member. A queue with no members
-    is served by the whole roster.
+    that queue, then the fewest overall, then the lowest roster position, then by name.
+
+    Tickets of all queues are taken in one order: red, amber, green, then longest
+    idle, then id. Each raises its member's loads before the next is taken. A queue
+    with no members is served by the whole roster.
+
+    That order is cut into runs of ``run_length`` tickets, which are dealt side by
+    side. How many tickets of each queue came before a run is known; who got the
+    last of them, up to one each, is guessed at first. Runs whose guess turns out
+    wrong are dealt again from where the run before them ended, until all agree.
+    Only the staff's loads per queue and run reach the driver.
     """
-    members = roster.selectExpr("agent", "position", "explode(coalesce(queues, array())) AS queue").distinct()
-    agents = roster.groupBy("agent").agg(E("min(position) AS position"))
-    loads = feed.where("responder IS NOT NULL").groupBy(E("responder AS agent"), "queue").agg(E("count(1) AS qload"))
-    total = loads.groupBy("agent").agg(E("sum(qload) AS tload"))
+    spark = feed.sparkSession
     waiting = feed.where("responder IS NULL AND queue IS NOT NULL").selectExpr(
-        "ticket_id", "queue", f"array_position(array('red', 'amber', 'green'), severity) AS sev",
+        "ticket_id", "queue", "array_position(array('red', 'amber', 'green'), severity) AS sev",
         f"unix_micros({as_of_sql}) - unix_micros(updated_at) AS idle")
-    queues = waiting.groupBy("queue").agg(E("count(1) AS n"))
-    staffed = queues.join(members, "queue", "left")
-    covered = staffed.where("agent IS NOT NULL").select("queue", "agent")
-    open_queues = staffed.where("agent IS NULL").select("queue").distinct()
-    everyone = agents.agg(E("collect_list(agent)")).scalar()
-    serving = covered.unionByName(open_queues.withColumn("_all", everyone).selectExpr("queue", "explode(_all) AS agent"))
-    cand = (serving.join(agents, "agent").join(loads, ["agent", "queue"], "left").join(total, "agent", "left")
-            .join(queues, "queue")
-            .selectExpr("queue", "agent", "position", "coalesce(qload, 0) AS q", "coalesce(tload, 0) AS t", "n"))
-    # Water level: the smallest L with sum over members of max(0, L - q + 1) >= n.
-    by_load = cand.selectExpr(
-        "*", "row_number() OVER (PARTITION BY queue ORDER BY q, agent) AS j",
-        "sum(q) OVER (PARTITION BY queue ORDER BY q, agent ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS qsum",
-        "lead(q) OVER (PARTITION BY queue ORDER BY q, agent) AS q_next")
-    level = by_load.selectExpr(
-        "queue", "CAST(ceil((n + qsum) / j) - 1 AS bigint) AS lvl",
-        "q", "q_next").where("lvl >= q AND (q_next IS NULL OR lvl < q_next)").groupBy("queue").agg(E("min(lvl) AS lvl"))
-    slots = (cand.join(level, "queue")
-             .where("lvl - q + 1 > 0")
-             .selectExpr("queue", "agent", "position", "q", "t", "explode(sequence(0, lvl - q)) AS k")
-             .selectExpr("queue", "agent", "position", "q + k AS qk", "t + k AS tk"))
-    slots = positions_within(slots, ["queue"], [E("qk"), E("tk"), E("position"), E("agent")], "rank")
-    ranked = positions_within(waiting, ["queue"], [E("sev"), E("idle").desc(), E("ticket_id")], "rank")
-    return ranked.join(slots, ["queue", "rank"]).select("ticket_id", "queue", "agent")
+    placed = global_positions(waiting, [E("sev"), E("idle").desc(), E("ticket_id")], "place") \
+        .selectExpr("ticket_id", "queue", "place", f"(place - 1) div {run_length} AS run")
+    staff = roster.selectExpr("agent", "position", "explode_outer(queues) AS queue").groupBy("agent").agg(
+        E("min(position) AS position"), E("collect_set(queue) AS queues")).orderBy("position", "agent").collect()
+    names = [row.agent for row in staff]
+    open_now = {(row.responder, row.queue): row.n for row in feed.join(roster.selectExpr("agent AS responder").distinct(), "responder")
+                .groupBy("responder", "queue").agg(E("count(1) AS n")).collect()}
+    counts: dict[int, dict[str, int]] = {}
+    for row in placed.groupBy("run", "queue").count().collect():
+        counts.setdefault(row.run, {})[row.queue] = row["count"]
+    runs = sorted(counts)
+    if not names or not runs:
+        return waiting.limit(0).selectExpr("ticket_id", "queue", "CAST(NULL AS string) AS agent")
+    queues = sorted({queue for own in counts.values() for queue in own})
+    members = {queue: [at for at, row in enumerate(staff) if queue in row.queues] or list(range(len(staff))) for queue in queues}
+
+    def with_total(loads: dict[str, list[int]]) -> tuple[dict[str, list[int]], list[int]]:
+        total = [sum(n for (agent, _), n in open_now.items() if agent == name) for name in names]
+        for queue, own in loads.items():
+            for at, load in zip(members[queue], own):
+                total[at] += load - open_now.get((names[at], queue), 0)
+        return loads, total
+
+    loads = {queue: [open_now.get((names[at], queue), 0) for at in own] for queue, own in members.items()}
+    starts = {}
+    for run in runs:
+        starts[run] = loads
+        loads = {queue: _filled(own, counts[run].get(queue, 0)) for queue, own in loads.items()}
+
+    ends: dict[int, dict[str, list[int]]] = {}
+    dealt: list[tuple[set[int], DataFrame]] = []
+    again = set(runs)
+    while again:
+        deal = _dealer({run: with_total(starts[run]) for run in again}, members, names)
+        result = materialise(placed.where(F.col("run").isin(*again)).groupBy("run").applyInPandas(
+            deal, "run bigint, ticket_id bigint, queue string, agent string"), "assignments")
+        dealt = [(kept - again, frame) for kept, frame in dealt] + [(again, result)]
+        got = {(row.run, row.queue, row.agent): row["count"] for row in result.groupBy("run", "queue", "agent").count().collect()} if len(runs) > 1 else {}
+        for run in again:
+            ends[run] = {queue: [load + got.get((run, queue, names[at]), 0) for at, load in zip(members[queue], own)]
+                         for queue, own in starts[run].items()}
+        again = {run for before, run in zip(runs, runs[1:]) if starts[run] != ends[before]}
+        starts |= {run: ends[before] for before, run in zip(runs, runs[1:]) if run in again}
+    frames = [frame.where(F.col("run").isin(*kept)) for kept, frame in dealt if kept]
+    return reduce(DataFrame.unionByName, frames).select("ticket_id", "queue", "agent")
 
 
 def audit_assignments(plan: DataFrame, tickets: DataFrame, roster: DataFrame,
