@@ -264,12 +264,6 @@ def grade_kpis(metrics: DataFrame, bands: dict[str, tuple[float, float, bool]] =
     return metrics.selectExpr("*", f"CASE {' '.join(whens)} END AS band")
 
 
-def mention_rate_level(value: str) -> str:
-    """Six levels of a pitch mention rate: 0, under 10, 20, 35, 50, and the rest."""
-    return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {value} = 0 THEN 0 WHEN {value} < 10 THEN 1 "
-            f"WHEN {value} < 20 THEN 2 WHEN {value} < 35 THEN 3 WHEN {value} < 50 THEN 4 ELSE 5 END")
-
-
 def service_windows(tasks: DataFrame, roster: DataFrame, windows: dict[str, tuple[dt.date, dt.date]]) -> DataFrame:
     """Calls and chats per named window and agent, and for the whole team.
 

@@ -1,5 +1,5 @@
 """Report-level helpers: supplier approval outcomes, report slicing, the latest
-periods of a report, and time normalisation and period labelling of raw rows.
+periods of a report, reads of a range of time, times written as text and named windows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import E, pct, q
-from ..functions.periods import LONDON, add_months, d, daily_window, local_wall, monday_of, month_start, saturday_of
+from ..functions.periods import LONDON, add_months, d, daily_window, local_wall, month_start
 
 OUTCOMES = ["approved", "manual", "rejected"]
 
@@ -145,12 +145,3 @@ def named_window(window: str, run_date: dt.date, n: int = 1) -> tuple[dt.date, d
         first = month_start(run_date)
         return add_months(first, -n), first - dt.timedelta(days=1)
     raise ValueError(f"unknown window {window!r}")
-
-
-def assign_periods(df: DataFrame, time_col: str, window: str, as_of: dt.date, n: int = 1) -> DataFrame:
-    """Label rows with day, Monday week, Saturday week and month, and keep a named window."""
-    lo, hi = named_window(window, as_of, n)
-    labelled = df.selectExpr("*", f"to_date({time_col}) AS day", f"{monday_of(time_col)} AS week_mon",
-                             f"{saturday_of(time_col)} AS week_sat", f"trunc(to_date({time_col}), 'month') AS month")
-    return labelled.where(f"{time_col} >= CAST({d(lo)} AS timestamp) AND "
-                          f"{time_col} < CAST(date_add({d(hi)}, 1) AS timestamp)")
