@@ -5,8 +5,8 @@
   table with one row per partition) to each row's place in its range.
 - ``pick_by_rank`` returns, per group, the value at a zero-based rank of the
   sorted values (the report's p90, median and p80 picks, which interpolate
-  nothing). It works on a histogram of (group, value) counts, so a hot group
-  is reduced by partial aggregation before anything is sorted.
+  nothing). It counts values in ranges over many tasks and sorts only the range
+  that holds the rank.
 """
 
 from __future__ import annotations
@@ -65,17 +65,46 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
             .drop("_global", "_before"))
 
 
+PIVOTS = 64    # ranges per group and narrowing step
+
+
+def _range_of_rank(hist: DataFrame, value_col: str, rank_of_n: Callable[[Column], Column]) -> DataFrame:
+    """Per ``_group``, the value range (``_lo`` to ``_hi``) that holds the wanted rank.
+
+    ``hist`` has one row per group and value with its count ``_k``. Approximate
+    quantiles cut a group's distinct values into ranges of about the same size;
+    what is returned about the range comes from exact counts: its bounds, the
+    number of values ``_before`` it and the rank ``_target``. So the quantiles
+    decide only how small the range is, never the result.
+    """
+    cuts = F.array(*[F.lit(i / PIVOTS) for i in range(1, PIVOTS)])
+    pivots = hist.groupBy("_group").agg(F.percentile_approx(value_col, cuts, 1000).alias("_pivots"))
+    ranges = (hist.join(pivots, "_group")
+              .withColumn("_range", F.size(F.filter("_pivots", lambda pivot: pivot < F.col(value_col))))
+              .groupBy("_group", "_range")
+              .agg(F.sum("_k").alias("_k"), F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi")))
+    # At most PIVOTS rows per group from here on.
+    group = Window.partitionBy("_group")
+    ranges = (ranges.withColumn("_before", F.sum("_k").over(group.orderBy("_range")) - F.col("_k"))
+              .withColumn("_target", rank_of_n(F.sum("_k").over(group))))
+    return (ranges.where("_before <= _target AND _target < _before + _k")
+            .select("_group", "_lo", "_hi", "_before", "_target"))
+
+
 def pick_by_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
                  rank_of_n: Callable[[Column], Column], name: str) -> DataFrame:
-    """Per group, the value at zero-based rank ``rank_of_n(n)`` of its sorted non-NULL values."""
-    values = df.where(F.col(value_col).isNotNull())
-    hist = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_k"))
-    w = Window.partitionBy(*group_cols).orderBy(value_col)
-    hist = (hist.withColumn("_upto", F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_n", F.sum("_k").over(Window.partitionBy(*group_cols))))
-    target = rank_of_n(F.col("_n"))
-    hit = hist.where((F.col("_upto") - F.col("_k") <= target) & (target < F.col("_upto")))
-    return hit.select(*group_cols, F.col(value_col).alias(name))
+    """Per group, the value at zero-based rank ``rank_of_n(n)`` of its sorted non-NULL values.
+
+    Only the range of values around the rank is sorted, so no task meets all
+    values of a large group.
+    """
+    hist = (df.where(F.col(value_col).isNotNull()).groupBy(F.struct(*group_cols).alias("_group"), value_col)
+            .agg(F.count(F.lit(1)).alias("_k")))
+    near = (hist.join(_range_of_rank(hist, value_col, rank_of_n), "_group")
+            .where(F.col(value_col).between(F.col("_lo"), F.col("_hi"))))
+    upto = F.col("_before") + F.sum("_k").over(Window.partitionBy("_group").orderBy(value_col))
+    hit = near.withColumn("_upto", upto).where("_upto - _k <= _target AND _target < _upto")
+    return hit.select("_group.*", F.col(value_col).alias(name))
 
 
 def p90_rank(n: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import E
@@ -44,77 +44,31 @@ def union_first_wins(frames: Sequence[DataFrame], key: str) -> DataFrame:
     return best.selectExpr(*[f"_row.{c} AS {c}" for c in cols])
 
 
-def roster_keys(roster: DataFrame) -> tuple[Column, Column]:
-    """(key map, prefix lengths) of a roster, as scalar subqueries.
-
-    The map holds ``E:<raw_name>`` for exact names and ``P:<raw_name>`` for
-    prefixes, each to (position, agent, team); the lengths are those of the
-    prefix names. Both are computed once per query and shipped to every task,
-    which suits a staff dimension of a few hundred rows.
-    """
-    keyed = roster.selectExpr(
-        "concat(CASE WHEN match = 'prefix' THEN 'P:' ELSE 'E:' END, raw_name) AS k",
-        "named_struct('position', position, 'agent', agent, 'team', team) AS v")
-    key_map = keyed.agg(E("map_from_entries(collect_list(struct(k, v)))")).scalar()
-    lengths = roster.where("match = 'prefix'").agg(E("array_sort(collect_set(length(raw_name)))")).scalar()
-    return key_map, lengths
-
-
-def roster_match(name: Column, key_map: Column, lengths: Column) -> Column:
-    """The best roster entry (lowest position) for a raw name, or NULL.
-
-    A name maps when it equals an exact raw name or begins with a prefix raw
-    name; case and spaces count. The candidates are the name itself and its
-    leading characters at each prefix length, looked up in the key map, all
-    within the row: no join and no shuffle of the facts.
-    """
-    prefixes = F.transform(F.coalesce(lengths, F.array().cast("array<int>")),
-                           lambda n: F.concat(F.lit("P:"), name.substr(F.lit(1), n)))
-    candidates = F.concat(F.array(F.concat(F.lit("E:"), name)), prefixes)
-    hits = F.filter(F.transform(candidates, lambda k: F.try_element_at(key_map, k)), lambda v: v.isNotNull())
-    return F.when(name.isNull(), F.lit(None)).otherwise(F.array_min(hits))
-
-
 def map_roster(facts: DataFrame, roster: DataFrame, name_col: str = "worker",
                how: str = "inner") -> DataFrame:
     """Add ``agent`` and ``roster_team`` to facts whose raw name maps; drop the rest.
 
-    With ``how='left'`` unmatched rows are kept with a NULL agent. Of several
-    matching roster rows the lowest ``position`` wins.
+    A name maps when it equals an exact raw name or begins with a prefix raw
+    name; case and spaces count. With ``how='left'`` unmatched rows are kept with
+    a NULL agent. Of several matching roster rows the lowest ``position`` wins.
+    Facts may be a stream.
+
+    Each row is looked up by its whole name and by its first characters, once for
+    every length that a prefix name has. All lookups are equality joins with the
+    same keyed roster, so Spark builds it once and ships it to the tasks while it
+    is small. Only the distinct lengths are read beforehand.
     """
-    key_map, lengths = roster_keys(roster)
-    # Subqueries may not sit inside the lambdas, so they are bound to columns first.
-    bound = facts.withColumns({"_keys": key_map, "_lens": lengths})
-    matched = bound.withColumn("_roster", roster_match(F.col(name_col), F.col("_keys"), F.col("_lens"))).drop(
-        "_keys", "_lens")
+    prefixes = roster.where("match = 'prefix' AND raw_name IS NOT NULL")
+    lengths = sorted(r.n for r in prefixes.selectExpr("length(raw_name) AS n").distinct().collect())
+    keyed = roster.groupBy(E("concat(CASE WHEN match = 'prefix' THEN 'P:' ELSE 'E:' END, raw_name) AS k")).agg(
+        E("min(named_struct('position', position, 'agent', agent, 'team', team)) AS v"))
+    keys = [F.concat(F.lit("E:"), F.col(name_col)), *[F.concat(F.lit("P:"), F.substring(name_col, 1, n)) for n in lengths]]
+    matched = facts
+    for i, key in enumerate(keys):
+        entry = keyed.select(F.col("k").alias(f"_key{i}"), F.col("v").alias(f"_entry{i}"))
+        matched = matched.join(entry, key == F.col(f"_key{i}"), "left").drop(f"_key{i}")
+    entries = [f"_entry{i}" for i in range(len(keys))]
+    matched = matched.withColumn("_roster", F.array_min(F.array(*entries))).drop(*entries)
     if how == "inner":
         matched = matched.where("_roster IS NOT NULL")
     return matched.selectExpr("*", "_roster.agent AS agent", "_roster.team AS roster_team").drop("_roster")
-
-
-MAX_ROSTER_FOR_EXPRESSION = 2000
-
-
-def roster_case(roster: DataFrame, name_col: str = "worker") -> tuple[str, str]:
-    """(agent, team) CASE expressions resolving a raw name against the roster.
-
-    For streams, where a lookup join cannot pick the lowest position per row:
-    roster rows are listed in position order, so the first matching WHEN is
-    the lowest position. The roster is a staff dimension; its size is checked
-    before it is read into the expression.
-    """
-    size = roster.count()
-    if size > MAX_ROSTER_FOR_EXPRESSION:
-        raise ValueError(f"roster of {size} rows is too large to inline; use map_roster")
-    rows = roster.select("raw_name", "match", "agent", "team", "position").orderBy("position", "raw_name").collect()
-
-    def cond(r) -> str:
-        name = r.raw_name.replace("\\", "\\\\").replace("'", "\\'")
-        return f"startswith({name_col}, '{name}')" if r.match == "prefix" else f"{name_col} = '{name}'"
-
-    def lit(v) -> str:
-        return "NULL" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    agent = "CASE " + " ".join(f"WHEN {cond(r)} THEN {lit(r.agent)}" for r in rows) + " END"
-    team = "CASE " + " ".join(f"WHEN {cond(r)} THEN {lit(r.team)}" for r in rows) + " END"
-    return agent, team

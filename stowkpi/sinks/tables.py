@@ -15,7 +15,8 @@ until the owner of the storage expires them, as with checkpoints.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,23 @@ def read_kpi_table(spark: SparkSession, path: str, schema: StructType | None = N
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+@contextmanager
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows clustered by partition value, so each table partition gets few files.
+
+    As a rebalance, adaptive execution splits a value that holds too many rows
+    across tasks and merges small ones. Streams turn that off for their session,
+    and Spark would ignore the hint, so it is on while the rows are written.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        yield df.hint("rebalance", *partition_by)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+
+
 def _write(df: DataFrame, path: str, partition_by: Sequence[str] | None, keep: Callable[[str], bool] | None = None) -> None:
     """Write rows and publish them, together with the partitions there that ``keep`` accepts by name.
 
@@ -95,10 +113,8 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] | None, keep: C
         df.write.parquet(f"{path}/{name}")
         _publish(spark, path, [name])
         return
-    # Cluster rows by partition value so each table partition gets few
-    # files; as a rebalance, adaptive execution splits a value that holds
-    # too many rows across tasks and merges small ones.
-    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{path}/{name}")
+    with _balanced(df, partition_by) as rows:
+        rows.write.partitionBy(*partition_by).parquet(f"{path}/{name}")
     levels = [""]
     for _ in partition_by:
         levels = [f"{level}/{own}" for level in levels for own in _names(spark, f"{path}/{name}{level}") if "=" in own]
@@ -189,3 +205,22 @@ def append_snapshot(spark: SparkSession, path: str, snapshot: DataFrame,
                     date_col: str = "snapshot_date") -> None:
     """Add dated snapshot rows, replacing any earlier rows for those dates."""
     _write(snapshot, path, [date_col], lambda _: True)
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Add the rows of a stream's micro-batch, once.
+
+    A batch that the table has already is left out, so a stream may repeat its
+    last batch after a crash. Files are split and merged by size. A partitioned
+    table isn't created before it has rows.
+    """
+    spark = df.sparkSession
+    parts = _parts(spark, path) if _newest(spark, path) else []
+    own = f"write=batch{batch_id}-"
+    if any(part.startswith(own) for part in parts):
+        return
+    name = own + uuid.uuid4().hex[:12]
+    with _balanced(df, partition_by) as rows:
+        rows.write.partitionBy(*partition_by).parquet(f"{path}/{name}")
+    if not partition_by or any("=" in entry for entry in _names(spark, f"{path}/{name}")):
+        _publish(spark, path, [*parts, name])

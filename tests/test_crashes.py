@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowkpi.sinks import tables
-from stowkpi.sinks.tables import append_snapshot, read_kpi_table, replace_window, table_exists, upsert_table, write_table
+from stowkpi.sinks.tables import append_batch, append_snapshot, read_kpi_table, replace_window, table_exists, upsert_table, write_table
 from stowkpi.sources.tables import SCHEMAS
 from stowkpi.streaming import jobs
 
@@ -109,3 +109,42 @@ def test_a_batch_of_deals_repeated_after_a_crash(spark, tmp_path, monkeypatch, d
     run(moved, 1)
     found = {row.month.month: (row.booked, row.entering) for row in read_kpi_table(spark, str(tmp_path / "months")).collect()}
     assert found == {1: (1, 0), 2: (0, 0), 4: (0, 1)}
+
+
+def test_a_repeated_batch_is_added_once(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    first, second = (spark.createDataFrame([(n, f"d{n % 2}")], "n int, day string") for n in (1, 3))
+    append_batch(first.limit(0), path, 0, ["day"])
+    assert not table_exists(spark, path)
+    append_batch(first, path, 1, ["day"])
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_publish", killed)
+        with pytest.raises(Killed):
+            append_batch(second, path, 2, ["day"])
+    assert rows(read_kpi_table(spark, path)) == [(1, "d1")]
+    for batch in (2, 2):
+        append_batch(second, path, batch, ["day"])
+    append_batch(first, path, 1, ["day"])
+    assert rows(read_kpi_table(spark, path)) == [(1, "d1"), (3, "d1")]
+
+
+def test_events_are_ingested_once_when_a_batch_dies_between_its_tables(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2026, 3, 1, 12)
+    # Made up: event 1 in two copies, event 2 three days late, event 3 on another day.
+    events = [(1, at, at), (1, at, at), (2, at, at + dt.timedelta(days=3)), (3, at + dt.timedelta(days=1), at + dt.timedelta(days=1))]
+    landing, accepted, late = (str(tmp_path / name) for name in ("landing", "accepted", "late"))
+    rows_of = spark.createDataFrame(events, "event_id bigint, ts timestamp, ingested_at timestamp")
+    spark.createDataFrame([], SCHEMAS["telephony_events"]).unionByName(rows_of, allowMissingColumns=True).write.parquet(landing)
+
+    def run():
+        jobs.run_event_ingest(spark, landing, accepted, late, str(tmp_path / "checkpoint"))
+
+    add = jobs.append_batch
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "append_batch", lambda df, path, *rest: killed() if path == late else add(df, path, *rest))
+        with pytest.raises(Exception, match="Killed"):
+            run()
+    run()
+    run()
+    assert sorted(r.event_id for r in read_kpi_table(spark, accepted).collect()) == [1, 3]
+    assert [r.event_id for r in read_kpi_table(spark, late).collect()] == [2]

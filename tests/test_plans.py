@@ -34,13 +34,16 @@ def test_receivables_scan_skips_line_items(spark, sf001):
     assert "line_items" not in plan
 
 
-def test_roster_mapping_adds_no_join(spark, sf001):
+def test_roster_is_joined_by_keys_and_built_once(spark, sf001):
     from stowkpi.operators.common import map_roster
     from stowkpi.sources.tables import read_table
 
     mapped = map_roster(read_table(spark, sf001, "contact_tasks"), read_table(spark, sf001, "roster"))
-    plan = plan_of(mapped)
-    assert "Join" not in plan and plan.count("contact_tasks") == 1
+    mapped.collect()
+    plan = plan_of(mapped).split("== Initial Plan ==")[0]
+    joins = [line for line in plan.split("\n") if "Join" in line]
+    assert len(joins) == 4 and all("BroadcastHashJoin" in line for line in joins)
+    assert plan.count("ReusedExchange") >= 3 and plan.count("contact_tasks") == 1
 
 
 def test_thread_limits_before_the_shuffle(spark, sf001):
