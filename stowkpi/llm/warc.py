@@ -3,7 +3,9 @@
 A package stores its members uncompressed: ``archive/data.warc.gz``, in which
 every record is a gzip member of its own, and ``indexes/index.jsonl``, which has
 the place of every record. So a reader that knows the ZIP directory can fetch a
-record with one ranged read; nothing is unpacked.
+record with one ranged read; nothing is unpacked. Packages of other writers are
+read as well: archives may have any name in ``archive/``, and lines of an index
+may carry a sort key before their JSON.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import json
 import struct
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +33,7 @@ PACKAGE_BYTES = 64 << 20
 END, END64_LOCATOR, END64, ENTRY, LOCAL = b"PK\5\6", b"PK\6\7", b"PK\6\6", b"PK\1\2", b"PK\3\4"
 FULL_32, FULL_16, ZIP64_FIELD = 0xFFFFFFFF, 0xFFFF, 1
 RANGES_PER_ROW = 256
+GZIP = b"\x1f\x8b"
 
 
 def _record(kind: str, page_id: int | None, url: str | None, html: bytes, first_id: int | None) -> bytes:
@@ -157,48 +161,92 @@ def directory(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return members
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; the first line is the version or status."""
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
 def _parsed(record: bytes) -> dict:
-    head, block = record.split(b"\r\n\r\n", 1)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, payload = block[:int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
-    size = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    response = fields["WARC-Type"] == "response"
-    if response and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
+    """One record of any type. What it doesn't state is null, apart from the size and digest of a payload that it has."""
+    head, _, block = record.partition(b"\r\n\r\n")
+    fields = _fields(head)
+    payload, http = block[:int(fields.get("content-length", len(block)))], {}
+    if fields.get("content-type", "").startswith("application/http"):
+        lines, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(lines)
+    digest = fields.get("warc-payload-digest")
+    if digest and digest.startswith("sha1:"):
+        digest = digest.removeprefix("sha1:")
+    size, kind = http.get("content-length", ""), fields.get("warc-type")
+    if kind == "revisit":
+        size, payload = int(size) if size.isdigit() else None, None
+    else:
+        own, size = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
+        # Writers differ in whether a digest covers a transfer encoding.
+        if digest and len(digest) == len(own) and digest.upper() != own and "transfer-encoding" not in http:
+            raise ValueError(f"the payload of {fields.get('warc-record-id')} is damaged")
+        digest = digest or own
 
     def page(name: str) -> int | None:
-        value = fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
-        return int(value) if value.lstrip("-").isdigit() else None
-    return {"page_id": page("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-            "refers_to": page("WARC-Refers-To"), "payload_bytes": size, "payload_digest": digest,
-            "payload": payload if response else None}
+        value = fields.get(name, "")
+        number = value.removeprefix("<urn:page:").removesuffix(">")
+        return int(number) if number != value and number.lstrip("-").isdigit() else None
+    return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": kind,
+            "refers_to": page("warc-refers-to"), "payload_bytes": size, "payload_digest": digest, "payload": payload,
+            "record_id": fields.get("warc-record-id"), "refers_to_record": fields.get("warc-refers-to")}
 
 
 RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                    ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+                    ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
+                    ("record_id", pa.string()), ("refers_to_record", pa.string())])
+
+
+def _places(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    """(offset in the file, length) of every record that the package's indexes name, in their order.
+
+    An index is a member of ``indexes/`` with a JSON object per line, gzipped or
+    not: ``offset``, ``length`` and, if there are several archives, ``filename``.
+    """
+    members = directory(file)
+    archives = {name.removeprefix("archive/"): at for name, (at, _) in members.items()
+                if name.startswith("archive/") and name.endswith((".warc", ".warc.gz"))}
+    indexes = [place for name, place in members.items() if name.startswith("indexes/") and
+               name.removesuffix(".gz").endswith((".jsonl", ".cdxj", ".cdx"))]
+    if archives and not indexes:
+        raise ValueError("the package has archives, but no index that can be read in place")
+    sole = next(iter(archives.values())) if len(archives) == 1 else None
+    for at, size in indexes:
+        file.seek(at)
+        index = file.read(size)
+        for line in (gzip.decompress(index) if index.startswith(GZIP) else index).splitlines():
+            start = line.find(b"{")
+            entry = json.loads(line[start:]) if start >= 0 else {}
+            if "offset" in entry:
+                archive = archives.get(entry.get("filename"), sole)
+                if archive is None:
+                    raise ValueError(f"the index names an archive that can't be read in place: {entry}")
+                yield archive + int(entry["offset"]), int(entry["length"])
 
 
 def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
-    """All records of the packages named in ``archives`` (path), with their payloads if wanted.
+    """All indexed records of the packages named in ``archives`` (path), with their payloads if wanted.
 
     First the indexes are read, then runs of records, dealt out evenly, so that
     large packages are read by many tasks. ``folder`` tells the kind of storage.
+    ``page_id`` and ``refers_to`` are those of pages that ``write_archives`` wrote;
+    ``record_id`` and ``refers_to_record`` name records of any writer. A package
+    without records gives no rows; a damaged payload is an error.
     """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 with store.open_input_file(path) as file:
-                    members = directory(file)
-                    (data, _), (at, size) = members[ARCHIVE_MEMBER], members[INDEX_MEMBER]
-                    file.seek(at)
-                    lengths = [json.loads(line)["length"] for line in file.read(size).splitlines()]
-                for start in range(0, len(lengths), RANGES_PER_ROW):
-                    own = lengths[start:start + RANGES_PER_ROW]
-                    yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([data], pa.int64()), pa.array([own], pa.list_(pa.int64()))],
-                                                     names=["path", "at", "lengths"])
-                    data += sum(own)
+                    places = _places(file)
+                    while own := list(islice(places, RANGES_PER_ROW)):
+                        starts, lengths = (pa.array([list(values)], pa.list_(pa.int64())) for values in zip(*own))
+                        yield pa.RecordBatch.from_arrays([pa.array([path]), starts, lengths], names=["path", "starts", "lengths"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -206,16 +254,17 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
             for row in batch.to_pylist():
                 found = []
                 with store.open_input_file(row["path"]) as file:
-                    file.seek(row["at"])
-                    for length in row["lengths"]:
-                        record = _parsed(gzip.decompress(file.read(length)))
+                    for start, length in zip(row["starts"], row["lengths"]):
+                        file.seek(start)
+                        record = file.read(length)
+                        record = _parsed(gzip.decompress(record) if record.startswith(GZIP) else record)
                         found.append(record if payloads else record | {"payload": None})
                 yield pa.RecordBatch.from_pylist(found, RECORD)
 
-    return archives.mapInArrow(locate, "path string, at long, lengths array<long>") \
+    return archives.mapInArrow(locate, "path string, starts array<long>, lengths array<long>") \
         .repartition(shuffle_partitions(archives)) \
         .mapInArrow(fetch, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-                           "payload_digest string, payload binary")
+                           "payload_digest string, payload binary, record_id string, refers_to_record string")
 
 
 def archived(pages: DataFrame, folder: str, min_payload: int = 0) -> DataFrame:
