@@ -1,7 +1,7 @@
 """Contact centre: voice, chat and presence per day and agent, survey scores,
 CSAT and NPS, and KPI bands.
 
-Raw worker names are resolved to roster agents once per distinct name
+Raw worker names are resolved to roster agents by key joins
 (``common.map_roster``); events arrive with exact repeats, removed by
 ``distinct_events``.
 """
