@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,15 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
+from .words import runs
+
 KEYS_PER_BUCKET = 3
 SIGNS = ".,;:!?"
 _SHIFT, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-REMEMBERED = 450_000
+#: Room for the table of words, the old one apart, and for one word in it.
+TABLE_BYTES, LONG_WORD = 60 << 20, 1 << 12
+#: What a word takes in a table besides its own bytes and those of its ids.
+ENTRY_BYTES = 64
 
 #: White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -139,6 +145,12 @@ class Vocabulary:
             at = after[at]
         return parts
 
+    def pack(self, piece: str) -> bytes:
+        """Ids of a pre-token as packed 32-bit integers."""
+        data = piece.encode()
+        rank = self.rank(data)
+        return array("i", self.merge(data) if rank is None else [rank]).tobytes()
+
     def encode(self, text: str, words: KnownWords) -> bytes:
         """Ids as packed 32-bit integers. What ``words`` holds isn't looked up again.
 
@@ -165,31 +177,53 @@ class Vocabulary:
 
 
 class KnownWords:
-    """Packed ids of the words met so far; full tables start anew."""
+    """Packed ids of the words met so far, within a limit of bytes.
+
+    When the tables are full, their words become the old ones, and move back
+    when they are met again. So frequent words stay.
+    """
 
     def __init__(self):
         self.bare: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.tables = self.bare, self.after_space, self.pieces
+        self.old: tuple[dict[str, bytes], ...] = {}, {}, {}
+        self.held = 0
+
+    def _keep(self, table: dict[str, bytes], word: str, ids: bytes) -> None:
+        size = ENTRY_BYTES + getsizeof(word) + getsizeof(ids)
+        if size > LONG_WORD:
+            return
+        if self.held + size > TABLE_BYTES:
+            # Emptied in place, as callers go on reading them.
+            self.old = tuple(map(dict, self.tables))
+            for full in self.tables:
+                full.clear()
+            self.held = 0
+        table[word] = ids
+        self.held += size
 
     def _piece(self, vocabulary: Vocabulary, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
-            data = piece.encode()
-            rank = vocabulary.rank(data)
-            found = self.pieces[piece] = array("i", vocabulary.merge(data) if rank is None else [rank]).tobytes()
+            found = self.old[2].get(piece) or vocabulary.pack(piece)
+            self._keep(self.pieces, piece, found)
         return found
 
     def learn(self, vocabulary: Vocabulary, word: str, space: str = "") -> bytes:
         """Look a word up by its pre-tokens, and remember it."""
-        if len(self.bare) + len(self.after_space) >= REMEMBERED:
-            self.__init__()
-        body, sign = (word[:-1], word[-1]) if word[-1] in SIGNS else (word, "")
-        if body.isalpha() and max(body) <= "\xff":
-            found = self._piece(vocabulary, space + body) + (self._piece(vocabulary, sign) if sign else b"")
-        else:
-            found = b"".join([self._piece(vocabulary, piece) for piece in vocabulary.split.findall(space + word)])
-        (self.after_space if space else self.bare)[word] = found
+        table, old = (self.after_space, self.old[1]) if space else (self.bare, self.old[0])
+        found = old.get(word)
+        if found is None:
+            body, sign = (word[:-1], word[-1]) if word[-1] in SIGNS else (word, "")
+            if not body.isalpha() or max(body) > "\xff":
+                found = b"".join([self._piece(vocabulary, piece) for piece in vocabulary.split.findall(space + word)])
+            elif sign:
+                found = (table.get(body) or self.learn(vocabulary, body, space)) + self._piece(vocabulary, sign)
+            else:
+                found = vocabulary.pack(space + word)
+        self._keep(table, word, found)
         return found
 
 
@@ -219,15 +253,17 @@ class ByteBpe:
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             words = known_words(shared.value)
             for batch in texts:
-                packed = [shared.value.encode(text or "", words) for text in batch.to_pylist()]
-                ends = np.cumsum([0, *map(len, packed)]) // 4
-                ids = np.frombuffer(b"".join(packed), dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+                for start, end in runs(pc.binary_length(batch)):
+                    packed = [shared.value.encode(text or "", words) for text in batch[start:end].to_pylist()]
+                    ends = np.cumsum([0, *map(len, packed)]) // 4
+                    ids = np.frombuffer(b"".join(packed), dtype=np.int32)
+                    yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
         @arrow_udf("binary")
         def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in ids:
-                yield shared.value.decode(batch)
+                for start, end in runs(pc.list_value_length(batch)):
+                    yield shared.value.decode(batch[start:end])
 
         self._encode, self._decode = encode, decode
 

@@ -52,17 +52,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of at most SLICE_ROWS rows with at most ``limit`` text bytes, or one row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def runs(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows of these sizes into runs of at most SLICE_ROWS rows that add up to at most ``limit``, or one row."""
     start, held = 0, 0
-    for row, size in enumerate(sizes.tolist()):
+    for row, size in enumerate(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).tolist()):
         if row - start == SLICE_ROWS or held and held + size > limit:
-            yield batch.slice(start, row - start)
+            yield start, row
             start, held = row, 0
         held += size
-    if start < batch.num_rows:
-        yield batch.slice(start)
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``limit`` text bytes, or one row."""
+    for start, end in runs(pc.binary_length(batch.column(column)), limit):
+        yield batch.slice(start, end - start)
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

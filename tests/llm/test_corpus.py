@@ -97,6 +97,19 @@ def test_byte_ids_equal_the_library_and_decode_to_the_text(spark, docs, empty):
     assert empty.select(bpe.encode(F.col("text"))).count() == 0
 
 
+def test_tables_of_known_words_keep_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "TABLE_BYTES", 200_000)
+    ranks = byte_bpe.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=queries.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary, words = byte_bpe.Vocabulary(ranks, queries.SPLIT_PATTERN), byte_bpe.KnownWords()
+    for turn in range(60):
+        # Made-up words, long and short, that no other text has, between some that all have.
+        text = " ".join(f"the fox, don't {'qz' * (place * turn % 1500)}{turn}x{place} xyzzy{chr(97 + turn % 26) * place}." for place in range(40))
+        assert np.frombuffer(vocabulary.encode(text, words), np.int32).tolist() == library.encode_ordinary(text)
+        tables = words.bare, words.after_space, words.pieces
+        assert sum(len(word) + len(ids) for table in tables for word, ids in table.items()) <= 200_000
+
+
 def test_perfect_hash_has_no_gap():
     keys = [str(number).encode() for number in range(5000)]
     places = byte_bpe.PerfectHash(keys)
