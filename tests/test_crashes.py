@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,29 @@ def test_events_are_ingested_once_when_a_batch_dies_between_its_tables(spark, tm
     run()
     assert sorted(r.event_id for r in read_kpi_table(spark, accepted).collect()) == [1, 3]
     assert [r.event_id for r in read_kpi_table(spark, late).collect()] == [2]
+
+
+def test_replies_are_written_once_when_every_batch_dies_before_its_times(spark, tmp_path, monkeypatch):
+    base, rng = dt.datetime(2026, 6, 1), random.Random(5)
+    # Made-up messages, not in order of time, some at the same time, and two tickets with most of them.
+    batches = [[(rng.choice([1, 1, 2, 2, 3, 4, 5, 6]), batch * 100 + seq, seq, base + dt.timedelta(hours=rng.randrange(-9, 9) + 8 * batch),
+                 rng.choice([True, True, False, None]), rng.choice([False, False, True, None])) for seq in range(15)] for batch in range(5)]
+    seen, expected = {}, []
+    for batch in batches:
+        for ticket, message, _, ts, incoming, private in sorted(batch, key=lambda m: (m[3], m[2])):
+            if ticket in seen and ts > seen[ticket] and ts >= base and incoming and not private:
+                expected.append((ticket, message, ts))
+            seen[ticket] = max(ts, seen.get(ticket, ts))
+    state, out = str(tmp_path / "latest"), str(tmp_path / "out")
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
+    add = jobs.append_batch
+    for number, batch in enumerate(batches):
+        messages = spark.createDataFrame(batch, "ticket_id bigint, message_id bigint, seq int, ts timestamp, incoming boolean, private boolean")
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs, "write_table", killed)
+            patch.setattr(jobs, "append_batch", lambda df, path, *rest: killed() if path == state else add(df, path, *rest))
+            with pytest.raises(Killed):
+                jobs.new_replies_batch(messages, state, out, base, number)
+        for _ in range(2):
+            jobs.new_replies_batch(messages, state, out, base, number)
+    assert len(expected) > 10 and rows(read_kpi_table(spark, out)) == sorted(expected)

@@ -56,3 +56,15 @@ def test_line_items_stay_in_the_scan(spark, sf001, report):
     plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().split("\n")
     assert any("line_items" in step and "Relation" in step for step in plan)
     assert not any("line_items" in step for step in plan if "Aggregate" in step or "Join" in step)
+
+
+def test_new_replies_run_no_python_per_ticket(spark, sf001, tmp_path, capsys):
+    from stowkpi.plans.calendar import NEW_REPLIES_BASELINE
+    from stowkpi.sources.tables import read_table
+    from stowkpi.streaming import jobs
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    read_table(spark, sf001, "ticket_messages").write.parquet(landing)
+    jobs.run_new_replies(spark, landing, NEW_REPLIES_BASELINE, out, str(tmp_path / "checkpoint")).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Pandas" not in plan and "Python" not in plan
