@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from .word_tokens import WordTokens, as_bytes, encode, groups
+from .word_tokens import WordTokens, as_bytes, encode
 
 BLOCK_PIECES = 30_000
-PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
 def best_fit(lengths: np.ndarray, tokens: int, documents: int | None = None, attention: int | None = None,
@@ -48,13 +46,13 @@ def best_fit(lengths: np.ndarray, tokens: int, documents: int | None = None, att
         if (need > whole).any():
             raise ValueError(f"a piece of {length:.0f} tokens exceeds a sequence's capacity")
         rest = left[:open_count] - need
-        fits = (rest >= 0).all(axis=1)
-        if fits.any():
+        fits = np.flatnonzero((rest[:, 0] >= 0) & (rest[:, 1] >= 0) & (rest[:, 2] >= 0))
+        if len(fits):
             if rule == "norm":
-                score = ((rest / whole) ** 2) @ weight
+                score = ((rest[fits] / whole) ** 2) @ weight
             else:
-                score = -(left[:open_count] / whole) @ (weight * need / whole)
-            at = int(np.argmin(np.where(fits, score, np.inf)))
+                score = -(left[fits] / whole) @ (weight * need / whole)
+            at = int(fits[np.argmin(score)])
         else:
             if open_count == len(left):
                 left, name = np.concatenate((left, np.empty_like(left))), np.concatenate((name, np.empty_like(name)))
@@ -81,22 +79,26 @@ def tokenised_pieces(docs: DataFrame, definition: str, text: str = "text", key:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    @arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
-    def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTokens(shared.value, as_bytes)
-        for batch in texts:
-            rows = []
-            for group in groups(batch):
-                for ids in encode(table, group):
-                    ids += end
-                    parts = [ids[at:at + 4 * tokens] for at in range(0, len(ids), 4 * tokens)]
-                    rows.append([{"piece": number, "start": number * tokens, "length": len(part) // 4,
-                                  "ids_crc32": zlib.crc32(part)} for number, part in enumerate(parts)])
-            yield pa.array(rows, pa.list_(PIECE))
-
-    # Every document has a piece. Plain inline() would first filter on that, and tokenise twice.
-    return docs.select(F.col(f"`{key}`").alias("doc_id"), cut(F.col(f"`{text}`")).alias("pieces")) \
-        .select("doc_id", F.inline_outer("pieces"))
+        for batch in batches:
+            rows, numbers, lengths, checksums = [], [], [], []
+            for row, ids in enumerate(encode(table, batch.column(1))):
+                ids += end
+                for number, at in enumerate(range(0, len(ids), 4 * tokens)):
+                    part = ids[at:at + 4 * tokens]
+                    rows.append(row)
+                    numbers.append(number)
+                    lengths.append(len(part) // 4)
+                    checksums.append(zlib.crc32(part))
+            piece = np.array(numbers, np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece), pa.array(piece.astype(np.int64) * tokens),
+                 pa.array(lengths, pa.int64()), pa.array(checksums, pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    own = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    return own.mapInArrow(cut, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, attention: int | None = None,

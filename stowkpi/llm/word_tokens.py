@@ -1,31 +1,47 @@
 """Token counts and ids for tokenizers that drop white space.
 
-Such a tokenizer treats each word by itself, so a task tokenises a word when it
-first meets it, and then looks it up while its table has room.
+Such a tokenizer treats each word by itself, and the signs around a word apart
+from it. So a task tokenises a word when it first meets it, and then looks it up
+while its table has room.
 """
 
 from __future__ import annotations
 
 import os
 import struct
+from codecs import charmap_decode
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import punctuation
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
+from .words import runs
+
 #: Room for the table of words, and about what a word takes besides its own bytes and its value's.
 TABLE_BYTES = 60 << 20
 WORD_BYTES = 160
-SIGNS = ".,;:!?"
+#: Texts are cut into words in runs of about this size, which a processor's cache holds.
+CUT_BYTES = 1 << 17
+#: Signs that are tokens apart from the letters and digits beside them. An apostrophe may belong to "it's".
+SIGNS = punctuation.replace("'", "")
 
 #: Byte-level vocabularies write bytes that aren't printable as the signs from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
+_BYTE_TEXT = "".join(chr(BYTE_SIGNS.get(byte, byte)) for byte in range(256))
+
+_LETTER, _SIGN = 1, 2
+_KINDS = np.zeros(256, dtype=np.uint8)
+_KINDS[[byte for byte in range(128) if chr(byte).isalnum()]] = _LETTER
+_KINDS[list(SIGNS.encode())] = _SIGN
 
 
 @lru_cache(maxsize=2)
@@ -37,67 +53,76 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-class WordTokens:
-    """The tokens of words, each worked out when first met.
+class WordTokens(dict[bytes, int | bytes]):
+    """The tokens of words, each worked out when first looked up.
 
     ``value`` says what is kept of a word's ids: their number, or the ids as bytes.
-    Values of parts of a word add up to the word's. The table is limited in bytes:
-    when it is full, it becomes the old one, and words move back from there when
-    they are met again. So frequent words stay.
+    The table is limited in bytes: when it is full, its words become the old ones,
+    and move back when they are met again. So frequent words stay.
 
     Make one per task, so that its table is freed with the task.
     """
 
     def __init__(self, definition: str, value: Callable[[list[int]], int | bytes]):
+        super().__init__()
         self.tokenizer = _tokenizer(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.value = value
-        self.known: dict[bytes, int | bytes] = {}
         self.old: dict[bytes, int | bytes] = {}
         self.held = 0
 
-    def _keep(self, word: bytes, value: int | bytes) -> None:
-        self.known[word] = value
-        self.held += WORD_BYTES + len(word) + (len(value) if isinstance(value, bytes) else 0)
-
-    def _letters(self, text: str) -> int | bytes:
-        """The value of letters, or of one sign, straight from the merges."""
-        text = text.lower()
-        word = text.encode()
-        found = self.known.get(word)
+    def __missing__(self, word: bytes) -> int | bytes:
+        found = self.old.get(word)
         if found is None:
-            found = self.old.get(word)
-            if found is None:
-                signs = text if text.isascii() else word.decode("latin-1").translate(BYTE_SIGNS)
-                found = self.value([token.id for token in self.tokenizer.model.tokenize(signs)])
-            self._keep(word, found)
+            found = self._tokenise(word)
+        if self.held > TABLE_BYTES:
+            # Emptied in place, as callers go on reading it.
+            self.old = dict(self)
+            self.clear()
+            self.held = 0
+        self[word] = found
+        self.held += WORD_BYTES + len(word) + (len(found) if isinstance(found, bytes) else 0)
         return found
 
-    def learn(self, words: set[bytes]) -> dict[bytes, int | bytes]:
-        """A table that has these words.
+    def _tokenise(self, word: bytes) -> int | bytes:
+        """Letters of Latin-1 come straight from the merges; the tokenizer's general way takes several times longer."""
+        text = word.decode()
+        if not text.isalpha() or not (word.isascii() or max(text) <= "\xff"):
+            return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        lower = text.lower()
+        if lower != text:
+            return self[lower.encode()]
+        return self.value([token.id for token in self.merge(charmap_decode(word, "strict", _BYTE_TEXT)[0])])
 
-        Most words are letters of Latin-1, perhaps with a sign at the end. They
-        skip the tokenizer's general way, which takes several times longer.
+    def words(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """The words of each text, and the signs around them apart; null counts as empty.
+
+        Few texts are cut at a time, so that few words are held at once.
         """
-        if self.held > TABLE_BYTES:
-            self.old, self.known, self.held = self.known, {}, 0
-        others = []
-        for word in words.difference(self.known):
-            found = self.old.get(word)
-            if found is None:
-                text = word.decode()
-                body = text[:-1] if text[-1] in SIGNS else text
-                if not body.isalpha() or max(body) > "\xff":
-                    others.append(word)
-                    continue
-                found = self._letters(body)
-                if body is not text:
-                    found = found + self._letters(text[-1])
-            self._keep(word, found)
-        if others:
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
-            for word, tokens in zip(others, encoded):
-                self._keep(word, self.value(tokens.ids))
-        return self.known
+        texts = pc.fill_null(texts, "").cast(pa.binary())
+        for start, end in runs(pc.binary_length(texts), CUT_BYTES):
+            own = texts[start:end].to_pylist()
+            data = b" ".join(own) + b" "
+            ends = np.cumsum([0, *[len(text) + 1 for text in own]])
+            lower = data.lower()
+            # A special token is one token with its signs.
+            if not any(token in lower for token in self.special):
+                cuts = sign_bounds(data)
+                data = np.insert(np.frombuffer(data, np.uint8), cuts, ord(" ")).tobytes()
+                ends += np.searchsorted(cuts, ends)
+            for begin, stop in pairwise(ends.tolist()):
+                yield data[begin:stop].split()
+
+
+def sign_bounds(data: bytes) -> np.ndarray:
+    """Where letters or digits of Latin-1 in UTF-8 meet one of SIGNS."""
+    codes = np.frombuffer(data, np.uint8)
+    kinds = _KINDS[codes]
+    accented = np.flatnonzero(codes == 0xC3)
+    accented = accented[(codes[accented + 1] & 0xDF) != 0x97]  # the signs for times and divided by
+    kinds[accented] = kinds[accented + 1] = _LETTER
+    return np.flatnonzero(kinds[:-1] + kinds[1:] == _LETTER + _SIGN) + 1
 
 
 def check(definition: str) -> None:
@@ -106,9 +131,10 @@ def check(definition: str) -> None:
         return _tokenizer(definition).encode(text, add_special_tokens=False).ids
     if ids(" One  two\n") != ids("One") + ids("two"):
         raise ValueError("this tokenizer keeps white space, so words can't be tokenised apart")
-    words = [word.encode() for word in ("Zebra", "QUICKLYBROWN", "Éßñàü", "µÞ", *("fox" + sign for sign in SIGNS))]
-    found = WordTokens(definition, as_bytes).learn(set(words))
-    if any(found[word] != as_bytes(ids(word.decode())) for word in words):
+    if any(ids(f"Fox7{sign}é{sign}{sign}fox") != ids("Fox7") + ids(sign) + ids("é") + ids(sign * 2) + ids("fox") for sign in SIGNS):
+        raise ValueError("this tokenizer joins signs with the letters beside them")
+    table = WordTokens(definition, as_bytes)
+    if any(table[word.encode()] != as_bytes(ids(word)) for word in ("Zebra", "QUICKLYBROWN", "Éßñàü", "µÞ")):
         raise ValueError("this tokenizer doesn't treat plain letters as one lower-case unit")
 
 
@@ -117,25 +143,16 @@ def as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def count(tokens: WordTokens, texts: list[bytes]) -> list[int]:
+def count(tokens: WordTokens, texts: pa.Array) -> Iterator[int]:
     """Tokens per text: pieces per distinct word times the word's frequency, summed."""
-    frequencies = [Counter(text.split()) for text in texts]
-    pieces = tokens.learn(set().union(*frequencies))
-    return [sum([pieces[word] * times for word, times in own.items()]) for own in frequencies]
+    for words in tokens.words(texts):
+        yield sum([tokens[word] * times for word, times in Counter(words).items()])
 
 
-def encode(tokens: WordTokens, texts: list[bytes]) -> list[bytes]:
+def encode(tokens: WordTokens, texts: pa.Array) -> Iterator[bytes]:
     """Ids per text as little-endian unsigned 32-bit integers."""
-    words = [text.split() for text in texts]
-    ids = tokens.learn(set().union(*words))
-    return [b"".join(map(ids.__getitem__, own)) for own in words]
-
-
-def groups(texts: pa.Array, size: int = 256) -> Iterator[list[bytes]]:
-    """The texts as bytes, some at a time, so that few words are held at once."""
-    texts = pc.fill_null(texts, "").cast(pa.binary())
-    for start in range(0, len(texts), size):
-        yield texts.slice(start, size).to_pylist()
+    for words in tokens.words(texts):
+        yield b"".join(map(tokens.__getitem__, words))
 
 
 def read_definition(path: str) -> str:
@@ -158,7 +175,7 @@ def token_counter(spark: SparkSession, definition: str):
     def counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = WordTokens(shared.value, len)
         for batch in texts:
-            yield pa.array([n for group in groups(batch) for n in count(tokens, group)], pa.int64())
+            yield pa.array(count(tokens, batch), pa.int64())
 
     def counted(text: Column) -> Column:
         return counts(text)

@@ -7,6 +7,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -133,6 +134,25 @@ def test_token_counts_and_packed_pieces(spark, docs):
     assert len({row.doc_id for row in rows}) == len(TEXTS)
 
 
+def test_a_word_is_tokenised_once_whatever_signs_are_around_it():
+    table = word_tokens.WordTokens(word_tokens.read_definition(queries.tokenizer_file("word_bpe_49k.json")), word_tokens.as_bytes)
+    list(word_tokens.encode(table, pa.array(["fox fox, (fox) fox!! fox.%%% [fox]: \"fox\"", None, "élan; élan&&&"])))
+    assert {word.decode() for word in table if word.decode().isalpha() or b"fox" in word} == {"fox", "élan"}
+
+
+def test_cut_words_have_the_tokens_of_whole_texts():
+    # Made-up strings of parts that meet without a space: letters, digits, signs, marks that join letters, special tokens.
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    library, table = Tokenizer.from_file(path), word_tokens.WordTokens(word_tokens.read_definition(path), word_tokens.as_bytes)
+    parts = ["fox", "J", "T", "é", "É", "ß", "×", "÷", "7", "42", ".", ",!", "'", "'s", "'LL", "_", "<", "=", "\u0338", "\u030c", "\u0308",
+             "“", "ж", "語", "🙂", " ", "\n", "\u00a0", "\x01", "<|", "|>", "<|ENDOFTEXT|>"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(parts, 12)) for _ in range(4000)]
+    for own in (texts, [text + "<|endoftext|>" + text for text in texts[:500]]):
+        expected = [word_tokens.as_bytes(library.encode(text, add_special_tokens=False).ids) for text in own]
+        assert [ids for text in own for ids in word_tokens.encode(table, pa.array([text]))] == expected
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
